@@ -96,8 +96,11 @@ def ineichen(apparent_zenith: Column, am_abs: Column, altitude: Column, dni_extr
     ghi = cg1 * dni_extra * cosz * _pos(F.exp(-cg2 * am_abs * (fh1 + fh2 * (linke - _lit(1.0)))))
     b = _lit(0.664) + _lit(0.163) / fh1
     bnci = dni_extra * _pos(b * F.exp(_lit(-0.09) * am_abs * (linke - _lit(1.0))))
-    bnci2 = ghi * F.least(_pos((_lit(1.0) - (_lit(0.1) - _lit(0.2) * F.exp(-linke)) / (_lit(0.1) + _lit(0.882) / fh1))
-                               / cosz), _lit(1e20))
+    # cos z is 0 with the sun on or below the horizon; the ratio is then
+    # unbounded and capped, as the model's empirical correction prescribes.
+    ratio = F.coalesce(F.try_divide(_lit(1.0) - (_lit(0.1) - _lit(0.2) * F.exp(-linke)) / (_lit(0.1) + _lit(0.882) / fh1),
+                                    cosz), _lit(1e20))
+    bnci2 = ghi * F.least(_pos(ratio), _lit(1e20))
     return {"ghi": ghi, "dni": F.least(bnci, bnci2)}
 
 

@@ -130,7 +130,7 @@ def irradiance_campbell_norman(df: DataFrame, offset: float = 0.75) -> DataFrame
         "_cn_am": airmass_kasten_young(c("apparent_zenith")),
         "_cn_i0": extraterrestrial(c("period_end")),
     })
-    up = c("apparent_zenith") < _lit(90.0)
+    up = (c("apparent_zenith") < _lit(90.0)) & c("clouds").isNotNull()
     tm = F.pow(c("transmittance"), c("_cn_am"))
     df = df.withColumns({
         "dni": F.when(up, c("_cn_i0") * tm).otherwise(_lit(0.0)),
@@ -179,119 +179,110 @@ def _perez_row_terms(df: DataFrame) -> DataFrame:
     })
 
 
-def _poa_fields(a: Column) -> Column:
-    """Per-array plane-of-array irradiance, added to the array struct."""
-    c = F.col
-    z = c("apparent_zenith")
-    tilt = a["tilt"]
-    cos_t = irr.cos_aoi(tilt, a["azimuth"], z, c("azimuth"))
-    perez = F.when(c("dhi").isNull(), _null_d()).when((c("dhi") <= _lit(0.0)) | c("_poa_am").isNull(), _lit(0.0)).otherwise(
-        F.greatest(_lit(0.0), c("dhi") * (
-            _lit(0.5) * (_lit(1.0) - c("_pz_f1")) * (_lit(1.0) + cosd(tilt))
-            + c("_pz_f1") * F.greatest(cos_t, _lit(0.0)) / F.greatest(cosd(z), _lit(0.08715574274765817))
-            + c("_pz_f2") * irr.sind(tilt))))
-    hay = irr.hay_davies_sky(tilt, cos_t, z, c("dni"), c("dhi"), c("dni_extra"))
-    sky = F.when(F.lower(a["system_model"]) == F.lit("cec"), hay).otherwise(perez)
-    beam = F.greatest(c("dni") * cos_t, _lit(0.0))
-    ground = irr.ground_diffuse(tilt, c("ghi"))
-    return (a.withField("aoi", F.degrees(F.acos(cos_t)))
-             .withField("poa_direct", beam)
-             .withField("poa_diffuse", sky + ground)
-             .withField("iam", irr.iam_physical(cos_t)))
-
+ARRAY_FIELDS = ["array_id", "system_model", "tilt", "azimuth", "system_power", "inverter_power",
+                "nominal_efficiency", "temperature_coeff", "temperature_model"]
 
-def _power_fields(a: Column) -> Column:
-    c = F.col
-    poa_global = a["poa_direct"] + a["poa_diffuse"]
-    poa_eff = a["poa_direct"] * a["iam"] + a["poa_diffuse"]
-    return a.withField("poa_global", poa_global).withField("poa_effective", poa_eff)
 
+def explode_arrays(df: DataFrame) -> DataFrame:
+    """One row per array from the ``arrays`` list (a generator, no shuffle).
 
-def _cell_fields(a: Column) -> Column:
-    c = F.col
-    return a.withField("temp_cell", irr.sapm_cell_temperature(
-        a["poa_global"], c("temp_air") - _lit(273.15), c("wind_speed"), a["temperature_model"]))
-
-
-def _dc_fields(a: Column) -> Column:
-    is_pvwatts = F.lower(a["system_model"]) == F.lit("pvwatts")
-    dc = F.when(is_pvwatts, irr.pvwatts_dc(a["poa_effective"], a["temp_cell"], a["system_power"],
-                                            a["temperature_coeff"]))
-    return a.withField("dc", dc)
-
-
-def _ac_fields(a: Column) -> Column:
-    is_pvwatts = F.lower(a["system_model"]) == F.lit("pvwatts")
-    ac = F.when(is_pvwatts, irr.pvwatts_ac(a["dc"], a["inverter_power"], a["nominal_efficiency"]))
-    return a.withField("ac", ac)
+    Array settings become flat ``arr_*`` columns (the sun's ``azimuth``
+    keeps its name); ``_n_arrays`` remembers how many arrays the row had.
+    """
+    out = df.withColumn("_n_arrays", F.size("arrays")).select("*", F.explode("arrays").alias("_a")).drop("arrays")
+    return out.withColumns({f"arr_{f}": F.col(f"_a.{f}") for f in ARRAY_FIELDS}).drop("_a")
 
 
 def array_power(df: DataFrame) -> DataFrame:
-    """Run the per-array chain over each row's ``arrays`` list.
+    """Per-array chain on flat columns: one row per weather row and array.
 
     Needs ``ghi``, ``dni``, ``dhi``, ``apparent_zenith``, ``azimuth``,
-    ``dni_extra``, ``temp_air`` (K) and ``wind_speed``.  Adds per-array
-    ``aoi``, ``poa_global``, ``poa_effective``, ``temp_cell``, ``dc`` and
-    ``ac`` (PVWatts arrays; NULL for others) to each struct.
+    ``dni_extra``, ``temp_air`` (K), ``wind_speed`` and the ``arrays`` list.
+    Adds ``array_id``, ``aoi``, ``poa_global``, ``poa_effective``,
+    ``temp_cell``, ``dc`` and ``ac`` (PVWatts arrays; NULL for others).
+    Each stage is a flat projection, so the generated code stays small.
     """
-    df = _perez_row_terms(df)
-    for step in (_poa_fields, _power_fields, _cell_fields, _dc_fields, _ac_fields):
-        df = df.withColumn("arrays", F.transform("arrays", step))
-    return df.drop("_poa_am", "_pz_eps", "_pz_delta", "_pz_f1", "_pz_f2")
-
-
-def _null_safe_total(arr: str, field: str) -> Column:
-    """Sum of a field over the array list; NULL if any element is NULL."""
-    vals = F.transform(arr, lambda a: a[field])
-    return F.when(F.exists(vals, lambda v: v.isNull()) | (F.size(vals) == 0), _null_d()).otherwise(
-        F.aggregate(vals, _lit(0.0), lambda acc, v: acc + v))
-
-
-def site_totals(df: DataFrame) -> DataFrame:
-    """Add site ``dc`` and ``ac``: sums over the row's arrays, NULL if any is NULL."""
-    return df.withColumns({"dc": _null_safe_total("arrays", "dc"), "ac": _null_safe_total("arrays", "ac")})
-
-
-def per_array_rows(df: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
-    """One row per array from the ``arrays`` list (a generator, no shuffle)."""
-    return df.select(*keys, F.explode("arrays").alias("_a")).select(
-        *keys, F.col("_a.array_id").alias("array_id"), *[F.col(f"_a.{f}").alias(f) for f in fields])
+    c = F.col
+    df = explode_arrays(_perez_row_terms(df))
+    z = c("apparent_zenith")
+    tilt = c("arr_tilt")
+    df = df.withColumn("_cos_aoi", irr.cos_aoi(tilt, c("arr_azimuth"), z, c("azimuth")))
+    perez = F.when(c("dhi").isNull(), _null_d()).when((c("dhi") <= _lit(0.0)) | c("_poa_am").isNull(), _lit(0.0)).otherwise(
+        F.greatest(_lit(0.0), c("dhi") * (
+            _lit(0.5) * (_lit(1.0) - c("_pz_f1")) * (_lit(1.0) + cosd(tilt))
+            + c("_pz_f1") * F.greatest(c("_cos_aoi"), _lit(0.0)) / F.greatest(cosd(z), _lit(0.08715574274765817))
+            + c("_pz_f2") * irr.sind(tilt))))
+    hay = irr.hay_davies_sky(tilt, c("_cos_aoi"), z, c("dni"), c("dhi"), c("dni_extra"))
+    is_cec = F.lower(c("arr_system_model")) == F.lit("cec")
+    df = df.withColumns({
+        "aoi": F.degrees(F.acos(c("_cos_aoi"))),
+        "_poa_direct": F.greatest(c("dni") * c("_cos_aoi"), _lit(0.0)),
+        "_poa_diffuse": F.when(is_cec, hay).otherwise(perez) + irr.ground_diffuse(tilt, c("ghi")),
+        "_iam": irr.iam_physical(c("_cos_aoi")),
+    })
+    df = df.withColumns({
+        "poa_global": c("_poa_direct") + c("_poa_diffuse"),
+        "poa_effective": c("_poa_direct") * c("_iam") + c("_poa_diffuse"),
+    })
+    df = df.withColumn("temp_cell", irr.sapm_cell_temperature(
+        c("poa_global"), c("temp_air") - _lit(273.15), c("wind_speed"), c("arr_temperature_model")))
+    is_pvwatts = F.lower(c("arr_system_model")) == F.lit("pvwatts")
+    df = df.withColumn("dc", F.when(is_pvwatts, irr.pvwatts_dc(c("poa_effective"), c("temp_cell"),
+                                                                c("arr_system_power"), c("arr_temperature_coeff"))))
+    df = df.withColumn("ac", F.when(is_pvwatts, irr.pvwatts_ac(c("dc"), c("arr_inverter_power"),
+                                                                c("arr_nominal_efficiency"))))
+    return (df.withColumnRenamed("arr_array_id", "array_id")
+            .drop("_poa_am", "_pz_eps", "_pz_delta", "_pz_f1", "_pz_f2", "_cos_aoi", "_poa_direct", "_poa_diffuse",
+                  "_iam"))
+
+
+def site_totals(per_array: DataFrame, keys: list[str], carry: list[str]) -> DataFrame:
+    """Site ``dc`` and ``ac`` per key: sums over arrays, NULL if any array's is NULL.
+
+    All arrays of one key come from one exploded row and so sit in the same
+    partition: the map-side partial aggregation folds them to one row before
+    the shuffle, which then moves one small row per key.  ``carry`` columns
+    are the same for every array of a key and are passed through.
+    """
+    agg = per_array.groupBy(*keys).agg(
+        F.first("_n_arrays").alias("_n"),
+        F.sum("dc").alias("dc"), F.count("dc").alias("_n_dc"),
+        F.sum("ac").alias("ac"), F.count("ac").alias("_n_ac"),
+        *[F.first(c).alias(c) for c in carry])
+    return agg.select(*keys, *carry,
+                      F.when(F.col("_n_dc") == F.col("_n"), F.col("dc")).alias("dc"),
+                      F.when(F.col("_n_ac") == F.col("_n"), F.col("ac")).alias("ac"))
 
 
 def daylight_columns(df: DataFrame, date_col: str = "day") -> DataFrame:
     """Sunrise, sunset and daylight minutes per row's UTC date and site.
 
-    Sun declination and equation of time are evaluated at the day's solar
-    noon (two passes), the hour angle of the geometric centre crossing
-    zenith 90 degrees is clamped for polar day and night.
+    Declination and the equation of time come from the sun position series
+    (Meeus) evaluated once at the day's approximate solar noon; the hour
+    angle of the geometric centre crossing zenith 90 degrees is clamped for
+    polar day and night.  Over one day the declination moves by less than
+    half a degree, which keeps the times within about a minute.
     """
-    c = F.col
-    noon = F.to_timestamp(c(date_col)) + F.make_dt_interval(F.lit(0), F.lit(12))
-    df = df.withColumn("_dl_t", noon - F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), (c("longitude") / _lit(15.0) * _lit(3600.0)).cast("decimal(18,6)")))
-    for _ in range(2):
-        df = _sun_dec_eot(df, "_dl_t")
-        df = df.withColumn("_dl_t", F.to_timestamp(c(date_col)) + F.make_dt_interval(
-            F.lit(0), F.lit(0), F.lit(0),
-            ((_lit(720.0) - _lit(4.0) * c("longitude") - c("_dl_eot")) * _lit(60.0)).cast("decimal(18,6)")))
-    cos_h = (cosd(_lit(90.0)) - irr.sind(c("latitude")) * irr.sind(c("_dl_dec"))) / (
-        cosd(c("latitude")) * cosd(c("_dl_dec")))
-    df = df.withColumn("_dl_h", F.degrees(F.acos(F.least(_lit(1.0), F.greatest(_lit(-1.0), cos_h)))))
-    half = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (c("_dl_h") * _lit(240.0)).cast("decimal(18,6)"))
-    df = df.withColumns({"sunrise": c("_dl_t") - half, "sunset": c("_dl_t") + half})
-    df = df.withColumn("daylight_min", c("_dl_h") * _lit(8.0))
-    return df.drop("_dl_t", "_dl_dec", "_dl_eot", "_dl_h")
-
-
-def _sun_dec_eot(df: DataFrame, ts: str) -> DataFrame:
-    """Declination and equation of time (minutes) at a timestamp (Meeus 25, 28)."""
     from ..functions.sunpos import sun_position_columns
-    spec = sun_position_columns(F.col(ts), _lit(0.0), _lit(0.0))
-    tmp = df
-    for stage in spec["stages"][:6]:
-        tmp = tmp.withColumns(stage)
+    from ..functions.timefns import add_seconds
     c = F.col
+    midnight = F.to_timestamp(c(date_col))
+    df = df.withColumn("_dl_noon", add_seconds(midnight, _lit(43200.0) - c("longitude") * _lit(240.0)))
+    spec = sun_position_columns(c("_dl_noon"), _lit(0.0), _lit(0.0))
+    for stage in spec["stages"][:6]:
+        df = df.withColumns(stage)
     eot = F.pmod(c("_sp_l0") - _lit(0.0057183) - c("_sp_ra") + c("_sp_dpsi") * cosd(c("_sp_eps")) + _lit(180.0),
                  _lit(360.0)) - _lit(180.0)
-    tmp = tmp.withColumns({"_dl_dec": c("_sp_dec"), "_dl_eot": eot * _lit(4.0)})
-    return tmp.drop(*[k for k in spec["temp"] if k in tmp.columns])
+    df = df.select(*[x for x in df.columns if not x.startswith("_sp_") and x != "_dl_noon"],
+                   c("_sp_dec").alias("_dl_dec"), (eot * _lit(4.0)).alias("_dl_eot"))
+    cos_h = F.try_divide(-irr.sind(c("latitude")) * irr.sind(c("_dl_dec")),
+                         cosd(c("latitude")) * cosd(c("_dl_dec")))
+    df = df.withColumn("_dl_h", F.degrees(F.acos(F.least(_lit(1.0), F.greatest(_lit(-1.0),
+                                                                             F.coalesce(cos_h, _lit(-1.0)))))))
+    noon_s = (_lit(720.0) - _lit(4.0) * c("longitude") - c("_dl_eot")) * _lit(60.0)
+    df = df.withColumns({
+        "sunrise": add_seconds(midnight, noon_s - c("_dl_h") * _lit(240.0)),
+        "sunset": add_seconds(midnight, noon_s + c("_dl_h") * _lit(240.0)),
+        "daylight_min": c("_dl_h") * _lit(8.0),
+    })
+    return df.drop("_dl_dec", "_dl_eot", "_dl_h")

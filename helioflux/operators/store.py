@@ -21,7 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, fresh_dir
+
+__all__ = ["append_issues", "append_quarantine", "conform_to_table", "export_csv", "fresh_dir", "last_issue_time",
+           "latest_values", "log_ingest", "newest_issue", "read_export", "read_view", "scan_history", "to_long",
+           "upsert_current"]
 
 ISSUE_KEY = ["source", "entity", "issue_time"]
 VIEW_KEY = ["source", "entity", "period_end", "field"]
@@ -52,7 +56,10 @@ def append_issues(batch: DataFrame, path: str, row_key: list[str] | None = None)
     batch = batch.dropDuplicates(row_key).withColumn("issue_date", F.to_date("issue_time"))
     existing = read_if_exists(spark, path)
     if existing is not None:
-        stored = existing.select(*ISSUE_KEY).distinct()
+        # Only archive partitions of the batch's issue dates can hold its
+        # issues; the semi join lets dynamic partition pruning skip the rest.
+        dates = batch.select("issue_date").distinct()
+        stored = existing.join(dates, "issue_date", "left_semi").select(*ISSUE_KEY).distinct()
         new_rows = batch.join(stored, ISSUE_KEY, "left_anti")
     else:
         new_rows = batch
@@ -62,6 +69,19 @@ def append_issues(batch: DataFrame, path: str, row_key: list[str] | None = None)
     return new_rows
 
 
+def append_quarantine(rejected: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Append rejected inputs (with a ``reason`` column) not yet set aside at ``path``."""
+    spark = rejected.sparkSession
+    rows = rejected.dropDuplicates(key)
+    existing = read_if_exists(spark, path)
+    if existing is not None:
+        rows = rows.join(existing.select(*key), key, "left_anti")
+    checkpoint_root(spark)
+    rows = rows.checkpoint(eager=True)
+    rows.write.mode("append").parquet(path)
+    return rows
+
+
 def conform_to_table(batch: DataFrame, schema: T.StructType) -> tuple[DataFrame, list[str]]:
     """Fit a batch to a frozen schema: extra columns dropped, missing ones NULL.
 
@@ -128,6 +148,11 @@ def log_ingest(stored: DataFrame, path: str, loaded_at=None) -> DataFrame:
     return rows
 
 
+def read_view(spark: SparkSession, path: str) -> DataFrame:
+    """The latest-value view at ``path`` in long form."""
+    return spark.read.parquet(path).select(*VIEW_KEY, "value", "issue_time")
+
+
 def issue_label(ts) -> F.Column:
     return F.date_format(ts, "yyyy-MM-dd_HH-mm")
 
@@ -146,6 +171,15 @@ def export_csv(df: DataFrame, path: str, source: str, entity: str) -> None:
      .csv(path))
 
 
+def read_export(spark: SparkSession, path: str, schema: T.StructType, entity: str) -> DataFrame:
+    """Read back CSV exports written by ``export_csv`` (partition folders included)."""
+    data = [f for f in schema.fields if f.name != entity]
+    full = T.StructType(data + [T.StructField("source", T.StringType()), schema[entity],
+                                T.StructField("issue_label", T.StringType())])
+    return (spark.read.schema(full).option("header", True)
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+
+
 def last_issue_time(archive: DataFrame | None, entities: DataFrame, source: str | None = None) -> DataFrame:
     """(entity, last_issue): newest stored issue per entity, or 1990-01-01 UTC."""
     if archive is None:

@@ -12,26 +12,41 @@ Order of the steps per kept issue (it changes the results, so it is kept):
 7. CO2 intensity and non-renewable shares per period,
 8. score with the fit on the latest-value view of earlier issues.
 
-After step 3 the rows are hash-partitioned by issue once; every later
-window and aggregation is keyed by the issue (plus report/series/period),
-which that partitioning already satisfies.
+Every window and aggregation is keyed by the issue (zone, issue_time) plus
+report, series or period, so work spreads over issues and no step gathers
+a zone's whole history.  The aligned long rows and the per-period metrics
+are checkpointed to the session's checkpoint folder: both feed several
+branches of the plan, and cutting the lineage there keeps each branch from
+recomputing the cleaning chain.
+
+The functions named after single steps run that step over every landed
+issue (no throttle), after the steps that precede it in the order above.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import catalog
+from ..functions.timefns import add_seconds, micros
 from ..operators import co2 as co2ops
 from ..operators import grid as g
 from ..operators.throttle import kept_issues
+from ..session import checkpoint_root
 from ..sources import factors as fx
 
 ISSUE = g.ISSUE
 OUTPUT_COLUMNS = ["zone", "issue_time", "period_end", "step_s", "load", "price", "co2",
                   *co2ops.SHARE_COLUMNS, "co2_forecast", "model_fitted"]
 THROTTLE_MINUTES = 13
+LONG_COLUMNS = [*ISSUE, "report", "series", "series_pos", "period_start", "value"]
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def load_grid_inputs(spark: SparkSession, base: str):
@@ -39,15 +54,22 @@ def load_grid_inputs(spark: SparkSession, base: str):
             catalog.read_table(spark, base, "fuel_map"), catalog.read_table(spark, base, "factor_docs"))
 
 
-def kept_report_rows(raw: DataFrame, throttle_minutes: int = THROTTLE_MINUTES) -> DataFrame:
-    rows = g.read_grid_reports(raw)
+def report_rows(spark: SparkSession, base: str) -> DataFrame:
+    return g.read_grid_reports(catalog.read_table(spark, base, "grid_reports"))
+
+
+def kept_report_rows(rows: DataFrame, throttle_minutes: int = THROTTLE_MINUTES) -> DataFrame:
     kept = kept_issues(rows.select(*ISSUE), throttle_minutes, entity="zone")
     return rows.join(kept, ISSUE, "left_semi")
 
 
 def cleaned_long(rows: DataFrame, all_rows: DataFrame, zones: DataFrame) -> DataFrame:
-    """Steps 3-5: surviving long rows (zone, issue_time, report, series, series_pos, period_start, value)."""
-    clipped = g.clip_report_window(rows).repartition(*ISSUE)
+    """Steps 3-5: surviving long rows (zone, issue_time, report, series, series_pos, period_start, value).
+
+    ``rows`` are the issues to process, ``all_rows`` every landed issue (the
+    coupled zone's prices may come from an issue that is not processed).
+    """
+    clipped = g.clip_report_window(rows)
     issues = clipped.select(*ISSUE).distinct()
     start, end = g.report_window(F.col("issue_time"))
     prices = (g.attach_prices(issues, g.clip_report_window(all_rows))
@@ -61,15 +83,19 @@ def cleaned_long(rows: DataFrame, all_rows: DataFrame, zones: DataFrame) -> Data
     screened = g.screen_intraday(renew, zones).filter("dropped").select(*ISSUE, F.lit("renewIntraday").alias("report"))
     renew = renew.join(screened, [*ISSUE, "report"], "left_anti")
     other = clipped.filter(F.col("report").isin("load", "genForecast"))
-    cols = [*ISSUE, "report", "series", "series_pos", "period_start", "value"]
-    return other.select(*cols).unionByName(renew.select(*cols)).unionByName(gen).unionByName(prices.select(*cols))
+    return (other.select(*LONG_COLUMNS).unionByName(renew.select(*LONG_COLUMNS)).unionByName(gen)
+            .unionByName(prices.select(*LONG_COLUMNS)))
 
 
-def filled_long(surviving: DataFrame) -> DataFrame:
-    """Step 6: aligned, trimmed, period-end labelled and filled long rows."""
+def labelled_long(surviving: DataFrame) -> DataFrame:
+    """Step 6 up to the period-end relabelling."""
     aligned = g.align_reports(surviving)
     trimmed = g.trim_to_common_start(aligned, surviving)
-    labelled = g.to_period_end(trimmed)
+    return g.to_period_end(trimmed)
+
+
+def filled_long(labelled: DataFrame) -> DataFrame:
+    """Step 6: filled prices and interpolated series on the labelled grid."""
     price_rows = labelled.filter(F.col("report") == "prices")
     prices = g.fill_prices(price_rows.select(*ISSUE, "period_end", "step_s", "report", "series", "series_pos",
                                              F.col("value").alias("price")))
@@ -79,20 +105,30 @@ def filled_long(surviving: DataFrame) -> DataFrame:
     return others.select(*cols).unionByName(prices.select(*cols))
 
 
+def emission_factors(zones: DataFrame, fuel_map: DataFrame, factor_docs: DataFrame) -> DataFrame:
+    return fx.resolve_emission_factors(zones, fuel_map, fx.latest_emission_factors(factor_docs))
+
+
+def processed_long(raw: DataFrame, zones: DataFrame, fuel_map: DataFrame, throttle: bool = True,
+                   quarantine: bool = True) -> DataFrame:
+    """Filled long rows of the kept, computable issues (checkpointed)."""
+    all_rows = g.read_grid_reports(raw)
+    rows = kept_report_rows(all_rows) if throttle else all_rows
+    if quarantine:
+        rows = rows.join(co2ops.quarantine_grid_issues(rows, fuel_map).select(*ISSUE), ISSUE, "left_anti")
+    surviving = checkpointed(cleaned_long(rows, all_rows, zones))
+    return checkpointed(filled_long(labelled_long(surviving)))
+
+
 def grid_metrics_unscored(raw: DataFrame, zones: DataFrame, fuel_map: DataFrame, factor_docs: DataFrame) -> DataFrame:
     """Steps 1-7: per-period load, price, CO2 and shares of every kept, computable issue."""
-    rows = kept_report_rows(raw)
-    quarantined = co2ops.quarantine_grid_issues(rows, fuel_map).select(*ISSUE)
-    rows = rows.join(quarantined, ISSUE, "left_anti")
-    all_rows = g.read_grid_reports(raw)
-    surviving = cleaned_long(rows, all_rows, zones)
-    factors = fx.resolve_emission_factors(zones, fuel_map, fx.latest_emission_factors(factor_docs))
-    return co2ops.period_metrics(filled_long(surviving), factors)
+    filled = processed_long(raw, zones, fuel_map)
+    return co2ops.period_metrics(filled, emission_factors(zones, fuel_map, factor_docs))
 
 
 def grid_co2_forecast_from(raw: DataFrame, zones: DataFrame, fuel_map: DataFrame, factor_docs: DataFrame,
                            model_days: int = 7) -> DataFrame:
-    metrics = grid_metrics_unscored(raw, zones, fuel_map, factor_docs)
+    metrics = checkpointed(grid_metrics_unscored(raw, zones, fuel_map, factor_docs))
     fits = co2ops.fits_per_issue(metrics, model_days)
     return co2ops.apply_co2_model(metrics, fits, ISSUE).select(*OUTPUT_COLUMNS)
 
@@ -102,13 +138,188 @@ def grid_co2_forecast(spark: SparkSession, base: str, model_days: int = 7) -> Da
     return grid_co2_forecast_from(*load_grid_inputs(spark, base), model_days=model_days)
 
 
+def grid_co2_forecast_job(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Forecast grid CO2 and feed the stores below ``out``.
+
+    Quarantined issues go to ``out/quarantine`` with their reason; metrics
+    are appended per issue to the archive, the latest-value view is upserted
+    with the 24-hour restatement rule, the ingest log is appended and one
+    gzip CSV per zone and issue is exported.
+    """
+    from ..operators import store
+    raw, zones, fuel_map, docs = load_grid_inputs(spark, base)
+    kept = kept_report_rows(g.read_grid_reports(raw))
+    store.append_quarantine(co2ops.quarantine_grid_issues(kept, fuel_map), f"{out}/quarantine", ISSUE)
+    metrics = checkpointed(grid_co2_forecast_from(raw, zones, fuel_map, docs))
+    batch = metrics.select(F.lit("grid").alias("source"), F.col("zone").alias("entity"), "issue_time", "period_end",
+                           *co2ops.METRIC_FIELDS, "step_s")
+    appended = store.append_issues(batch, f"{out}/archive")
+    restating = appended.filter(F.col("period_end") >= add_seconds(F.col("issue_time"), -86400))
+    store.upsert_current(store.to_long(restating, None, "entity", co2ops.METRIC_FIELDS), f"{out}/current")
+    store.log_ingest(appended, f"{out}/ingest_log")
+    store.export_csv(metrics, f"{out}/csv", "grid", "zone")
+    return metrics
+
+
+# ------------------------------------------------------------ single steps
+
+
+def grid_report_read(spark: SparkSession, base: str) -> DataFrame:
+    """Long rows of the six known reports per zone issue."""
+    return report_rows(spark, base).select(*ISSUE, "report", "series", "series_pos", "flow", "period_start", "value")
+
+
+def report_window_clip(spark: SparkSession, base: str) -> DataFrame:
+    """Report rows inside each issue's download window."""
+    return g.clip_report_window(grid_report_read(spark, base))
+
+
+def attach_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Day-ahead price series of every zone issue (coupled zones share DE_LU's)."""
+    rows = report_rows(spark, base)
+    return g.attach_prices(rows.select(*ISSUE).distinct(), rows).select(*ISSUE, "period_start", "price")
+
+
+def clean_generation(spark: SparkSession, base: str) -> DataFrame:
+    """Actual generation per series and period, consumption-only periods as 0."""
+    return g.clean_generation(report_rows(spark, base)).select(*ISSUE, "series", "period_start", "value")
+
+
+def fill_generation(spark: SparkSession, base: str) -> DataFrame:
+    """Actual generation filled forward without limit, then backward."""
+    return g.fill_generation(g.clean_generation(report_rows(spark, base))).select(
+        *ISSUE, "series", "period_start", "value")
+
+
+def match_renewable_series(spark: SparkSession, base: str) -> DataFrame:
+    """Issues whose two renewable reports list different series are flagged."""
+    return g.match_renewable_series(report_rows(spark, base))
+
+
+def screen_intraday(spark: SparkSession, base: str) -> DataFrame:
+    """Issues whose intraday renewables show too many suspicious zeros are flagged."""
+    return g.screen_intraday(report_rows(spark, base), catalog.read_table(spark, base, "grid_zones"))
+
+
+def _surviving_all(spark: SparkSession, base: str) -> DataFrame:
+    raw, zones, _, _ = load_grid_inputs(spark, base)
+    rows = g.read_grid_reports(raw)
+    return checkpointed(cleaned_long(rows, rows, zones))
+
+
+def align_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Every series of an issue on the union of the issue's observed times."""
+    return g.align_reports(_surviving_all(spark, base)).select(*ISSUE, "period_start", "report", "series", "value")
+
+
+def trim_common_start(spark: SparkSession, base: str) -> DataFrame:
+    """Aligned rows from the latest of the reports' first times on."""
+    surviving = _surviving_all(spark, base)
+    return g.trim_to_common_start(g.align_reports(surviving), surviving).select(
+        *ISSUE, "period_start", "report", "series", "value")
+
+
+def to_period_end(spark: SparkSession, base: str) -> DataFrame:
+    """Aligned rows labelled by period end with the issue's smallest step."""
+    return labelled_long(_surviving_all(spark, base)).select(*ISSUE, "period_end", "report", "series", "step_s",
+                                                             "value")
+
+
+def fill_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Prices carried forward at most three rows on the aligned grid."""
+    filled = filled_long(labelled_long(_surviving_all(spark, base)))
+    return filled.filter(F.col("report") == "prices").select(*ISSUE, "period_end", F.col("value").alias("price"))
+
+
+def interpolate_series(spark: SparkSession, base: str) -> DataFrame:
+    """Aligned series with short gaps filled linearly by row position."""
+    filled = filled_long(labelled_long(_surviving_all(spark, base)))
+    return filled.filter(F.col("report") != "prices").select(*ISSUE, "period_end", "report", "series", "value")
+
+
+def latest_emission_factors(spark: SparkSession, base: str) -> DataFrame:
+    """Lifecycle emission factor per document key and fuel, from the newest document."""
+    return fx.latest_emission_factors(catalog.read_table(spark, base, "factor_docs"))
+
+
+def resolve_emission_factors(spark: SparkSession, base: str) -> DataFrame:
+    """Emission factor per zone and production type (own value, else the default)."""
+    _, zones, fuel_map, docs = load_grid_inputs(spark, base)
+    return emission_factors(zones, fuel_map, docs)
+
+
+def grid_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Zone issues whose CO2 intensity cannot be computed, with the reason."""
+    return co2ops.quarantine_grid_issues(report_rows(spark, base), catalog.read_table(spark, base, "fuel_map"))
+
+
+def _metrics(spark: SparkSession, base: str) -> DataFrame:
+    return grid_metrics_unscored(*load_grid_inputs(spark, base))
+
+
+def co2_intensity(spark: SparkSession, base: str) -> DataFrame:
+    """Generation-weighted CO2 intensity per zone issue and period."""
+    return _metrics(spark, base).select(*ISSUE, "period_end", "co2")
+
+
+def nonrenewable_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Non-renewable shares of forecast generation and load per period."""
+    return _metrics(spark, base).select(*ISSUE, "period_end", *co2ops.SHARE_COLUMNS)
+
+
+def best_share(spark: SparkSession, base: str) -> DataFrame:
+    """Training and scoring choice between intraday and day-ahead share per period."""
+    return co2ops.best_share(grid_co2_forecast(spark, base)).select(*ISSUE, "period_end", "share_training",
+                                                                    "share_scoring")
+
+
+def apply_co2_model(spark: SparkSession, base: str) -> DataFrame:
+    """CO2 forecast per period from the zone's fit, or the share itself."""
+    return grid_co2_forecast(spark, base).select(*ISSUE, "period_end", "co2_forecast", "model_fitted")
+
+
+def grid_view(spark: SparkSession, base: str) -> DataFrame:
+    """Latest-value view of grid metrics over the whole table, one wide row per zone and period."""
+    return metric_view_wide(grid_co2_forecast(spark, base))
+
+
+def fit_co2_model(spark: SparkSession, base: str, as_of=None, model_days: int = 7) -> DataFrame:
+    """Least-squares fit of CO2 on the best share per zone, per fit date.
+
+    With ``as_of`` (a UTC date) only that date's fits; without it, the fit
+    of every date the view covers (each on the ``model_days`` before it).
+    """
+    view = checkpointed(grid_view(spark, base))
+    fits = co2ops.fits_by_date(view, model_days)
+    if as_of is not None:
+        fits = fits.filter(F.col("fit_date") == F.to_date(F.lit(str(as_of))))
+    return fits.select("zone", "fit_date", "slope", "intercept", "r2", "n")
+
+
+def co2_rolling_backfill(spark: SparkSession, base: str, start_date=None, end_date=None,
+                         model_days: int = 7) -> DataFrame:
+    """Rescore the stored view day by day, each day by a fit on the days before it."""
+    view = checkpointed(grid_view(spark, base))
+    return co2ops.rolling_backfill(view, start_date, end_date, model_days)
+
+
+def grid_output_columns(spark: SparkSession, base: str, keep_raw: bool = True) -> DataFrame:
+    """Grid results in stored shape; with ``keep_raw`` every aligned raw series as long rows."""
+    if not keep_raw:
+        return grid_co2_forecast(spark, base)
+    raw, zones, fuel_map, _ = load_grid_inputs(spark, base)
+    filled = processed_long(raw, zones, fuel_map)
+    name = F.concat(F.col("report"), F.lit("_"), F.regexp_replace(F.col("series"), " ", "_"))
+    return filled.select(*ISSUE, "period_end", name.alias("name"), "value")
+
+
 def metric_view_wide(metrics: DataFrame, restate_hours: int = 24) -> DataFrame:
     """Latest-value view of grid metrics, one wide row per (zone, period_end).
 
     Per field, the newest issue allowed to set it (period_end >= issue - 24 h)
     with a non-NULL value wins; ``step_s`` is the newest issue's.
     """
-    allowed = metrics.filter(F.col("period_end") >= F.col("issue_time") - F.expr(f"INTERVAL {restate_hours} HOURS"))
+    allowed = metrics.filter(F.col("period_end") >= add_seconds(F.col("issue_time"), -restate_hours * 3600))
     fields = [c for c in co2ops.METRIC_FIELDS if c in metrics.columns]
 
     def newest(c: str):
@@ -116,3 +327,92 @@ def metric_view_wide(metrics: DataFrame, restate_hours: int = 24) -> DataFrame:
 
     return allowed.groupBy("zone", "period_end").agg(F.max_by("step_s", "issue_time").alias("step_s"),
                                                       *[newest(c) for c in fields])
+
+
+def metric_view_long(metrics: DataFrame, restate_hours: int = 24) -> DataFrame:
+    """The same view in long form: (zone, period_end, field, value, issue_time)."""
+    allowed = metrics.filter(F.col("period_end") >= add_seconds(F.col("issue_time"), -restate_hours * 3600))
+    long_rows = allowed.unpivot([*ISSUE, "period_end"], co2ops.METRIC_FIELDS, "field", "value")
+    nn = long_rows.filter(F.col("value").isNotNull())
+    return nn.groupBy("zone", "period_end", "field").agg(
+        F.max_by(F.struct("value", "issue_time"), "issue_time").alias("_v")).select(
+        "zone", "period_end", "field", "_v.value", "_v.issue_time")
+
+
+# --------------------------------------------------------------- analyses
+
+
+def computed_vs_reported_co2(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly computed CO2 intensity against the reported one: n, bias and correlation per zone."""
+    from .carbon import carbon_snapshot_ingest
+    view = grid_view(spark, base).filter(F.col("co2").isNotNull())
+    hour = F.date_trunc("hour", add_seconds(F.col("period_end"), -3600))
+    computed = view.groupBy("zone", hour.alias("hour")).agg(F.avg("co2").alias("computed"))
+    snaps = carbon_snapshot_ingest(spark, base)
+    reported = (snaps.groupBy("zone", "period_end")
+                .agg(F.max_by("carbon_intensity", "issue_time").alias("reported"))
+                .select("zone", F.col("period_end").alias("hour"), "reported"))
+    pairs = computed.join(reported, ["zone", "hour"], "inner").filter(F.col("reported").isNotNull())
+    diff = F.col("computed") - F.col("reported")
+    return pairs.groupBy("zone").agg(
+        F.count("*").alias("n"), F.avg(diff).alias("bias"),
+        F.when((F.count("*") >= 2) & (F.stddev_pop("computed") > 0) & (F.stddev_pop("reported") > 0),
+               F.corr("computed", "reported")).alias("corr"))
+
+
+def price_vs_trailing_mean(spark: SparkSession, base: str, days: int = 40) -> DataFrame:
+    """Each hour's price against its trailing mean over ``days`` days, per zone.
+
+    The trailing mean is a range frame on epoch seconds within each zone;
+    hourly prices of one zone are small (24 a day), so the frame stays
+    cheap however long the history.
+    """
+    prices = attach_prices(spark, base)
+    latest = prices.groupBy("zone", "period_start").agg(F.max_by("price", "issue_time").alias("price"))
+    secs = F.unix_seconds("period_start")
+    w = Window.partitionBy("zone").orderBy(secs).rangeBetween(-days * 86400 + 1, 0)
+    out = latest.withColumn("mean_40d", F.avg("price").over(w))
+    return out.select("zone", "period_start", "price", "mean_40d",
+                      F.when(F.col("mean_40d") != 0, F.try_divide(F.col("price"), F.col("mean_40d"))).alias("ratio"))
+
+
+def low_carbon_charging_hours(spark: SparkSession, base: str, hours: int = 3) -> DataFrame:
+    """Per zone issue, the start of the lowest mean forecast-CO2 window of ``hours`` ahead.
+
+    A window is k consecutive future rows of the issue (k = hours / step),
+    all with a forecast.  Each row collects the values of the rows after it
+    through a bounded row frame (its length is the largest k of the run,
+    one small scalar aggregate), sums its own k in order, and the best
+    window per issue is a grouped ``min_by`` with ties to the earliest.
+    """
+    fc = checkpointed(grid_co2_forecast(spark, base).filter(F.col("period_end") > F.col("issue_time")))
+    issue = Window.partitionBy(*ISSUE)
+    fc = fc.withColumn("_k", F.floor(F.lit(hours * 3600) / F.max("step_s").over(issue)).cast("int"))
+    kmax = fc.agg(F.max("_k")).first()[0] or 1
+    order = issue.orderBy("period_end")
+    frame = order.rowsBetween(0, max(int(kmax), 1) - 1)
+    fc = fc.withColumn("_vals", F.collect_list(F.coalesce(F.col("co2_forecast"), F.lit(float("nan")))).over(frame))
+    win = F.slice("_vals", 1, F.col("_k"))
+    fc = fc.withColumns({"_n": F.size(win), "_nn": F.size(F.filter(win, lambda v: ~F.isnan(v))),
+                         "_sum": F.aggregate(win, F.lit(0.0), lambda a, v: a + v)})
+    full = fc.filter((F.col("_k") > 0) & (F.col("_n") == F.col("_k")) & (F.col("_nn") == F.col("_k")))
+    mean = F.col("_sum") / F.col("_k")
+    best = full.groupBy(*ISSUE).agg(
+        F.min_by(F.struct(mean.alias("mean_co2"), F.col("period_end"), F.col("step_s")),
+                 F.struct(mean, F.col("period_end"))).alias("_b"))
+    return best.select(*ISSUE, add_seconds(F.col("_b.period_end"), -F.col("_b.step_s")).alias("window_start"),
+                       F.col("_b.mean_co2").alias("mean_co2"))
+
+
+def history_scan(spark: SparkSession, base: str, start=None,
+                 fields=("co2", "pct_generated_day_ahead", "pct_generated_intraday")) -> DataFrame:
+    """Stored latest grid values of chosen fields from ``start`` on, one column per field."""
+    from ..operators import store
+    metrics = grid_co2_forecast(spark, base)
+    view = metric_view_long(metrics).select(F.lit("grid").alias("source"), F.col("zone").alias("entity"),
+                                            "period_end", "field", "value", "issue_time")
+    path = f"{store.fresh_dir(spark, 'grid-view')}/view"
+    view.write.mode("overwrite").partitionBy("source").parquet(path)
+    start = start if start is not None else "1990-01-01 00:00:00"
+    wide = store.scan_history(spark.read.parquet(path), start, list(fields), entity_name="zone")
+    return wide.filter(F.greatest(*[F.col(f).isNotNull().cast("int") for f in fields]) == 1)

@@ -1,24 +1,31 @@
-"""Power forecasts for every site, issue and hour.
+"""Power forecasts for every site, issue and hour, and the solar steps behind them.
 
 ``fleet_power_forecast`` is the default chain: bulletin weather -> sites by
 station -> sun position -> DISC -> each resolved array on its tilted plane
 (Perez sky) -> Sandia cell temperature -> PVWatts DC/AC -> site totals.
 It is one lazy plan: the only shuffles are the issue de-duplication of
-bulletin blocks and the small dimension joins (sites, array lists), which AQE
-turns into broadcasts when the dimensions are small.
+bulletin blocks and the joins to the site and array dimensions.  Arrays
+travel with each weather row as a short list (bounded by the arrays of one
+site), so the per-array chain and the site sums need no shuffle at all.
+
+The other functions expose each step as a query of its own, over the same
+inputs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import catalog
 from ..operators import solar
-from ..operators.arrays import resolve_arrays
-from ..sources import mosmix
+from ..operators.arrays import RESOLVED_COLUMNS, attach_components as attach_catalogue, combine_arrays as combine
+from ..operators.arrays import resolve_arrays as resolve
+from ..functions.sunpos import altitude_to_pressure
+from ..sources import feeds, mosmix
 
 POWER_COLUMNS = ["site_id", "issue_time", "period_end", "model", "ghi", "dni", "dhi", "zenith", "dc", "ac"]
+ROW_KEY = ["site_id", "issue_time", "period_end"]
 
 DECOMPOSITIONS = {
     "disc": lambda df: solar.irradiance_disc(df),
@@ -26,23 +33,25 @@ DECOMPOSITIONS = {
 }
 
 
-def site_weather(weather: DataFrame, sites: DataFrame) -> DataFrame:
-    """Station weather joined to its sites, with the sun position per row."""
-    return solar.solar_position(solar.attach_sites(weather, sites, on="station"))
+def site_weather(weather: DataFrame, sites: DataFrame, on: str = "station") -> DataFrame:
+    """Weather joined to its sites, with the sun position per row."""
+    return solar.solar_position(solar.attach_sites(weather, sites, on=on))
+
+
+SITE_CARRY = ["ghi", "dni", "dhi", "kt", "zenith"]
 
 
 def model_power(site_wx: DataFrame, resolved: DataFrame, model: str = "disc") -> DataFrame:
-    """Per-row irradiance by ``model`` and the per-array chain (``arrays`` kept)."""
+    """Irradiance by ``model`` and the per-array chain: one row per weather row and array."""
     decomposed = DECOMPOSITIONS[model](site_wx)
     return solar.array_power(solar.attach_arrays(decomposed, resolved))
 
 
 def forecast_power(weather: DataFrame, sites: DataFrame, arrays: DataFrame, model: str = "disc") -> DataFrame:
     """Site DC and AC per (site_id, issue_time, period_end) for one model."""
-    resolved = resolve_arrays(arrays, sites)
-    powered = solar.site_totals(model_power(site_weather(weather, sites), resolved, model))
-    return powered.select("site_id", "issue_time", "period_end", F.lit(model).alias("model"),
-                          "ghi", "dni", "dhi", "zenith", "dc", "ac")
+    resolved = resolve(arrays, sites)
+    powered = solar.site_totals(model_power(site_weather(weather, sites), resolved, model), ROW_KEY, SITE_CARRY)
+    return powered.select(*ROW_KEY, F.lit(model).alias("model"), "ghi", "dni", "dhi", "zenith", "dc", "ac")
 
 
 def load_inputs(spark: SparkSession, base: str):
@@ -56,24 +65,209 @@ def fleet_power_forecast(spark: SparkSession, base: str, model: str = "disc") ->
     return forecast_power(mosmix.mosmix_weather(landed), sites, arrays, model)
 
 
+def fleet_power_forecast_job(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Forecast power and feed the stores below ``out``.
+
+    New issues go to the power archive, DC fields to the latest-value view,
+    and one gzip CSV per site and issue to ``out/csv``.
+    """
+    from ..operators import store
+    power = fleet_power_forecast(spark, base)
+    batch = power.select(F.lit("power").alias("source"), F.col("site_id").cast("string").alias("entity"),
+                         "issue_time", "period_end", "ghi", "dni", "dhi", "zenith", "dc", "ac")
+    appended = store.append_issues(batch, f"{out}/archive")
+    dc_field = appended.select("source", "entity", "issue_time", "period_end", F.col("dc").alias("dc_disc"))
+    store.upsert_current(store.to_long(dc_field, None, "entity", ["dc_disc"]), f"{out}/current")
+    store.log_ingest(appended, f"{out}/ingest_log")
+    new_power = power.join(appended.select(F.col("entity").cast("long").alias("site_id"), "issue_time").distinct(),
+                           ["site_id", "issue_time"], "left_semi")
+    store.export_csv(new_power, f"{out}/csv", "power", "site_id")
+    return power
+
+
+def bulletin_site_weather(spark: SparkSession, base: str) -> DataFrame:
+    landed, sites, _ = load_inputs(spark, base)
+    return site_weather(mosmix.mosmix_weather(landed), sites)
+
+
+# --------------------------------------------------------- sun and sky
+
+
+def solar_position(spark: SparkSession, base: str) -> DataFrame:
+    """Sun position and extraterrestrial irradiance per site and period end.
+
+    Refraction uses the pressure and air temperature of the newest issue
+    forecasting that period for the site's station.
+    """
+    landed, sites, _ = load_inputs(spark, base)
+    wx = mosmix.mosmix_weather(landed)
+    newest = (wx.groupBy("station", "period_end")
+              .agg(F.max_by(F.struct("pressure", "temp_air"), "issue_time").alias("_w"))
+              .select("station", "period_end", "_w.pressure", "_w.temp_air"))
+    pos = solar.solar_position(solar.attach_sites(newest, sites, on="station"))
+    return pos.select("site_id", "period_end", "zenith", "apparent_zenith", "azimuth", "dni_extra")
+
+
+def lead_clearsky_models(arrays: DataFrame, sites: DataFrame) -> DataFrame:
+    """Clear-sky model per site: the lead array's choice, else simplified Solis."""
+    return (resolve(arrays, sites).join(arrays.filter("is_lead").select("site_id", "array_id"),
+                                        ["site_id", "array_id"], "left_semi")
+            .groupBy("site_id").agg(F.min("clearsky_model").alias("model")))
+
+
+def clear_sky(spark: SparkSession, base: str) -> DataFrame:
+    """Weather-independent clear-sky GHI, DNI and DHI per site and period end."""
+    landed, sites, arrays = load_inputs(spark, base)
+    periods = mosmix.mosmix_weather(landed).select("station", "period_end").distinct()
+    located = solar.attach_sites(periods, sites, on="station").withColumn(
+        "pressure", altitude_to_pressure(F.col("altitude")))
+    rows = solar.solar_position(located, pressure="pressure", temp_air_k=None)
+    rows = rows.join(lead_clearsky_models(arrays, sites), "site_id", "left").withColumn(
+        "model", F.coalesce(F.lower("model"), F.lit("simplified_solis")))
+    out = solar.clear_sky(rows, F.col("model"), prefix="")
+    return out.select("site_id", "period_end", "model", "ghi", "dni", "dhi")
+
+
+def irradiance_disc(spark: SparkSession, base: str) -> DataFrame:
+    """DISC split of bulletin GHI into direct and diffuse parts per site."""
+    return solar.irradiance_disc(bulletin_site_weather(spark, base)).select(*ROW_KEY, "ghi", "dni", "dhi", "kt")
+
+
+def irradiance_erbs(spark: SparkSession, base: str) -> DataFrame:
+    """Erbs split of bulletin GHI into direct and diffuse parts per site."""
+    return solar.irradiance_erbs(bulletin_site_weather(spark, base)).select(*ROW_KEY, "ghi", "dni", "dhi", "kt")
+
+
+def owm_site_weather(spark: SparkSession, base: str) -> DataFrame:
+    from .weather import owm_weather_ingest
+    return site_weather(owm_weather_ingest(spark, base), catalog.pv_sites(spark, base), on="site_id")
+
+
+def irradiance_cloud_scaling(spark: SparkSession, base: str) -> DataFrame:
+    """Irradiance from cloud cover scaling clear-sky GHI (first JSON feed)."""
+    wx = owm_site_weather(spark, base).drop("ghi")
+    return solar.irradiance_cloud_scaling(wx).select(*ROW_KEY, "ghi", "dni", "dhi")
+
+
+def irradiance_campbell_norman(spark: SparkSession, base: str) -> DataFrame:
+    """Irradiance from cloud cover through atmospheric transmittance (first JSON feed)."""
+    wx = owm_site_weather(spark, base).drop("ghi")
+    return solar.irradiance_campbell_norman(wx).select(*ROW_KEY, "ghi", "dni", "dhi")
+
+
+# ---------------------------------------------------------------- arrays
+
+
+def resolve_arrays(spark: SparkSession, base: str) -> DataFrame:
+    """Each array's settings completed from the lead array and the defaults."""
+    return resolve(catalog.pv_arrays(spark, base), catalog.pv_sites(spark, base)).select(*RESOLVED_COLUMNS)
+
+
+def attach_components(spark: SparkSession, base: str) -> DataFrame:
+    """Catalogue parameters of CEC arrays, looked up by normalised name."""
+    resolved = resolve(catalog.pv_arrays(spark, base), catalog.pv_sites(spark, base))
+    comps = catalog.read_table(spark, base, "pv_components")
+    out = attach_catalogue(resolved, comps)
+    return out.select("site_id", "array_id", "module_key", "inverter_key", "found_module", "found_inverter",
+                      F.col("module_params.i_l_ref").alias("i_l_ref"), F.col("inverter_params.paco").alias("paco"))
+
+
+def per_array_power(spark: SparkSession, base: str, model: str = "disc") -> DataFrame:
+    """Bulletin weather through the per-array chain; one row per site, issue, period and array."""
+    landed, sites, arrays = load_inputs(spark, base)
+    return model_power(site_weather(mosmix.mosmix_weather(landed), sites), resolve(arrays, sites), model)
+
+
+ARRAY_KEY = ["site_id", "array_id", "issue_time", "period_end"]
+
+
+def plane_of_array(spark: SparkSession, base: str) -> DataFrame:
+    """Irradiance on each array's plane, after incidence loss."""
+    return per_array_power(spark, base).select(*ARRAY_KEY, "aoi", "poa_global", "poa_effective")
+
+
+def cell_temperature(spark: SparkSession, base: str) -> DataFrame:
+    """Sandia cell temperature of each array."""
+    return per_array_power(spark, base).select(*ARRAY_KEY, "temp_cell")
+
+
+def power_pvwatts(spark: SparkSession, base: str) -> DataFrame:
+    """PVWatts DC and AC of each PVWatts array."""
+    rows = per_array_power(spark, base)
+    return rows.filter(F.lower("arr_system_model") == "pvwatts").select(*ARRAY_KEY, "dc", "ac")
+
+
+def combine_arrays(spark: SparkSession, base: str, storage: str = "both") -> DataFrame:
+    """Per-array power and site sums (``storage`` 'sum', 'individual' or 'both')."""
+    per_array = per_array_power(spark, base)
+    individual = per_array.select("site_id", "array_id", "issue_time", "period_end", "dc", "ac")
+    sums = solar.site_totals(per_array, ROW_KEY, []).select(
+        "site_id", F.lit(None).cast("string").alias("array_id"), "issue_time", "period_end", "dc", "ac")
+    storage = storage.lower()
+    if storage == "sum":
+        return sums
+    if storage == "individual":
+        return individual
+    if storage == "both":
+        return individual.unionByName(sums)
+    raise ValueError(f"storage must be sum, individual or both, not {storage!r}")
+
+
+def combine_arrays_grouped(per_array: DataFrame, resolved: DataFrame, storage: str = "sum") -> DataFrame:
+    """Grouped form of :func:`combine_arrays` for per-array rows from elsewhere."""
+    return combine(per_array, resolved, storage)
+
+
 def forecast_wide(spark: SparkSession, base: str, models=("disc", "erbs")) -> DataFrame:
-    """One wide row per (site, issue, period) with per-model power and irradiance.
+    """One wide row per site and period with per-model power and irradiance.
 
-    Models run side by side on the same weather rows (no pivot shuffle):
-    each model's site totals are computed in its own projection and the
-    results are joined on the row key, which both sides share.
+    Each model's site totals are aggregated on the row key; the per-model
+    results are hash-partitioned on that same key, so joining them side by
+    side needs no further shuffle.
     """
     landed, sites, arrays = load_inputs(spark, base)
-    resolved = resolve_arrays(arrays, sites)
+    resolved = resolve(arrays, sites)
     wx = site_weather(mosmix.mosmix_weather(landed), sites)
-    key = ["site_id", "issue_time", "period_end"]
     out = None
     for m in models:
-        p = solar.site_totals(model_power(wx, resolved, m))
+        totals = solar.site_totals(model_power(wx, resolved, m), ROW_KEY, SITE_CARRY)
         cols = [F.col("dc").alias(f"dc_{m}"), F.col("ac").alias(f"ac_{m}"),
                 F.col("dni").alias(f"dni_{m}"), F.col("dhi").alias(f"dhi_{m}")]
         if m in ("disc", "erbs"):
             cols.append(F.col("kt").alias(f"kt_{m}"))
-        part = p.select(*key, *(["zenith"] if out is None else []), *cols)
-        out = part if out is None else out.join(part, key, "full")
+        part = totals.select(*ROW_KEY, *(["zenith"] if out is None else []), *cols)
+        out = part if out is None else out.join(part, ROW_KEY, "full")
     return out
+
+
+def attach_power(spark: SparkSession, base: str) -> DataFrame:
+    """Site weather beside the site power forecast, full outer join on the row key."""
+    landed, sites, _ = load_inputs(spark, base)
+    wx = solar.attach_sites(mosmix.mosmix_weather(landed), sites, on="station").select(
+        *ROW_KEY, "temp_air", "clouds", "ghi")
+    power = fleet_power_forecast(spark, base).select(*ROW_KEY, "dc", "ac")
+    return wx.join(power, ROW_KEY, "full")
+
+
+def serving_fields(spark: SparkSession, base: str) -> DataFrame:
+    """The DC field of modelled power in long form, as the latest-value view takes it."""
+    power = fleet_power_forecast(spark, base)
+    return power.filter(F.col("dc").isNotNull()).select(
+        *ROW_KEY, F.concat(F.lit("dc_"), F.col("model")).alias("field"), F.col("dc").cast("double").alias("value"))
+
+
+def daylight_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Ready-made estimate rows between sunrise and sunset of their site and day."""
+    rows = feeds.parse_pv_estimates(catalog.read_table(spark, base, "pv_estimate_payloads"))
+    sites = catalog.pv_sites(spark, base).select("site_id", "latitude", "longitude")
+    days = (rows.select("site_id", F.to_date("period_end").alias("day")).distinct()
+            .join(sites, "site_id", "inner"))
+    sun = solar.daylight_columns(days).select("site_id", "day", "sunrise", "sunset", "daylight_min")
+    joined = rows.withColumn("day", F.to_date("period_end")).join(sun, ["site_id", "day"], "inner")
+    return joined.filter((F.col("period_end") > F.col("sunrise")) & (F.col("period_end") < F.col("sunset"))).select(
+        "payload_id", "period_end", "sunrise", "sunset", "daylight_min")
+
+
+def newest_first(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")

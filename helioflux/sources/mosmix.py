@@ -112,12 +112,23 @@ def _element_tokens(element: str) -> Column:
     return F.try_element_at(F.filter("elements", lambda e: e["element"] == F.lit(element)), F.lit(1))["tokens"]
 
 
+def _first_occurrence(step: Column, pos: Column) -> Column:
+    """True for the first listing of a time step within its block."""
+    return F.array_position(F.col("time_steps"), step) == pos + F.lit(1)
+
+
 def blocks_to_weather(blocks: DataFrame, keep=("station",)) -> DataFrame:
-    """Canonical wide weather: one row per block time step (no shuffle)."""
+    """Canonical wide weather: one row per block time step (no shuffle).
+
+    A time step listed twice in one block keeps its first listing, and an
+    element listed twice keeps its first vector, so the key stays unique
+    without another shuffle.
+    """
     with_tokens = blocks.select(*keep, "issue_time", "time_steps",
                                 *[_element_tokens(el).alias(f"_tok_{col}") for el, col, _ in ELEMENT_MAP])
-    exploded = with_tokens.select(*keep, "issue_time", *[f"_tok_{c}" for _, c, _ in ELEMENT_MAP],
+    exploded = with_tokens.select(*keep, "issue_time", "time_steps", *[f"_tok_{c}" for _, c, _ in ELEMENT_MAP],
                                   F.posexplode("time_steps").alias("_pos", "_step"))
+    exploded = exploded.filter(_first_occurrence(F.col("_step"), F.col("_pos")))
     cols = [*keep, "issue_time", iso_utc(F.col("_step")).alias("period_end")]
     for _, col, factor in ELEMENT_MAP:
         v = token_value(F.try_element_at(F.col(f"_tok_{col}"), F.col("_pos") + 1))
@@ -126,15 +137,21 @@ def blocks_to_weather(blocks: DataFrame, keep=("station",)) -> DataFrame:
 
 
 def parse_mosmix(landed: DataFrame) -> DataFrame:
-    """Long rows (station, issue_time, period_end, element, value) of readable blocks."""
-    blocks = first_delivery(accepted_blocks(landed))
-    steps = blocks.select("station", "issue_time", "elements",
+    """Long rows (station, issue_time, period_end, element, value) of readable blocks.
+
+    The only shuffle is the per-issue de-duplication of whole blocks; steps
+    and elements listed twice inside one block keep their first listing.
+    """
+    blocks = first_delivery(accepted_blocks(landed)).withColumn(
+        "elements", F.filter("elements", lambda e, i: F.array_position(
+            F.transform("elements", lambda x: x["element"]), e["element"]) == i + F.lit(1)))
+    steps = blocks.select("station", "issue_time", "elements", "time_steps",
                           F.posexplode("time_steps").alias("_pos", "_step"))
+    steps = steps.filter(_first_occurrence(F.col("_step"), F.col("_pos")))
     return (steps.select("station", "issue_time", iso_utc(F.col("_step")).alias("period_end"), "_pos",
                          F.explode("elements").alias("_e"))
             .select("station", "issue_time", "period_end", F.col("_e.element").alias("element"),
-                    token_value(F.try_element_at(F.col("_e.tokens"), F.col("_pos") + 1)).alias("value"))
-            .dropDuplicates(["station", "issue_time", "period_end", "element"]))
+                    token_value(F.try_element_at(F.col("_e.tokens"), F.col("_pos") + 1)).alias("value")))
 
 
 def normalize_mosmix(parsed: DataFrame) -> DataFrame:
@@ -161,9 +178,13 @@ def extract_stations(landed: DataFrame, sites: DataFrame) -> DataFrame:
     projection of the blocks.
     """
     wanted = sites.select(F.col("station_id").alias("station")).filter(F.col("station").isNotNull()).distinct()
-    issues = landed.select(iso_utc(F.col("issue_time")).alias("issue_time")).distinct()
+    # The issue calendar holds one entry per bulletin issue (four a day), so
+    # it grows with time, not with stations or sites: it is gathered into a
+    # single array value and attached to every wanted station.
+    calendar = landed.agg(F.array_sort(F.collect_set(iso_utc(F.col("issue_time")))).alias("_issues"))
     carried = (landed.select("station", iso_utc(F.col("issue_time")).alias("issue_time"))
                .join(wanted, "station", "left_semi").distinct().withColumn("found", F.lit(True)))
-    return (wanted.crossJoin(issues)
-            .join(carried, ["station", "issue_time"], "left")
+    grid = (wanted.join(F.broadcast(calendar), how="inner")
+            .select("station", F.explode("_issues").alias("issue_time")))
+    return (grid.join(carried, ["station", "issue_time"], "left")
             .select("station", "issue_time", F.coalesce(F.col("found"), F.lit(False)).alias("found")))
