@@ -78,6 +78,24 @@ def erbs_fraction(kt: Column) -> Column:
             .otherwise(_lit(0.165)))
 
 
+# --------------------------------------------------------------------------
+# Cloud cover
+
+
+def cloud_scaled_ghi(clouds: Column, clear_ghi: Column, offset: float = 35.0) -> Column:
+    """GHI scaled from clear sky by cloud cover (%): offset% remains under full cover.
+
+    A missing cloud cover gives 0.
+    """
+    frac = (_lit(offset) + (_lit(100.0) - _lit(offset)) * (_lit(1.0) - clouds / _lit(100.0))) / _lit(100.0)
+    return F.coalesce(frac * clear_ghi, _lit(0.0))
+
+
+def cloud_transmittance(clouds: Column, offset: float = 0.75) -> Column:
+    """Atmospheric transmittance from cloud cover (%), Campbell and Norman style."""
+    return _lit(offset) * (_lit(1.0) - clouds / _lit(100.0))
+
+
 # --------------------------------------------------------------------------
 # Clear sky
 

@@ -116,8 +116,7 @@ def irradiance_cloud_scaling(df: DataFrame, offset: float = 35.0) -> DataFrame:
     a NULL cloud cover gives 0.
     """
     df = clear_sky(df, "ineichen", prefix="_csk_")
-    frac = (_lit(offset) + (_lit(100.0) - _lit(offset)) * (_lit(1.0) - F.col("clouds") / _lit(100.0))) / _lit(100.0)
-    df = df.withColumn("ghi", F.coalesce(frac * F.col("_csk_ghi"), _lit(0.0)))
+    df = df.withColumn("ghi", irr.cloud_scaled_ghi(F.col("clouds"), F.col("_csk_ghi"), offset))
     df = irradiance_disc(df, use_pressure=False)
     return df.drop("_csk_ghi", "_csk_dni", "_csk_dhi")
 
@@ -126,7 +125,7 @@ def irradiance_campbell_norman(df: DataFrame, offset: float = 0.75) -> DataFrame
     """Campbell and Norman (1998) irradiance from a cloud-cover transmittance."""
     c = F.col
     df = df.withColumns({
-        "transmittance": F.coalesce(_lit(offset) * (_lit(1.0) - c("clouds") / _lit(100.0)), _lit(0.0)),
+        "transmittance": F.coalesce(irr.cloud_transmittance(c("clouds"), offset), _lit(0.0)),
         "_cn_am": airmass_kasten_young(c("apparent_zenith")),
         "_cn_i0": extraterrestrial(c("period_end")),
     })
