@@ -24,6 +24,15 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The solar chain compiles into long generated methods; above the JVM's
+    # 8 KB limit they would never be JIT-compiled and run interpreted.  With
+    # this limit Spark splits such stages instead (about twice as fast here).
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+RUNTIME_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -42,9 +51,11 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; all period arithmetic assumes it."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Pin the session time zone to UTC (all period arithmetic assumes it) and
+    keep generated code within JIT-compilable method sizes."""
+    for key, value in RUNTIME_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
