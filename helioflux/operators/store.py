@@ -161,11 +161,13 @@ def export_csv(df: DataFrame, path: str, source: str, entity: str) -> None:
     """One gzip CSV with header per (source, entity, issue), labelled to the minute.
 
     Rows of one issue are hash-partitioned into one task, so each partition
-    folder holds exactly one file.
+    folder holds exactly one file.  Folders of the exported issues are
+    replaced (dynamic partition overwrite), so exporting an issue again
+    leaves one file, not two.
     """
     out = df.withColumns({"source": F.lit(source), "issue_label": issue_label(F.col("issue_time"))})
     (out.repartition("source", entity, "issue_label")
-     .write.mode("append").partitionBy("source", entity, "issue_label")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source", entity, "issue_label")
      .option("header", True).option("compression", "gzip")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .csv(path))
