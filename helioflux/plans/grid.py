@@ -416,3 +416,105 @@ def history_scan(spark: SparkSession, base: str, start=None,
     start = start if start is not None else "1990-01-01 00:00:00"
     wide = store.scan_history(spark.read.parquet(path), start, list(fields), entity_name="zone")
     return wide.filter(F.greatest(*[F.col(f).isNotNull().cast("int") for f in fields]) == 1)
+
+
+# ------------------------------------------------------- reference SQL
+# Plain SQL statements of single steps over the landed tables (DuckDB
+# dialect), used to check the DataFrame plans above.
+
+GRID_REPORT_READ_SQL = """
+SELECT DISTINCT zone, fetched_at AS issue_time, report, series, series_pos, flow, period_start, value
+FROM grid_reports
+WHERE report IN ('load', 'genForecast', 'renewDayAhead', 'renewIntraday', 'genActual', 'prices')
+"""
+
+REPORT_WINDOW_CLIP_SQL = """
+WITH r AS (
+  SELECT DISTINCT zone, fetched_at AS issue_time, report, series, series_pos, flow, period_start, value
+  FROM grid_reports
+  WHERE report IN ('load', 'genForecast', 'renewDayAhead', 'renewIntraday', 'genActual', 'prices'))
+SELECT * FROM r
+WHERE epoch_us(period_start) >= round_even((epoch_us(issue_time) - 86400000000) / 900000000.0, 0) * 900000000
+  AND epoch_us(period_start) < round_even((floor(epoch_us(issue_time) / 86400000000) * 86400000000
+                                           + 2 * 86400000000) / 900000000.0, 0) * 900000000
+"""
+
+CLEAN_GENERATION_SQL = """
+WITH g AS (
+  SELECT zone, fetched_at AS issue_time, series, period_start,
+         max(CASE WHEN coalesce(flow = 'Actual Consumption', false) THEN NULL ELSE value END) AS gen,
+         max(CASE WHEN flow = 'Actual Consumption' THEN value END) AS cons
+  FROM grid_reports WHERE report = 'genActual'
+  GROUP BY zone, fetched_at, series, period_start)
+SELECT zone, issue_time, series, period_start,
+       CASE WHEN gen IS NULL AND cons IS NOT NULL THEN 0.0 ELSE gen END AS value
+FROM g
+"""
+
+FILL_GENERATION_SQL = """
+WITH g AS (
+  SELECT zone, fetched_at AS issue_time, series, period_start,
+         max(CASE WHEN coalesce(flow = 'Actual Consumption', false) THEN NULL ELSE value END) AS gen,
+         max(CASE WHEN flow = 'Actual Consumption' THEN value END) AS cons
+  FROM grid_reports WHERE report = 'genActual'
+  GROUP BY zone, fetched_at, series, period_start),
+c AS (
+  SELECT zone, issue_time, series, period_start,
+         CASE WHEN gen IS NULL AND cons IS NOT NULL THEN 0.0 ELSE gen END AS value
+  FROM g)
+SELECT zone, issue_time, series, period_start,
+       coalesce(last_value(value IGNORE NULLS) OVER (
+                  PARTITION BY zone, issue_time, series ORDER BY period_start
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                first_value(value IGNORE NULLS) OVER (
+                  PARTITION BY zone, issue_time, series ORDER BY period_start
+                  ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS value
+FROM c
+"""
+
+MATCH_RENEWABLE_SERIES_SQL = """
+WITH r AS (
+  SELECT DISTINCT zone, fetched_at, report, series FROM grid_reports
+  WHERE report IN ('renewDayAhead', 'renewIntraday')),
+s AS (
+  SELECT zone, fetched_at,
+         list_sort(list(series) FILTER (WHERE report = 'renewDayAhead')) AS da,
+         list_sort(list(series) FILTER (WHERE report = 'renewIntraday')) AS intra,
+         bool_or(report = 'renewDayAhead') AS has_da, bool_or(report = 'renewIntraday') AS has_intra
+  FROM r GROUP BY zone, fetched_at)
+SELECT zone, fetched_at AS issue_time, da <> intra AS dropped FROM s WHERE has_da AND has_intra
+"""
+
+GRID_QUARANTINE_SQL = """
+WITH issues AS (
+  SELECT DISTINCT zone, fetched_at FROM grid_reports
+  WHERE report IN ('load', 'genForecast', 'renewDayAhead', 'renewIntraday', 'genActual', 'prices')),
+gen AS (
+  SELECT zone, fetched_at, count(value) AS n_values,
+         bool_or(series NOT IN (SELECT production_type FROM fuel_map WHERE fuel IS NOT NULL)) AS unknown
+  FROM grid_reports WHERE report = 'genActual' GROUP BY zone, fetched_at)
+SELECT i.zone, i.fetched_at AS issue_time,
+       CASE WHEN coalesce(g.n_values, 0) = 0 THEN 'no_actuals' ELSE 'unknown_type' END AS reason
+FROM issues i LEFT JOIN gen g ON i.zone = g.zone AND i.fetched_at = g.fetched_at
+WHERE coalesce(g.n_values, 0) = 0 OR g.unknown
+"""
+
+LATEST_EMISSION_FACTORS_SQL = """
+WITH d AS (
+  SELECT doc_key, arg_max(doc, fetched_at) AS doc FROM (SELECT DISTINCT * FROM factor_docs) GROUP BY doc_key),
+e AS (
+  SELECT doc_key, unnest(json_keys(doc, '$.emissionFactors.lifecycle')) AS fuel,
+         json_extract(doc, '$.emissionFactors.lifecycle') AS lc
+  FROM d),
+x AS (SELECT doc_key, fuel, lc -> fuel AS item FROM e),
+v AS (
+  SELECT doc_key, fuel,
+         CASE json_type(item)
+           WHEN 'OBJECT' THEN item -> 'value'
+           WHEN 'ARRAY' THEN CASE WHEN json_array_length(item) > 0
+                                  THEN (item -> CAST(json_array_length(item) - 1 AS INTEGER)) -> 'value' END
+         END AS val
+  FROM x)
+SELECT doc_key, fuel, CAST(val AS DOUBLE) AS g_per_kwh FROM v
+WHERE json_type(val) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+"""

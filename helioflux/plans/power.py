@@ -271,3 +271,29 @@ def daylight_filter(spark: SparkSession, base: str) -> DataFrame:
 def newest_first(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+
+
+# ------------------------------------------------------- reference SQL
+# Plain SQL statement of the array settings over the landed tables (DuckDB
+# dialect), used to check the DataFrame plan above.
+
+RESOLVE_ARRAYS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM pv_arrays),
+l AS (SELECT * FROM a WHERE is_lead)
+SELECT a.site_id, a.array_id,
+       coalesce(a.system_model, l.system_model, 'PVWatts') AS system_model,
+       coalesce(a.tilt, l.tilt) AS tilt,
+       coalesce(a.azimuth, l.azimuth) AS azimuth,
+       coalesce(a.system_power, l.system_power) AS system_power,
+       coalesce(a.inverter_power, l.inverter_power) AS inverter_power,
+       coalesce(a.nominal_efficiency, l.nominal_efficiency, 0.96) AS nominal_efficiency,
+       coalesce(a.temperature_coeff, l.temperature_coeff, -0.005) AS temperature_coeff,
+       coalesce(a.temperature_model, l.temperature_model, 'open_rack_glass_glass') AS temperature_model,
+       coalesce(a.clearsky_model, l.clearsky_model, 'simplified_solis') AS clearsky_model,
+       coalesce(a.module_name, l.module_name) AS module_name,
+       coalesce(a.inverter_name, l.inverter_name) AS inverter_name,
+       coalesce(a.num_strings, l.num_strings) AS num_strings,
+       coalesce(a.num_panels, l.num_panels) AS num_panels,
+       coalesce(s.altitude, 0.0) AS altitude
+FROM a LEFT JOIN l ON a.site_id = l.site_id LEFT JOIN pv_sites s ON a.site_id = s.site_id
+"""

@@ -346,3 +346,23 @@ def schema_conform(spark: SparkSession, base: str) -> DataFrame:
     conformed, dropped = store.conform_to_table(wide.select(*cols), _parse_datatype_string(FROZEN_WEATHER_SCHEMA))
     conformed.dropped_columns = dropped
     return conformed
+
+
+# ------------------------------------------------------- reference SQL
+# Plain SQL statement of the file screen over the landed table (DuckDB
+# dialect), used to check the DataFrame plan above.
+
+BULLETIN_FILE_SCREEN_SQL = """
+WITH f AS (
+  SELECT DISTINCT file_name, fetched_at, archive_members,
+         lower(file_name) LIKE '%.kml' OR lower(file_name) LIKE '%.xml'
+           OR lower(file_name) LIKE '%.kml.gz' OR lower(file_name) LIKE '%.xml.gz' AS plain,
+         lower(file_name) LIKE '%.kmz' OR lower(file_name) LIKE '%.zip' AS packed
+  FROM mosmix_forecasts)
+SELECT file_name, fetched_at,
+       plain OR (packed AND coalesce(archive_members = 1, false)) AS accepted,
+       CASE WHEN plain THEN NULL
+            WHEN packed THEN CASE WHEN coalesce(archive_members = 1, false) THEN NULL ELSE 'members' END
+            ELSE 'extension' END AS reason
+FROM f
+"""
