@@ -197,6 +197,15 @@ def power_pvwatts(spark: SparkSession, base: str) -> DataFrame:
     return rows.filter(F.lower("arr_system_model") == "pvwatts").select(*ARRAY_KEY, "dc", "ac")
 
 
+def power_cec(spark: SparkSession, base: str) -> DataFrame:
+    """Single-diode DC and catalogue-inverter AC of each CEC array with catalogued parts."""
+    from ..operators import cec
+    rows = per_array_power(spark, base).filter(F.lower("arr_system_model") == "cec")
+    resolved = resolve(catalog.pv_arrays(spark, base), catalog.pv_sites(spark, base))
+    comps = attach_catalogue(resolved, catalog.read_table(spark, base, "pv_components"))
+    return cec.power_cec(rows, comps).select(*ARRAY_KEY, "poa_effective", "temp_cell", "dc", "ac")
+
+
 def combine_arrays(spark: SparkSession, base: str, storage: str = "both") -> DataFrame:
     """Per-array power and site sums (``storage`` 'sum', 'individual' or 'both')."""
     per_array = per_array_power(spark, base)
