@@ -13,12 +13,12 @@ per-array chain runs inside ``transform`` and site totals come from
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import irradiance as irr
-from ..functions.sunpos import (SOLAR_CONSTANT_DISC, _lit, airmass_kasten_young, altitude_to_pressure, cosd,
-                                extraterrestrial, with_sun_position)
+from ..functions.sunpos import (SOLAR_CONSTANT_DISC, STANDARD_PRESSURE, _lit, airmass_kasten, airmass_kasten_young,
+                                altitude_to_pressure, cosd, extraterrestrial, with_sun_position)
 from .arrays import ARRAY_SETTINGS
 
 
@@ -285,3 +285,102 @@ def daylight_columns(df: DataFrame, date_col: str = "day") -> DataFrame:
         "daylight_min": c("_dl_h") * _lit(8.0),
     })
     return df.drop("_dl_dec", "_dl_eot", "_dl_h")
+
+
+# --------------------------------------------------------------------------
+# DIRINT and DIRINDEX (Perez et al. 1992, 2002)
+
+# Bin edges of the DIRINT coefficient table (lower edges; a value falls in
+# the last bin whose edge it reaches).  kt' and delta-kt' top bins end at 1.
+DIRINT_KT_PRIME_EDGES = [0.0, 0.24, 0.4, 0.56, 0.7, 0.8]
+DIRINT_ZENITH_EDGES = [0.0, 25.0, 40.0, 55.0, 70.0, 80.0]
+DIRINT_DELTA_KT_PRIME_EDGES = [0.0, 0.015, 0.035, 0.07, 0.15, 0.3]
+DIRINT_WATER_EDGES = [0.0, 1.0, 2.0, 3.0]
+
+
+def _bin(value: Column, edges: list[float], top: float | None = None) -> Column:
+    """1-based bin of ``value`` by lower edges; 0 outside (below the first edge or above ``top``)."""
+    expr = F.lit(0)
+    for i, edge in enumerate(edges):
+        expr = F.when(value >= _lit(edge), F.lit(i + 1)).otherwise(expr)
+    if top is not None:
+        expr = F.when(value > _lit(top), F.lit(0)).otherwise(expr)
+    return F.coalesce(expr, F.lit(0))
+
+
+def dirint_bins(df: DataFrame, order_keys: list[str], ghi: str = "ghi", use_pressure: bool = False,
+                prefix: str = "_di") -> DataFrame:
+    """DISC on ``ghi`` plus the four DIRINT bins, as ``{prefix}_disc`` and ``{prefix}_*_bin``.
+
+    kt' is the zenith-independent clearness index (Perez 1990) from DISC's
+    kt and air mass; delta-kt' is the mean absolute change to the previous
+    and next rows of the same issue (one neighbour at the ends); water
+    content comes from the dew point (``temp_dew`` in K), and rows without
+    one use the "unknown" water bin.
+    """
+    c = F.col
+    i0, kt, am, raw = f"{prefix}_i0", f"{prefix}_kt", f"{prefix}_am", f"{prefix}_raw"
+    tmp = df.withColumn(i0, extraterrestrial(c("period_end"), SOLAR_CONSTANT_DISC))
+    air = airmass_kasten(c("zenith"))
+    if use_pressure:
+        air = air * F.coalesce(c("pressure"), _lit(STANDARD_PRESSURE)) / _lit(STANDARD_PRESSURE)
+    tmp = tmp.withColumns({kt: irr.clearness_index(c(ghi), c("zenith"), c(i0)), am: F.least(air, _lit(12.0))})
+    tmp = tmp.withColumn(raw, irr.disc_kn(c(kt), c(am)) * c(i0))
+    tmp = tmp.withColumn(f"{prefix}_disc", F.when(c(ghi).isNull(), F.lit(None).cast("double"))
+                         .when((c("zenith") > _lit(87.0)) | (c(ghi) < _lit(0.0)) | c(raw).isNull() | (c(raw) < _lit(0.0)),
+                               _lit(0.0)).otherwise(c(raw)))
+    tmp = tmp.withColumn(f"{prefix}_ktp", F.least(_lit(1.0), F.greatest(_lit(0.0), F.try_divide(
+        c(f"{prefix}_kt"), _lit(1.031) * F.exp(_lit(-1.4) / (_lit(0.9) + _lit(9.4) / c(f"{prefix}_am"))) + _lit(0.1)))))
+    w = Window.partitionBy(*order_keys).orderBy("period_end")
+    prev = F.lag(f"{prefix}_ktp").over(w)
+    nxt = F.lead(f"{prefix}_ktp").over(w)
+    k = c(f"{prefix}_ktp")
+    delta = F.when(prev.isNull() & nxt.isNull(), _lit(0.0)).when(prev.isNull(), F.abs(k - nxt)) \
+        .when(nxt.isNull(), F.abs(k - prev)).otherwise(_lit(0.5) * (F.abs(k - prev) + F.abs(k - nxt)))
+    tmp = tmp.withColumn(f"{prefix}_dktp", delta)
+    water = F.exp(_lit(0.07) * (c("temp_dew") - _lit(273.15)) - _lit(0.075))
+    return tmp.withColumns({
+        f"{prefix}_kt_bin": _bin(k, DIRINT_KT_PRIME_EDGES, 1.0),
+        f"{prefix}_zenith_bin": _bin(c("zenith"), DIRINT_ZENITH_EDGES),
+        f"{prefix}_delta_bin": _bin(c(f"{prefix}_dktp"), DIRINT_DELTA_KT_PRIME_EDGES, 1.0),
+        f"{prefix}_water_bin": F.when(c("temp_dew").isNull(), F.lit(5)).otherwise(_bin(water, DIRINT_WATER_EDGES)),
+    })
+
+
+def _dirint_dni(df: DataFrame, coeffs: DataFrame, order_keys: list[str], ghi: str, use_pressure: bool,
+                prefix: str) -> DataFrame:
+    binned = dirint_bins(df, order_keys, ghi, use_pressure, prefix)
+    table = coeffs.select(F.col("kt_bin").alias(f"{prefix}_kt_bin"), F.col("zenith_bin").alias(f"{prefix}_zenith_bin"),
+                          F.col("delta_kt_bin").alias(f"{prefix}_delta_bin"),
+                          F.col("water_bin").alias(f"{prefix}_water_bin"), F.col("coeff").alias(f"{prefix}_coeff"))
+    keys = [f"{prefix}_kt_bin", f"{prefix}_zenith_bin", f"{prefix}_delta_bin", f"{prefix}_water_bin"]
+    # The coefficient table has a fixed size (6 x 6 x 7 x 5 entries): a broadcast lookup.
+    out = binned.join(F.broadcast(table), keys, "left")
+    out = out.withColumn(f"{prefix}_dni", F.col(f"{prefix}_disc") * F.col(f"{prefix}_coeff"))
+    drop = [x for x in out.columns if x.startswith(prefix) and x != f"{prefix}_dni"]
+    return out.drop(*drop)
+
+
+def irradiance_dirint(df: DataFrame, coeffs: DataFrame, order_keys=("site_id", "issue_time"),
+                      use_pressure: bool = False) -> DataFrame:
+    """DIRINT: DISC direct irradiance times the coefficient of its kt', zenith, delta-kt' and water bins.
+
+    ``coeffs`` holds (kt_bin, zenith_bin, delta_kt_bin, water_bin, coeff)
+    with 1-based bins.  Standard pressure unless ``use_pressure``.  Adds
+    ``dni`` and ``dhi = ghi - dni cos z``.
+    """
+    out = _dirint_dni(df, coeffs, list(order_keys), "ghi", use_pressure, "_di")
+    return (out.withColumn("dni", F.col("_di_dni"))
+            .withColumn("dhi", F.col("ghi") - F.col("dni") * cosd(F.col("zenith"))).drop("_di_dni"))
+
+
+def irradiance_dirindex(df: DataFrame, coeffs: DataFrame, order_keys=("site_id", "issue_time")) -> DataFrame:
+    """DIRINDEX: Ineichen clear-sky DNI scaled by DIRINT(ghi) / DIRINT(clear-sky ghi), at the row's pressure."""
+    keys = list(order_keys)
+    cs = clear_sky(df, "ineichen", prefix="_dx_cs_")
+    measured = _dirint_dni(cs, coeffs, keys, "ghi", True, "_dm")
+    both = _dirint_dni(measured, coeffs, keys, "_dx_cs_ghi", True, "_dc")
+    ratio = F.try_divide(F.col("_dm_dni"), F.col("_dc_dni"))
+    out = both.withColumn("dni", F.greatest(_lit(0.0), F.col("_dx_cs_dni") * ratio))
+    out = out.withColumn("dhi", F.col("ghi") - F.col("dni") * cosd(F.col("zenith")))
+    return out.drop("_dm_dni", "_dc_dni", "_dx_cs_ghi", "_dx_cs_dni", "_dx_cs_dhi")

@@ -122,3 +122,35 @@ def test_iam_is_one_at_normal_and_zero_behind(spark):
     assert got[0] == pytest.approx(1.0)
     assert got[1] == 0.0 and got[2] == 0.0
     assert 0.0 < got[3] < 1.0
+
+
+def unit_dirint_table(spark):
+    """A DIRINT table with every coefficient 1 (made up for the test), which reduces DIRINT to DISC."""
+    rows = [(k, z, d, w, 1.0) for k in range(1, 7) for z in range(1, 7) for d in range(1, 8) for w in range(1, 6)]
+    return spark.createDataFrame(rows, "kt_bin int, zenith_bin int, delta_kt_bin int, water_bin int, coeff double")
+
+
+def hours_of_weather(spark):
+    rows = [(1, ts("2025-06-21T03:00:00"), ts(f"2025-06-21T{h:02d}:00:00"), 50.2, 8.7, 100.0, g, 101325.0,
+             288.15, 280.0, 2.0)
+            for h, g in [(8, 300.0), (9, 450.0), (10, 600.0), (11, 700.0), (12, 720.0)]]
+    df = spark.createDataFrame(rows, "site_id long, issue_time timestamp, period_end timestamp, latitude double, "
+                                     "longitude double, altitude double, ghi double, pressure double, "
+                                     "temp_air double, temp_dew double, wind_speed double")
+    return solar.solar_position(df)
+
+
+def test_dirint_with_unit_table_equals_disc(spark):
+    wx = hours_of_weather(spark)
+    dirint = {r.period_end: r.dni for r in solar.irradiance_dirint(wx, unit_dirint_table(spark)).collect()}
+    disc = {r.period_end: r.dni for r in solar.irradiance_disc(wx, use_pressure=False).collect()}
+    assert dirint.keys() == disc.keys()
+    for k in disc:
+        assert dirint[k] == pytest.approx(disc[k])
+
+
+def test_dirindex_with_unit_table_is_clear_sky_scaled(spark):
+    out = solar.irradiance_dirindex(hours_of_weather(spark), unit_dirint_table(spark)).collect()
+    for r in out:
+        assert r.dni >= 0.0
+        assert r.ghi == pytest.approx(r.dhi + r.dni * math.cos(math.radians(r.zenith)))
