@@ -230,23 +230,40 @@ def combine_arrays_grouped(per_array: DataFrame, resolved: DataFrame, storage: s
 def forecast_wide(spark: SparkSession, base: str, models=("disc", "erbs")) -> DataFrame:
     """One wide row per site and period with per-model power and irradiance.
 
-    Each model's site totals are aggregated on the row key; the per-model
-    results are hash-partitioned on that same key, so joining them side by
-    side needs no further shuffle.
+    The sun position is computed once per row and every model's
+    decomposition is added beside it; one generator then yields a row per
+    model and array, the per-array chain runs once over all of them, and a
+    single grouped aggregation on the row key sums arrays and spreads the
+    models into columns (one shuffle, folded map-side).
     """
     landed, sites, arrays = load_inputs(spark, base)
     resolved = resolve(arrays, sites)
-    wx = site_weather(mosmix.mosmix_weather(landed), sites)
-    out = None
+    wx = site_weather(mosmix.mosmix_weather(landed), sites).drop("kt")
     for m in models:
-        totals = solar.site_totals(model_power(wx, resolved, m), ROW_KEY, SITE_CARRY)
-        cols = [F.col("dc").alias(f"dc_{m}"), F.col("ac").alias(f"ac_{m}"),
-                F.col("dni").alias(f"dni_{m}"), F.col("dhi").alias(f"dhi_{m}")]
+        wx = DECOMPOSITIONS[m](wx).withColumnsRenamed({"dni": f"_dni_{m}", "dhi": f"_dhi_{m}", "kt": f"_kt_{m}"})
+    per_model = F.array(*[F.struct(F.lit(m).alias("model"), F.col(f"_dni_{m}").alias("dni"),
+                                   F.col(f"_dhi_{m}").alias("dhi"), F.col(f"_kt_{m}").alias("kt")) for m in models])
+    rows = wx.select("*", F.explode(per_model).alias("_m")).select(
+        *[c for c in wx.columns if not c.startswith(("_dni_", "_dhi_", "_kt_"))],
+        F.col("_m.model").alias("model"), F.col("_m.dni").alias("dni"), F.col("_m.dhi").alias("dhi"),
+        F.col("_m.kt").alias("kt"))
+    per_array = solar.array_power(solar.attach_arrays(rows, resolved))
+    aggs = [F.first("_n_arrays").alias("_n"), F.first("zenith").alias("zenith")]
+    for m in models:
+        is_m = F.col("model") == F.lit(m)
+        for f in ("dc", "ac"):
+            aggs += [F.sum(F.when(is_m, F.col(f))).alias(f"_{f}_{m}"), F.count(F.when(is_m, F.col(f))).alias(f"_n{f}_{m}")]
+        for f in ("dni", "dhi", "kt"):
+            aggs.append(F.max(F.when(is_m, F.col(f))).alias(f"{f}_{m}"))
+    wide = per_array.groupBy(*ROW_KEY).agg(*aggs)
+    cols = [*ROW_KEY, "zenith"]
+    for m in models:
+        cols += [F.when(F.col(f"_ndc_{m}") == F.col("_n"), F.col(f"_dc_{m}")).alias(f"dc_{m}"),
+                 F.when(F.col(f"_nac_{m}") == F.col("_n"), F.col(f"_ac_{m}")).alias(f"ac_{m}"),
+                 F.col(f"dni_{m}"), F.col(f"dhi_{m}")]
         if m in ("disc", "erbs"):
-            cols.append(F.col("kt").alias(f"kt_{m}"))
-        part = totals.select(*ROW_KEY, *(["zenith"] if out is None else []), *cols)
-        out = part if out is None else out.join(part, ROW_KEY, "full")
-    return out
+            cols.append(F.col(f"kt_{m}"))
+    return wide.select(*cols)
 
 
 def attach_power(spark: SparkSession, base: str) -> DataFrame:
