@@ -137,7 +137,7 @@ def screen_intraday(reports: DataFrame, zones: DataFrame, threshold: float = 0.3
     da = (reports.filter(F.col("report") == "renewDayAhead")
           .groupBy(*ISSUE, "series", "period_start").agg(F.max("value").alias("da")))
     tz = zones.select("zone", "tz")
-    j = (intra.join(da, [*ISSUE, "series", "period_start"], "left").join(F.broadcast(tz), "zone", "left")
+    j = (intra.join(da, [*ISSUE, "series", "period_start"], "left").join(tz, "zone", "left")
          .withColumn("_ld", F.to_date(F.from_utc_timestamp("period_start", F.coalesce(F.col("tz"), F.lit("UTC"))))))
     last_day = Window.partitionBy(*ISSUE)
     j = j.withColumn("_last", F.max("_ld").over(last_day)).filter(F.col("_ld") == F.col("_last"))

@@ -303,6 +303,26 @@ def co2_rolling_backfill(spark: SparkSession, base: str, start_date=None, end_da
     return co2ops.rolling_backfill(view, start_date, end_date, model_days)
 
 
+def co2_fit_window_residuals(spark: SparkSession, base: str, windows=(7, 14, 21)) -> DataFrame:
+    """How well each fit window predicts CO2: residuals of the day-by-day backfill per zone.
+
+    For every window length the stored view is rescored day by day (each
+    day only by a fit on the days before it) and the forecast is compared
+    with the computed intensity: pairs, bias, mean absolute and root mean
+    square error per zone and window, over fitted days only.
+    """
+    view = checkpointed(grid_view(spark, base))
+    parts = [co2ops.rolling_backfill(view, None, None, d).withColumn("model_days", F.lit(d)) for d in windows]
+    scored = parts[0]
+    for p in parts[1:]:
+        scored = scored.unionByName(p)
+    pairs = scored.filter(F.col("model_fitted") & F.col("co2").isNotNull() & F.col("co2_forecast").isNotNull())
+    err = F.col("co2_forecast") - F.col("co2")
+    return pairs.groupBy("zone", "model_days").agg(
+        F.count("*").alias("n"), F.avg(err).alias("bias"), F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"))
+
+
 def grid_output_columns(spark: SparkSession, base: str, keep_raw: bool = True) -> DataFrame:
     """Grid results in stored shape; with ``keep_raw`` every aligned raw series as long rows."""
     if not keep_raw:

@@ -107,14 +107,14 @@ def throttled_weather(normalized: DataFrame, limit_minutes: int = WEATHER_THROTT
     Issues of a site are taken in issue-time order; an issue is kept when
     the rounded minutes since the last kept issue exceed the limit.  Two
     payloads with the same issue time form one issue: the earliest fetched
-    payload supplies its rows.
+    payload supplies all of its rows, and later ones add nothing.
     """
-    issues = normalized.select("site_id", "issue_time").distinct()
-    kept = throttle_issues(issues, limit_minutes, entity="site_id").filter("kept").drop("kept")
-    rows = normalized.join(kept, ["site_id", "issue_time"], "left_semi")
-    first = (rows.groupBy("site_id", "issue_time", "period_end")
-             .agg(F.min_by(F.struct(*WEATHER_FIELDS), F.struct("fetched_at", "payload_id")).alias("_w")))
-    return first.select("site_id", "issue_time", "period_end", *[F.col(f"_w.{c}").alias(c) for c in WEATHER_FIELDS])
+    payloads = (normalized.groupBy("site_id", "issue_time")
+                .agg(F.min_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id")))
+    kept = throttle_issues(payloads.select("site_id", "issue_time"), limit_minutes, entity="site_id")
+    first = payloads.join(kept.filter("kept").drop("kept"), ["site_id", "issue_time"], "left_semi")
+    rows = normalized.join(first, ["site_id", "issue_time", "payload_id"], "left_semi")
+    return rows.select("site_id", "issue_time", "period_end", *WEATHER_FIELDS)
 
 
 def owm_weather_ingest(spark: SparkSession, base: str) -> DataFrame:

@@ -39,9 +39,11 @@ def resolve_emission_factors(zones: DataFrame, fuel_map: DataFrame, factors: Dat
     types = fuel_map.filter(F.col("fuel").isNotNull()).select(
         "production_type", "fuel", F.col("g_per_kwh").alias("default_g"))
     own = factors.select("doc_key", "fuel", F.col("g_per_kwh").alias("own_g"))
-    # fuel_map is a fixed lookup (it does not grow with the data), so every
-    # zone meets every production type through a broadcast of that table.
-    pairs = z.crossJoin(F.broadcast(types))
+    # fuel_map is a fixed lookup (it does not grow with the data): it is
+    # gathered into one array value, attached to every zone and exploded.
+    type_list = types.agg(F.collect_list(F.struct("production_type", "fuel", "default_g")).alias("_types"))
+    pairs = (z.join(F.broadcast(type_list), how="inner")
+             .select("zone", "doc_key", F.inline("_types")))
     return (pairs.join(own, ["doc_key", "fuel"], "left")
             .select("zone", "production_type", "fuel",
                     F.coalesce("own_g", "default_g").alias("g_per_kwh"),

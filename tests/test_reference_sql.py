@@ -32,12 +32,31 @@ def normal(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return ("t", v.isoformat())
     if isinstance(v, float):
-        return ("f", None if math.isnan(v) else round(v, 6))
+        return ("f", None if math.isnan(v) else v)
     return ("v", v)
 
 
+def sort_key(row):
+    """Order rows by their exact fields first, floats (rounded) last."""
+    exact = tuple(x for x in row if x[0] != "f")
+    approx = tuple(None if x[1] is None else round(x[1], 3) for x in row if x[0] == "f")
+    return repr((exact, approx))
+
+
 def as_rows(rows):
-    return sorted((tuple(normal(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(normal(v) for v in r) for r in rows), key=sort_key)
+
+
+def same_row(a, b):
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if x[0] == "f" and y[0] == "f" and x[1] is not None and y[1] is not None:
+            if not math.isclose(x[1], y[1], rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -56,4 +75,5 @@ def test_query_matches_reference_sql(spark, duck, name, query, sql):
     got = as_rows(query(spark, folder).collect())
     expect = as_rows(con.execute(sql).fetchall())
     assert len(got) == len(expect)
-    assert got == expect
+    bad = [(a, b) for a, b in zip(got, expect) if not same_row(a, b)]
+    assert not bad, bad[:3]
