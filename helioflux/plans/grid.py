@@ -538,3 +538,79 @@ v AS (
 SELECT doc_key, fuel, CAST(val AS DOUBLE) AS g_per_kwh FROM v
 WHERE json_type(val) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
 """
+
+SCREEN_INTRADAY_SQL = """
+WITH r AS (
+  SELECT DISTINCT zone, fetched_at, report, series, series_pos, flow, period_start, value FROM grid_reports
+  WHERE report IN ('load', 'genForecast', 'renewDayAhead', 'renewIntraday', 'genActual', 'prices')),
+intra AS (SELECT zone, fetched_at, series, period_start, value AS intra FROM r WHERE report = 'renewIntraday'),
+da AS (SELECT zone, fetched_at, series, period_start, max(value) AS da FROM r WHERE report = 'renewDayAhead'
+       GROUP BY zone, fetched_at, series, period_start),
+j AS (
+  SELECT i.zone, i.fetched_at, i.series, i.intra, d.da,
+         CAST(timezone(coalesce(z.tz, 'UTC'), i.period_start) AS DATE) AS local_day
+  FROM intra i
+  LEFT JOIN da d ON d.zone = i.zone AND d.fetched_at = i.fetched_at AND d.series = i.series
+                AND d.period_start = i.period_start
+  LEFT JOIN grid_zones z ON z.zone = i.zone),
+l AS (SELECT *, max(local_day) OVER (PARTITION BY zone, fetched_at) AS last_day FROM j),
+s AS (
+  SELECT zone, fetched_at, series, count(intra) AS n, count(*) FILTER (WHERE intra = 0 AND da > 0) AS zeros
+  FROM l WHERE local_day = last_day GROUP BY zone, fetched_at, series),
+f AS (SELECT zone, fetched_at, bool_or(n > 0 AND zeros > 0.3 * n) AS dropped FROM s GROUP BY zone, fetched_at),
+issues AS (SELECT DISTINCT zone, fetched_at FROM intra)
+SELECT i.zone, i.fetched_at AS issue_time, coalesce(f.dropped, false) AS dropped
+FROM issues i LEFT JOIN f ON f.zone = i.zone AND f.fetched_at = i.fetched_at
+"""
+
+ATTACH_PRICES_SQL = """
+WITH r AS (
+  SELECT DISTINCT zone, fetched_at, report, series, series_pos, flow, period_start, value FROM grid_reports
+  WHERE report IN ('load', 'genForecast', 'renewDayAhead', 'renewIntraday', 'genActual', 'prices')),
+issues AS (SELECT DISTINCT zone, fetched_at FROM r),
+p AS (SELECT * FROM r WHERE report = 'prices' AND epoch_us(period_start) % 3600000000 = 0),
+coupled AS (SELECT DISTINCT fetched_at FROM p WHERE zone = 'DE_LU'),
+m AS (
+  SELECT i.zone, i.fetched_at,
+         CASE WHEN i.zone LIKE 'DE%' OR i.zone = 'LU' THEN 'DE_LU' ELSE i.zone END AS src_zone,
+         CASE WHEN i.zone LIKE 'DE%' OR i.zone = 'LU'
+              THEN (SELECT max(c.fetched_at) FROM coupled c WHERE c.fetched_at <= i.fetched_at)
+              ELSE i.fetched_at END AS src_issue
+  FROM issues i),
+ranked AS (
+  SELECT m.zone, m.fetched_at AS issue_time, p.period_start, p.value,
+         row_number() OVER (PARTITION BY m.zone, m.fetched_at, p.period_start ORDER BY p.series_pos, p.series) AS rn
+  FROM m JOIN p ON p.zone = m.src_zone AND p.fetched_at = m.src_issue)
+SELECT zone, issue_time, period_start, value AS price FROM ranked WHERE rn = 1
+"""
+
+PRICE_VS_TRAILING_MEAN_SQL = """
+WITH r AS (
+  SELECT DISTINCT zone, fetched_at, report, series, series_pos, flow, period_start, value FROM grid_reports
+  WHERE report IN ('load', 'genForecast', 'renewDayAhead', 'renewIntraday', 'genActual', 'prices')),
+issues AS (SELECT DISTINCT zone, fetched_at FROM r),
+p AS (SELECT * FROM r WHERE report = 'prices' AND epoch_us(period_start) % 3600000000 = 0),
+coupled AS (SELECT DISTINCT fetched_at FROM p WHERE zone = 'DE_LU'),
+m AS (
+  SELECT i.zone, i.fetched_at,
+         CASE WHEN i.zone LIKE 'DE%' OR i.zone = 'LU' THEN 'DE_LU' ELSE i.zone END AS src_zone,
+         CASE WHEN i.zone LIKE 'DE%' OR i.zone = 'LU'
+              THEN (SELECT max(c.fetched_at) FROM coupled c WHERE c.fetched_at <= i.fetched_at)
+              ELSE i.fetched_at END AS src_issue
+  FROM issues i),
+ranked AS (
+  SELECT m.zone, m.fetched_at AS issue_time, p.period_start, p.value,
+         row_number() OVER (PARTITION BY m.zone, m.fetched_at, p.period_start ORDER BY p.series_pos, p.series) AS rn
+  FROM m JOIN p ON p.zone = m.src_zone AND p.fetched_at = m.src_issue),
+attached AS (SELECT zone, issue_time, period_start, value AS price FROM ranked WHERE rn = 1),
+latest AS (
+  SELECT zone, period_start, price,
+         row_number() OVER (PARTITION BY zone, period_start ORDER BY issue_time DESC) AS rn
+  FROM attached),
+hourly AS (SELECT zone, period_start, price, epoch(period_start) AS s FROM latest WHERE rn = 1),
+w AS (
+  SELECT zone, period_start, price,
+         avg(price) OVER (PARTITION BY zone ORDER BY s RANGE BETWEEN 3455999 PRECEDING AND CURRENT ROW) AS mean_40d
+  FROM hourly)
+SELECT zone, period_start, price, mean_40d, CASE WHEN mean_40d <> 0 THEN price / mean_40d END AS ratio FROM w
+"""

@@ -366,3 +366,12 @@ SELECT file_name, fetched_at,
             ELSE 'extension' END AS reason
 FROM f
 """
+
+MOSMIX_STATION_EXTRACT_SQL = """
+WITH wanted AS (SELECT DISTINCT station_id AS station FROM pv_sites WHERE station_id IS NOT NULL),
+issues AS (SELECT DISTINCT try_cast(issue_time AS TIMESTAMPTZ) AS issue_time FROM mosmix_forecasts),
+carried AS (SELECT DISTINCT station, try_cast(issue_time AS TIMESTAMPTZ) AS issue_time FROM mosmix_forecasts)
+SELECT w.station, i.issue_time, c.station IS NOT NULL AS found
+FROM wanted w CROSS JOIN issues i
+LEFT JOIN carried c ON c.station = w.station AND c.issue_time = i.issue_time
+"""

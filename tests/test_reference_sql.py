@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from helioflux.plans import estimates, grid, power, weather
+from helioflux.plans import carbon, estimates, grid, power, weather
 
 CASES = [
     ("bulletin_file_screen", weather.bulletin_file_screen, weather.BULLETIN_FILE_SCREEN_SQL),
@@ -22,8 +22,15 @@ CASES = [
     ("match_renewable_series", grid.match_renewable_series, grid.MATCH_RENEWABLE_SERIES_SQL),
     ("grid_quarantine", grid.grid_quarantine, grid.GRID_QUARANTINE_SQL),
     ("latest_emission_factors", grid.latest_emission_factors, grid.LATEST_EMISSION_FACTORS_SQL),
+    ("carbon_snapshot_parse", carbon.carbon_snapshot_parse, carbon.CARBON_SNAPSHOT_PARSE_SQL),
+    ("carbon_snapshot_ingest", carbon.carbon_snapshot_ingest, carbon.CARBON_SNAPSHOT_INGEST_SQL),
+    ("screen_intraday", grid.screen_intraday, grid.SCREEN_INTRADAY_SQL),
+    ("attach_prices", grid.attach_prices, grid.ATTACH_PRICES_SQL),
+    ("price_vs_trailing_mean", grid.price_vs_trailing_mean, grid.PRICE_VS_TRAILING_MEAN_SQL),
+    ("mosmix_station_extract", weather.mosmix_station_extract, weather.MOSMIX_STATION_EXTRACT_SQL),
 ]
-TABLES = ["mosmix_forecasts", "pv_sites", "pv_arrays", "meter_readings", "grid_reports", "fuel_map", "factor_docs"]
+TABLES = ["mosmix_forecasts", "pv_sites", "pv_arrays", "meter_readings", "grid_reports", "fuel_map", "factor_docs",
+          "carbon_payloads", "grid_zones"]
 
 
 def normal(v):
