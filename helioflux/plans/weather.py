@@ -375,3 +375,87 @@ SELECT w.station, i.issue_time, c.station IS NOT NULL AS found
 FROM wanted w CROSS JOIN issues i
 LEFT JOIN carried c ON c.station = w.station AND c.issue_time = i.issue_time
 """
+
+# Bulletin weather as plain SQL: readable files, blocks whose every element
+# has one token per step, the first delivery of each (station, issue), and
+# one row per distinct time step with tokens picked by position.
+MOSMIX_WEATHER_INGEST_SQL = """
+WITH f AS (
+  SELECT *, lower(file_name) AS lname, try_cast(issue_time AS TIMESTAMPTZ) AS it FROM mosmix_forecasts),
+ok AS (
+  SELECT * FROM f
+  WHERE (lname LIKE '%.kml' OR lname LIKE '%.xml' OR lname LIKE '%.kml.gz' OR lname LIKE '%.xml.gz'
+         OR ((lname LIKE '%.kmz' OR lname LIKE '%.zip') AND coalesce(archive_members = 1, false)))
+    AND list_bool_and(list_transform(forecasts, lambda x: len(string_split_regex(
+          regexp_replace(x."values", '^\\s+|\\s+$', '', 'g'), '\\s+')) = len(time_steps)))),
+first AS (
+  SELECT *, row_number() OVER (PARTITION BY station, it ORDER BY fetched_at, file_name) AS rn FROM ok),
+b AS (SELECT station, it, time_steps, forecasts FROM first WHERE rn = 1),
+steps AS (SELECT station, it, time_steps, forecasts, unnest(range(1, len(time_steps) + 1)) AS i FROM b),
+picked AS (
+  SELECT station, it AS issue_time, try_cast(time_steps[i] AS TIMESTAMPTZ) AS period_end, i, forecasts
+  FROM steps WHERE list_position(time_steps, time_steps[i]) = i),
+tok AS (
+  SELECT station, issue_time, period_end,
+         string_split_regex(regexp_replace(list_filter(forecasts, lambda x: x.element = 'TTT')[1]."values",
+                                           '^\\s+|\\s+$', '', 'g'), '\\s+')[i] AS ttt,
+         string_split_regex(regexp_replace(list_filter(forecasts, lambda x: x.element = 'Td')[1]."values",
+                                           '^\\s+|\\s+$', '', 'g'), '\\s+')[i] AS td,
+         string_split_regex(regexp_replace(list_filter(forecasts, lambda x: x.element = 'PPPP')[1]."values",
+                                           '^\\s+|\\s+$', '', 'g'), '\\s+')[i] AS pppp,
+         string_split_regex(regexp_replace(list_filter(forecasts, lambda x: x.element = 'FF')[1]."values",
+                                           '^\\s+|\\s+$', '', 'g'), '\\s+')[i] AS ff,
+         string_split_regex(regexp_replace(list_filter(forecasts, lambda x: x.element = 'Neff')[1]."values",
+                                           '^\\s+|\\s+$', '', 'g'), '\\s+')[i] AS neff,
+         string_split_regex(regexp_replace(list_filter(forecasts, lambda x: x.element = 'Rad1h')[1]."values",
+                                           '^\\s+|\\s+$', '', 'g'), '\\s+')[i] AS rad1h,
+         string_split_regex(regexp_replace(list_filter(forecasts, lambda x: x.element = 'RRad1')[1]."values",
+                                           '^\\s+|\\s+$', '', 'g'), '\\s+')[i] AS rrad1
+  FROM picked)
+SELECT station, issue_time, period_end,
+       CASE WHEN ttt = '-' THEN NULL ELSE try_cast(ttt AS DOUBLE) END AS temp_air,
+       CASE WHEN td = '-' THEN NULL ELSE try_cast(td AS DOUBLE) END AS temp_dew,
+       CASE WHEN pppp = '-' THEN NULL ELSE try_cast(pppp AS DOUBLE) END AS pressure,
+       CASE WHEN ff = '-' THEN NULL ELSE try_cast(ff AS DOUBLE) END AS wind_speed,
+       CASE WHEN neff = '-' THEN NULL ELSE try_cast(neff AS DOUBLE) END AS clouds,
+       CASE WHEN rad1h = '-' THEN NULL ELSE try_cast(rad1h AS DOUBLE) * 0.2777778 END AS ghi,
+       CASE WHEN rrad1 = '-' THEN NULL ELSE try_cast(rrad1 AS DOUBLE) / 100.0 END AS kt
+FROM tok
+"""
+
+NEWEST_ISSUE_SQL = "WITH w AS (" + MOSMIX_WEATHER_INGEST_SQL + """)
+SELECT * FROM w WHERE issue_time = (SELECT max(issue_time) FROM w AS x WHERE x.station = w.station)
+"""
+
+LAST_ISSUE_TIME_SQL = "WITH w AS (" + MOSMIX_WEATHER_INGEST_SQL + """)
+SELECT s.station, coalesce(max(w.issue_time), TIMESTAMPTZ '1990-01-01 00:00:00+00') AS last_issue
+FROM (SELECT DISTINCT station_id AS station FROM pv_sites WHERE station_id IS NOT NULL) s
+LEFT JOIN w ON w.station = s.station
+GROUP BY s.station
+"""
+
+MOSMIX_PARSE_SQL = """
+WITH f AS (
+  SELECT *, lower(file_name) AS lname, try_cast(issue_time AS TIMESTAMPTZ) AS it FROM mosmix_forecasts),
+ok AS (
+  SELECT * FROM f
+  WHERE (lname LIKE '%.kml' OR lname LIKE '%.xml' OR lname LIKE '%.kml.gz' OR lname LIKE '%.xml.gz'
+         OR ((lname LIKE '%.kmz' OR lname LIKE '%.zip') AND coalesce(archive_members = 1, false)))
+    AND list_bool_and(list_transform(forecasts, lambda x: len(string_split_regex(
+          regexp_replace(x."values", '^\\s+|\\s+$', '', 'g'), '\\s+')) = len(time_steps)))),
+first AS (
+  SELECT *, row_number() OVER (PARTITION BY station, it ORDER BY fetched_at, file_name) AS rn FROM ok),
+b AS (SELECT station, it, time_steps, forecasts FROM first WHERE rn = 1),
+steps AS (SELECT station, it, time_steps, forecasts, unnest(range(1, len(time_steps) + 1)) AS i FROM b),
+kept_steps AS (SELECT * FROM steps WHERE list_position(time_steps, time_steps[i]) = i),
+elems AS (SELECT station, it, time_steps, forecasts, i, unnest(range(1, len(forecasts) + 1)) AS j FROM kept_steps),
+kept AS (
+  SELECT station, it AS issue_time, try_cast(time_steps[i] AS TIMESTAMPTZ) AS period_end,
+         forecasts[j].element AS element,
+         string_split_regex(regexp_replace(forecasts[j]."values", '^\\s+|\\s+$', '', 'g'), '\\s+')[i] AS tok
+  FROM elems
+  WHERE list_position(list_transform(forecasts, lambda x: x.element), forecasts[j].element) = j)
+SELECT station, issue_time, period_end, element,
+       CASE WHEN tok = '-' THEN NULL ELSE try_cast(tok AS DOUBLE) END AS value
+FROM kept
+"""

@@ -28,6 +28,12 @@ CASES = [
     ("attach_prices", grid.attach_prices, grid.ATTACH_PRICES_SQL),
     ("price_vs_trailing_mean", grid.price_vs_trailing_mean, grid.PRICE_VS_TRAILING_MEAN_SQL),
     ("mosmix_station_extract", weather.mosmix_station_extract, weather.MOSMIX_STATION_EXTRACT_SQL),
+    ("mosmix_weather_ingest", weather.mosmix_weather_ingest, weather.MOSMIX_WEATHER_INGEST_SQL),
+    ("mosmix_normalize", weather.mosmix_normalize, weather.MOSMIX_WEATHER_INGEST_SQL),
+    ("issue_archive_append", weather.issue_archive_append, weather.MOSMIX_WEATHER_INGEST_SQL),
+    ("newest_issue", weather.newest_issue, weather.NEWEST_ISSUE_SQL),
+    ("last_issue_time", weather.last_issue_time, weather.LAST_ISSUE_TIME_SQL),
+    ("mosmix_parse", weather.mosmix_parse, weather.MOSMIX_PARSE_SQL),
 ]
 TABLES = ["mosmix_forecasts", "pv_sites", "pv_arrays", "meter_readings", "grid_reports", "fuel_map", "factor_docs",
           "carbon_payloads", "grid_zones"]
