@@ -459,3 +459,47 @@ SELECT station, issue_time, period_end, element,
        CASE WHEN tok = '-' THEN NULL ELSE try_cast(tok AS DOUBLE) END AS value
 FROM kept
 """
+
+# First JSON feed as plain SQL: hourly items of bodies with a numeric
+# current.dt and an hourly list; a field counts only when its JSON value is
+# a number; an hour listed twice keeps its later item.
+OWM_PARSE_SQL = """
+WITH p AS (
+  SELECT DISTINCT payload_id, site_id, body FROM weather_payloads WHERE provider = 'owm' AND json_valid(body)),
+j AS (SELECT payload_id, site_id, CAST(body AS JSON) AS b FROM p),
+h AS (
+  SELECT payload_id, site_id, b,
+         CASE WHEN json_type(b, '$.current.dt') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+              THEN CAST(json_extract(b, '$.current.dt') AS DOUBLE) END AS issue_s,
+         unnest(range(0, CAST(json_array_length(b, '$.hourly') AS BIGINT))) AS k
+  FROM j WHERE json_type(b, '$.hourly') = 'ARRAY'),
+items AS (
+  SELECT payload_id, site_id, issue_s, k, json_extract(b, '$.hourly[' || k || ']') AS x
+  FROM h WHERE issue_s IS NOT NULL),
+vals AS (
+  SELECT payload_id, site_id, issue_s, k,
+         CASE WHEN json_type(x, '$.dt') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+              THEN CAST(json_extract(x, '$.dt') AS DOUBLE) END AS dt,
+         CASE WHEN json_type(x, '$.temp') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+              THEN CAST(json_extract(x, '$.temp') AS DOUBLE) END AS temp,
+         CASE WHEN json_type(x, '$.dew_point') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+              THEN CAST(json_extract(x, '$.dew_point') AS DOUBLE) END AS dew_point,
+         CASE WHEN json_type(x, '$.pressure') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+              THEN CAST(json_extract(x, '$.pressure') AS DOUBLE) END AS pressure,
+         CASE WHEN json_type(x, '$.wind_speed') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+              THEN CAST(json_extract(x, '$.wind_speed') AS DOUBLE) END AS wind_speed,
+         CASE WHEN json_type(x, '$.clouds') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+              THEN CAST(json_extract(x, '$.clouds') AS DOUBLE) END AS clouds
+  FROM items),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY payload_id, dt ORDER BY k DESC) AS rn FROM vals WHERE dt IS NOT NULL)
+SELECT payload_id, site_id, to_timestamp(issue_s) AS issue_time, to_timestamp(dt) AS period_end,
+       temp, dew_point, pressure, wind_speed, clouds
+FROM ranked WHERE rn = 1
+"""
+
+OWM_NORMALIZE_SQL = "WITH o AS (" + OWM_PARSE_SQL + """)
+SELECT payload_id, site_id, issue_time, period_end, temp AS temp_air, dew_point AS temp_dew,
+       pressure * 100.0 AS pressure, wind_speed, clouds, CAST(NULL AS DOUBLE) AS ghi
+FROM o
+"""

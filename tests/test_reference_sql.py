@@ -34,9 +34,12 @@ CASES = [
     ("newest_issue", weather.newest_issue, weather.NEWEST_ISSUE_SQL),
     ("last_issue_time", weather.last_issue_time, weather.LAST_ISSUE_TIME_SQL),
     ("mosmix_parse", weather.mosmix_parse, weather.MOSMIX_PARSE_SQL),
+    ("owm_parse", weather.owm_parse, weather.OWM_PARSE_SQL),
+    ("owm_normalize", weather.owm_normalize, weather.OWM_NORMALIZE_SQL),
+    ("pv_estimate_parse", estimates.pv_estimate_parse, estimates.PV_ESTIMATE_PARSE_SQL),
 ]
 TABLES = ["mosmix_forecasts", "pv_sites", "pv_arrays", "meter_readings", "grid_reports", "fuel_map", "factor_docs",
-          "carbon_payloads", "grid_zones"]
+          "carbon_payloads", "grid_zones", "weather_payloads", "pv_estimate_payloads"]
 
 
 def normal(v):
