@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .sunpos import (SOLAR_CONSTANT_DISC, STANDARD_PRESSURE, _lit, airmass_kasten, cosd, sind)
+from .sunpos import STANDARD_PRESSURE, _lit, airmass_kasten, cosd, sind
 
 
 def _pos(c: Column) -> Column:
@@ -202,30 +202,6 @@ def _perez_pick(eps: Column, idx: int) -> Column:
     return expr.otherwise(_lit(PEREZ_1990[-1][idx]))
 
 
-def perez_sky_columns(tilt: str, cos_aoi_c: str, zenith: str, dni: str, dhi: str, dni_extra: str,
-                      airmass: str) -> list[dict[str, Column]]:
-    """Staged columns ending in ``poa_sky`` (Perez 1990 sky diffuse)."""
-    c = F.col
-    z_rad = F.radians(c(zenith))
-    kappa = _lit(1.041)
-    return [
-        {"_pz_eps": F.when(c(dhi) > _lit(0.0),
-                           ((c(dhi) + c(dni)) / c(dhi) + kappa * F.pow(z_rad, _lit(3.0)))
-                           / (_lit(1.0) + kappa * F.pow(z_rad, _lit(3.0)))),
-         "_pz_delta": c(dhi) * c(airmass) / c(dni_extra)},
-        {"_pz_f1": _pos(_perez_pick(c("_pz_eps"), 0) + _perez_pick(c("_pz_eps"), 1) * c("_pz_delta")
-                        + _perez_pick(c("_pz_eps"), 2) * z_rad),
-         "_pz_f2": _perez_pick(c("_pz_eps"), 3) + _perez_pick(c("_pz_eps"), 4) * c("_pz_delta")
-         + _perez_pick(c("_pz_eps"), 5) * z_rad},
-        {"poa_sky": F.when(c(dhi).isNull(), F.lit(None).cast("double"))
-         .when((c(dhi) <= _lit(0.0)) | c(airmass).isNull(), _lit(0.0))
-         .otherwise(_pos(c(dhi) * (
-             _lit(0.5) * (_lit(1.0) - c("_pz_f1")) * (_lit(1.0) + cosd(c(tilt)))
-             + c("_pz_f1") * _pos(c(cos_aoi_c)) / F.greatest(cosd(c(zenith)), _lit(math.cos(math.radians(85))))
-             + c("_pz_f2") * sind(c(tilt)))))},
-    ]
-
-
 def hay_davies_sky(tilt: Column, cos_aoi_c: Column, zenith: Column, dni: Column, dhi: Column,
                    dni_extra: Column) -> Column:
     """Hay and Davies (1980) sky diffuse on a tilted plane."""

@@ -19,10 +19,6 @@ def add_seconds(ts: Column, seconds: Column | int | float) -> Column:
     return from_micros(micros(ts) + F.round(s.cast("double") * F.lit(1e6)).cast("long"))
 
 
-def elapsed_seconds(later: Column, earlier: Column) -> Column:
-    return (micros(later) - micros(earlier)).cast("double") / F.lit(1e6)
-
-
 def elapsed_minutes_half_even(later: Column, earlier: Column) -> Column:
     """Whole minutes between two instants, rounded half to even."""
     return F.bround((micros(later) - micros(earlier)).cast("double") / F.lit(6e7), 0)
@@ -38,5 +34,3 @@ def utc_midnight(ts: Column) -> Column:
     return F.date_trunc("day", ts)
 
 
-def epoch_to_ts(seconds: Column) -> Column:
-    return F.timestamp_seconds(seconds)

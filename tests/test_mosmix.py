@@ -90,3 +90,9 @@ def test_station_extract_reports_missing(spark, landed):
     sites = spark.createDataFrame([(1, "01001"), (2, "09999"), (3, None)], "site_id long, station_id string")
     got = {(r.station, r.found) for r in mosmix.extract_stations(landed, sites).collect()}
     assert got == {("01001", True), ("09999", False)}
+
+
+def test_long_to_wide_equals_in_place_wide(landed):
+    wide = mosmix.normalize_mosmix(mosmix.parse_mosmix(landed))
+    direct = mosmix.mosmix_weather(landed).select(*wide.columns)
+    assert sorted(wide.collect()) == sorted(direct.collect())
