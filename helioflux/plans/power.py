@@ -54,9 +54,22 @@ def forecast_power(weather: DataFrame, sites: DataFrame, arrays: DataFrame, mode
     return powered.select(*ROW_KEY, F.lit(model).alias("model"), "ghi", "dni", "dhi", "zenith", "dc", "ac")
 
 
+def site_bulletins(landed: DataFrame, sites: DataFrame) -> DataFrame:
+    """Bulletin blocks of the stations some site uses.
+
+    An all-station bulletin carries thousands of stations while the sites
+    need a fraction of them; the semi join drops the rest before any block
+    is de-duplicated or exploded.
+    """
+    wanted = sites.select(F.col("station_id").alias("station")).filter(F.col("station").isNotNull()).distinct()
+    return landed.join(wanted, "station", "left_semi")
+
+
 def load_inputs(spark: SparkSession, base: str):
-    landed = catalog.read_table(spark, base, "mosmix_forecasts")
-    return landed, catalog.pv_sites(spark, base), catalog.pv_arrays(spark, base)
+    """Bulletin blocks of the sites' stations, the sites and their arrays."""
+    sites = catalog.pv_sites(spark, base)
+    landed = site_bulletins(catalog.read_table(spark, base, "mosmix_forecasts"), sites)
+    return landed, sites, catalog.pv_arrays(spark, base)
 
 
 def fleet_power_forecast(spark: SparkSession, base: str, model: str = "disc") -> DataFrame:
