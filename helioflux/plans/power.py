@@ -22,6 +22,7 @@ from ..operators import solar
 from ..operators.arrays import RESOLVED_COLUMNS, attach_components as attach_catalogue, combine_arrays as combine
 from ..operators.arrays import resolve_arrays as resolve
 from ..functions.sunpos import altitude_to_pressure
+from ..session import checkpoint_root
 from ..sources import feeds, mosmix
 
 POWER_COLUMNS = ["site_id", "issue_time", "period_end", "model", "ghi", "dni", "dhi", "zenith", "dc", "ac"]
@@ -301,7 +302,11 @@ def daylight_filter(spark: SparkSession, base: str) -> DataFrame:
     sites = catalog.pv_sites(spark, base).select("site_id", "latitude", "longitude")
     days = (rows.select("site_id", F.to_date("period_end").alias("day")).distinct()
             .join(sites, "site_id", "inner"))
+    # One row per site and day: materialised once, so the long sun-position
+    # projection compiles on its own instead of inside the join stage.
     sun = solar.daylight_columns(days).select("site_id", "day", "sunrise", "sunset", "daylight_min")
+    checkpoint_root(spark)
+    sun = sun.checkpoint(eager=True)
     joined = rows.withColumn("day", F.to_date("period_end")).join(sun, ["site_id", "day"], "inner")
     return joined.filter((F.col("period_end") > F.col("sunrise")) & (F.col("period_end") < F.col("sunset"))).select(
         "payload_id", "period_end", "sunrise", "sunset", "daylight_min")
