@@ -37,6 +37,10 @@ CASES = [
     ("owm_parse", weather.owm_parse, weather.OWM_PARSE_SQL),
     ("owm_normalize", weather.owm_normalize, weather.OWM_NORMALIZE_SQL),
     ("pv_estimate_parse", estimates.pv_estimate_parse, estimates.PV_ESTIMATE_PARSE_SQL),
+    ("pv_estimate_ingest", estimates.pv_estimate_ingest, estimates.PV_ESTIMATE_INGEST_SQL),
+    ("combine_quantile_arrays", estimates.combine_quantile_arrays, estimates.COMBINE_QUANTILE_ARRAYS_SQL),
+    ("issue_drift", estimates.issue_drift, estimates.ISSUE_DRIFT_SQL),
+    ("meter_history_bounds", estimates.meter_history_bounds, estimates.METER_HISTORY_BOUNDS_SQL),
 ]
 TABLES = ["mosmix_forecasts", "pv_sites", "pv_arrays", "meter_readings", "grid_reports", "fuel_map", "factor_docs",
           "carbon_payloads", "grid_zones", "weather_payloads", "pv_estimate_payloads"]
