@@ -503,3 +503,49 @@ SELECT payload_id, site_id, issue_time, period_end, temp AS temp_air, dew_point
        pressure * 100.0 AS pressure, wind_speed, clouds, CAST(NULL AS DOUBLE) AS ghi
 FROM o
 """
+
+# The throttle as plain SQL: a recursive chain from each entity's first
+# issue to the next issue more than the limit of rounded minutes later.
+ISSUE_THROTTLE_SQL = """
+WITH RECURSIVE iss AS (
+  SELECT DISTINCT CAST(site_id AS VARCHAR) AS entity, fetched_at AS t, 58 AS lim FROM weather_payloads
+  UNION
+  SELECT DISTINCT zone AS entity, fetched_at AS t, 13 AS lim FROM grid_reports),
+chain(entity, t, lim) AS (
+  SELECT entity, min(t), any_value(lim) FROM iss GROUP BY entity
+  UNION ALL
+  SELECT c.entity,
+         (SELECT min(i.t) FROM iss i WHERE i.entity = c.entity
+            AND round_even((epoch_us(i.t) - epoch_us(c.t)) / 60000000.0, 0) > c.lim),
+         c.lim
+  FROM chain c WHERE c.t IS NOT NULL)
+SELECT i.entity, i.t AS issue_time, k.t IS NOT NULL AS kept
+FROM iss i LEFT JOIN (SELECT DISTINCT entity, t FROM chain WHERE t IS NOT NULL) k
+  ON k.entity = i.entity AND k.t = i.t
+"""
+
+OWM_WEATHER_INGEST_SQL = "WITH RECURSIVE o AS (" + OWM_NORMALIZE_SQL + """),
+fetched AS (
+  SELECT o.*, e.fetched_at FROM o
+  JOIN (SELECT DISTINCT payload_id, fetched_at FROM weather_payloads) e ON e.payload_id = o.payload_id),
+firsts AS (
+  SELECT site_id, issue_time, min_by(payload_id, (fetched_at, payload_id)) AS payload_id
+  FROM fetched GROUP BY site_id, issue_time),
+chain(site_id, t) AS (
+  SELECT site_id, min(issue_time) FROM firsts GROUP BY site_id
+  UNION ALL
+  SELECT c.site_id,
+         (SELECT min(f.issue_time) FROM firsts f WHERE f.site_id = c.site_id
+            AND round_even((epoch_us(f.issue_time) - epoch_us(c.t)) / 60000000.0, 0) > 58)
+  FROM chain c WHERE c.t IS NOT NULL),
+kept AS (
+  SELECT f.site_id, f.issue_time, f.payload_id FROM firsts f
+  JOIN (SELECT DISTINCT site_id, t FROM chain WHERE t IS NOT NULL) c ON c.site_id = f.site_id AND c.t = f.issue_time)
+SELECT o.site_id, o.issue_time, o.period_end, o.temp_air, o.temp_dew, o.pressure, o.wind_speed, o.clouds, o.ghi
+FROM o JOIN kept k ON k.payload_id = o.payload_id AND k.site_id = o.site_id AND k.issue_time = o.issue_time
+"""
+
+FORECAST_CSV_EXPORT_SQL = "WITH w AS (" + OWM_WEATHER_INGEST_SQL + """)
+SELECT site_id, strftime(timezone('UTC', issue_time), '%Y-%m-%d_%H-%M') AS issue_label, count(*) AS "rows"
+FROM w GROUP BY site_id, issue_label
+"""

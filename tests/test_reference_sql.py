@@ -41,6 +41,9 @@ CASES = [
     ("combine_quantile_arrays", estimates.combine_quantile_arrays, estimates.COMBINE_QUANTILE_ARRAYS_SQL),
     ("issue_drift", estimates.issue_drift, estimates.ISSUE_DRIFT_SQL),
     ("meter_history_bounds", estimates.meter_history_bounds, estimates.METER_HISTORY_BOUNDS_SQL),
+    ("issue_throttle", weather.issue_throttle, weather.ISSUE_THROTTLE_SQL),
+    ("owm_weather_ingest", weather.owm_weather_ingest, weather.OWM_WEATHER_INGEST_SQL),
+    ("forecast_csv_export", weather.forecast_csv_export, weather.FORECAST_CSV_EXPORT_SQL),
 ]
 TABLES = ["mosmix_forecasts", "pv_sites", "pv_arrays", "meter_readings", "grid_reports", "fuel_map", "factor_docs",
           "carbon_payloads", "grid_zones", "weather_payloads", "pv_estimate_payloads"]
