@@ -549,3 +549,87 @@ FORECAST_CSV_EXPORT_SQL = "WITH w AS (" + OWM_WEATHER_INGEST_SQL + """)
 SELECT site_id, strftime(timezone('UTC', issue_time), '%Y-%m-%d_%H-%M') AS issue_label, count(*) AS "rows"
 FROM w GROUP BY site_id, issue_label
 """
+
+# Second JSON feed as plain SQL: days[].hours[] in document order, forecast
+# hours only, issue from the first kept hour, an epoch listed twice keeps
+# its later item.
+VISUALCROSSING_HOURS_SQL = """
+WITH p AS (
+  SELECT DISTINCT payload_id, site_id, body FROM weather_payloads
+  WHERE provider = 'visualcrossing' AND json_valid(body)),
+j AS (SELECT payload_id, site_id, CAST(body AS JSON) AS b FROM p WHERE json_type(CAST(body AS JSON), '$.days') = 'ARRAY'),
+d AS (SELECT payload_id, site_id, b, unnest(range(0, CAST(json_array_length(b, '$.days') AS BIGINT))) AS di FROM j),
+dd AS (SELECT payload_id, site_id, di, json_extract(b, '$.days[' || di || '].hours') AS hs FROM d),
+h AS (
+  SELECT payload_id, site_id, di, hs,
+         unnest(range(0, CASE WHEN json_type(hs) = 'ARRAY' THEN CAST(json_array_length(hs) AS BIGINT) ELSE 0 END)) AS hi
+  FROM dd),
+items AS (SELECT payload_id, site_id, di, hi, json_extract(hs, '$[' || hi || ']') AS x FROM h),
+kept AS (
+  SELECT *, row_number() OVER (PARTITION BY payload_id ORDER BY di, hi) AS pos FROM items
+  WHERE json_type(x, '$.source') = 'VARCHAR' AND json_extract_string(x, '$.source') = 'fcst'),
+epochs AS (
+  SELECT *, CASE WHEN json_type(x, '$.datetimeEpoch') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+                 THEN CAST(json_extract(x, '$.datetimeEpoch') AS DOUBLE) END AS epoch
+  FROM kept),
+issued AS (
+  SELECT e.*, f.epoch - 1800 AS issue_s FROM epochs e JOIN epochs f ON f.payload_id = e.payload_id AND f.pos = 1),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY payload_id, epoch ORDER BY pos DESC) AS rn FROM issued
+  WHERE epoch IS NOT NULL AND issue_s IS NOT NULL)
+SELECT payload_id, site_id, to_timestamp(issue_s) AS issue_time, to_timestamp(epoch + 1800) AS period_end, x
+FROM ranked WHERE rn = 1
+"""
+
+
+def _vc_number(field: str) -> str:
+    return (f"CASE WHEN json_type(x, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') "
+            f"THEN CAST(json_extract(x, '$.{field}') AS DOUBLE) END")
+
+
+VISUALCROSSING_PARSE_SQL = "WITH v AS (" + VISUALCROSSING_HOURS_SQL + """)
+SELECT payload_id, site_id, issue_time, period_end, """ + ", ".join(
+    f"{_vc_number(f)} AS {f}" for f in ["temp", "dew", "pressure", "windspeed", "cloudcover", "solarradiation"]) + """
+FROM v
+"""
+
+VISUALCROSSING_NORMALIZE_SQL = "WITH v AS (" + VISUALCROSSING_PARSE_SQL + """)
+SELECT payload_id, site_id, issue_time, period_end, temp + 273.15 AS temp_air, dew + 273.15 AS temp_dew,
+       pressure * 100.0 AS pressure, windspeed / 3.6 AS wind_speed, cloudcover AS clouds, solarradiation AS ghi
+FROM v
+"""
+
+NUMERIC_EXTRAS_SQL = "WITH v AS (" + VISUALCROSSING_HOURS_SQL + """),
+k AS (SELECT payload_id, period_end, x, unnest(json_keys(x)) AS field FROM v)
+SELECT payload_id, period_end, field, CAST(x -> field AS DOUBLE) AS value
+FROM k
+WHERE field NOT IN ('datetimeEpoch', 'temp', 'dew', 'pressure', 'windspeed', 'cloudcover', 'solarradiation')
+  AND json_type(x -> field) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+"""
+
+VISUALCROSSING_WEATHER_INGEST_SQL = OWM_WEATHER_INGEST_SQL.replace(OWM_NORMALIZE_SQL, VISUALCROSSING_NORMALIZE_SQL)
+
+CURRENT_VIEW_UPSERT_SQL = ("WITH m AS (" + MOSMIX_WEATHER_INGEST_SQL + "), o AS (" + OWM_WEATHER_INGEST_SQL
+                           + "), v AS (" + VISUALCROSSING_WEATHER_INGEST_SQL + """),
+u AS (
+  SELECT 'mosmix' AS source, station AS entity, issue_time, period_end, temp_air, temp_dew, pressure, wind_speed,
+         clouds, ghi, kt FROM m
+  UNION ALL
+  SELECT 'owm', CAST(site_id AS VARCHAR), issue_time, period_end, temp_air, temp_dew, pressure, wind_speed, clouds,
+         ghi, CAST(NULL AS DOUBLE) FROM o
+  UNION ALL
+  SELECT 'visualcrossing', CAST(site_id AS VARCHAR), issue_time, period_end, temp_air, temp_dew, pressure,
+         wind_speed, clouds, ghi, CAST(NULL AS DOUBLE) FROM v),
+l AS (UNPIVOT u ON temp_air, temp_dew, pressure, wind_speed, clouds, ghi, kt INTO NAME field VALUE value),
+r AS (SELECT *, row_number() OVER (PARTITION BY source, entity, period_end, field ORDER BY issue_time DESC) AS rn
+      FROM l WHERE value IS NOT NULL)
+SELECT source, entity, period_end, field, value, issue_time FROM r WHERE rn = 1
+""")
+
+MODEL_SELECTION_SQL = ("WITH m AS (" + MOSMIX_WEATHER_INGEST_SQL + "), o AS (" + OWM_WEATHER_INGEST_SQL + """)
+SELECT 'mosmix' AS source, station AS entity, issue_time, 'disc' AS model FROM m
+GROUP BY station, issue_time HAVING count(ghi) > 0
+UNION ALL
+SELECT 'owm', CAST(site_id AS VARCHAR), issue_time, 'clearsky_scaling' FROM o
+GROUP BY site_id, issue_time HAVING count(clouds) > 0
+""")

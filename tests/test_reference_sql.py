@@ -44,6 +44,8 @@ CASES = [
     ("issue_throttle", weather.issue_throttle, weather.ISSUE_THROTTLE_SQL),
     ("owm_weather_ingest", weather.owm_weather_ingest, weather.OWM_WEATHER_INGEST_SQL),
     ("forecast_csv_export", weather.forecast_csv_export, weather.FORECAST_CSV_EXPORT_SQL),
+    ("model_selection", weather.model_selection, weather.MODEL_SELECTION_SQL),
+    ("current_view_upsert", weather.current_view_upsert, weather.CURRENT_VIEW_UPSERT_SQL),
 ]
 TABLES = ["mosmix_forecasts", "pv_sites", "pv_arrays", "meter_readings", "grid_reports", "fuel_map", "factor_docs",
           "carbon_payloads", "grid_zones", "weather_payloads", "pv_estimate_payloads"]
@@ -92,6 +94,31 @@ def duck(request, data_root):
     return folder, con
 
 
+SECOND_FEED = [
+    ("visualcrossing_parse", weather.visualcrossing_parse, weather.VISUALCROSSING_PARSE_SQL),
+    ("visualcrossing_normalize", weather.visualcrossing_normalize, weather.VISUALCROSSING_NORMALIZE_SQL),
+    ("numeric_extras", weather.numeric_extras, weather.NUMERIC_EXTRAS_SQL),
+    ("visualcrossing_weather_ingest", weather.visualcrossing_weather_ingest,
+     weather.VISUALCROSSING_WEATHER_INGEST_SQL),
+    ("current_view_upsert", weather.current_view_upsert, weather.CURRENT_VIEW_UPSERT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,query,sql", SECOND_FEED, ids=[c[0] for c in SECOND_FEED])
+def test_second_feed_matches_reference_sql(spark, data_root, name, query, sql):
+    # only the largest table set carries second-feed payloads
+    folder = os.path.join(data_root, "sf0.1")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    got = as_rows(query(spark, folder).collect())
+    expect = as_rows(con.execute(sql).fetchall())
+    assert len(got) == len(expect) > 0
+    bad = [(a, b) for a, b in zip(got, expect) if not same_row(a, b)]
+    assert not bad, bad[:3]
+
+
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_reference_sql(spark, duck, name, query, sql):
     folder, con = duck
