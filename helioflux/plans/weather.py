@@ -633,3 +633,7 @@ UNION ALL
 SELECT 'owm', CAST(site_id AS VARCHAR), issue_time, 'clearsky_scaling' FROM o
 GROUP BY site_id, issue_time HAVING count(clouds) > 0
 """)
+
+SCHEMA_CONFORM_SQL = "WITH w AS (" + MOSMIX_WEATHER_INGEST_SQL + """)
+SELECT station, issue_time, period_end, temp_air, temp_dew, pressure, wind_speed, clouds, ghi FROM w
+"""

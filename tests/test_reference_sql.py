@@ -45,6 +45,9 @@ CASES = [
     ("owm_weather_ingest", weather.owm_weather_ingest, weather.OWM_WEATHER_INGEST_SQL),
     ("forecast_csv_export", weather.forecast_csv_export, weather.FORECAST_CSV_EXPORT_SQL),
     ("model_selection", weather.model_selection, weather.MODEL_SELECTION_SQL),
+    ("schema_conform", weather.schema_conform, weather.SCHEMA_CONFORM_SQL),
+    ("forecast_error_by_horizon", estimates.forecast_error_by_horizon, estimates.FORECAST_ERROR_BY_HORIZON_SQL),
+    ("quantile_coverage", estimates.quantile_coverage, estimates.QUANTILE_COVERAGE_SQL),
     ("current_view_upsert", weather.current_view_upsert, weather.CURRENT_VIEW_UPSERT_SQL),
 ]
 TABLES = ["mosmix_forecasts", "pv_sites", "pv_arrays", "meter_readings", "grid_reports", "fuel_map", "factor_docs",
