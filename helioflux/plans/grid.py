@@ -614,3 +614,174 @@ w AS (
   FROM hourly)
 SELECT zone, period_start, price, mean_40d, CASE WHEN mean_40d <> 0 THEN price / mean_40d END AS ratio FROM w
 """
+
+# The cleaning chain of every landed issue as plain SQL: clip, attach
+# prices, clean and fill actual generation, drop mismatched and screened
+# renewable reports, then align, trim, relabel by period end and fill.
+GRID_CHAIN_CTES = """
+WITH r AS (
+  SELECT DISTINCT zone, fetched_at AS issue_time, report, series, series_pos, flow, period_start, value
+  FROM grid_reports
+  WHERE report IN ('load', 'genForecast', 'renewDayAhead', 'renewIntraday', 'genActual', 'prices')),
+win AS (
+  SELECT DISTINCT zone, issue_time,
+         round_even((epoch_us(issue_time) - 86400000000) / 900000000.0, 0) * 900000000 AS ws,
+         round_even((floor(epoch_us(issue_time) / 86400000000) * 86400000000 + 2 * 86400000000) / 900000000.0, 0)
+           * 900000000 AS we
+  FROM r),
+c AS (
+  SELECT r.* FROM r JOIN win ON win.zone = r.zone AND win.issue_time = r.issue_time
+  WHERE epoch_us(r.period_start) >= win.ws AND epoch_us(r.period_start) < win.we),
+issues AS (SELECT DISTINCT zone, issue_time FROM c),
+hp AS (SELECT * FROM c WHERE report = 'prices' AND epoch_us(period_start) % 3600000000 = 0),
+coupled AS (SELECT DISTINCT issue_time FROM hp WHERE zone = 'DE_LU'),
+src AS (
+  SELECT i.zone, i.issue_time,
+         CASE WHEN i.zone LIKE 'DE%' OR i.zone = 'LU' THEN 'DE_LU' ELSE i.zone END AS src_zone,
+         CASE WHEN i.zone LIKE 'DE%' OR i.zone = 'LU'
+              THEN (SELECT max(k.issue_time) FROM coupled k WHERE k.issue_time <= i.issue_time)
+              ELSE i.issue_time END AS src_issue
+  FROM issues i),
+pr AS (
+  SELECT s.zone, s.issue_time, hp.period_start, hp.value,
+         row_number() OVER (PARTITION BY s.zone, s.issue_time, hp.period_start ORDER BY hp.series_pos, hp.series) AS rn
+  FROM src s JOIN hp ON hp.zone = s.src_zone AND hp.issue_time = s.src_issue),
+prices AS (
+  SELECT pr.zone, pr.issue_time, 'prices' AS report, 'price' AS series, 1 AS series_pos, pr.period_start, pr.value
+  FROM pr JOIN win ON win.zone = pr.zone AND win.issue_time = pr.issue_time
+  WHERE pr.rn = 1 AND epoch_us(pr.period_start) >= win.ws AND epoch_us(pr.period_start) < win.we),
+g AS (
+  SELECT zone, issue_time, series, period_start, min(series_pos) AS series_pos,
+         max(CASE WHEN coalesce(flow = 'Actual Consumption', false) THEN NULL ELSE value END) AS gen,
+         max(CASE WHEN flow = 'Actual Consumption' THEN value END) AS cons
+  FROM c WHERE report = 'genActual' GROUP BY zone, issue_time, series, period_start),
+gc AS (
+  SELECT zone, issue_time, series, series_pos, period_start,
+         CASE WHEN gen IS NULL AND cons IS NOT NULL THEN 0.0 ELSE gen END AS value FROM g),
+gen AS (
+  SELECT zone, issue_time, 'genActual' AS report, series, series_pos, period_start,
+         coalesce(last_value(value IGNORE NULLS) OVER (
+                    PARTITION BY zone, issue_time, series ORDER BY period_start
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                  first_value(value IGNORE NULLS) OVER (
+                    PARTITION BY zone, issue_time, series ORDER BY period_start
+                    ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS value
+  FROM gc),
+ren AS (SELECT * FROM c WHERE report IN ('renewDayAhead', 'renewIntraday')),
+sets AS (
+  SELECT zone, issue_time,
+         list_sort(list(DISTINCT series) FILTER (WHERE report = 'renewDayAhead')) AS da,
+         list_sort(list(DISTINCT series) FILTER (WHERE report = 'renewIntraday')) AS intra,
+         bool_or(report = 'renewDayAhead') AS has_da, bool_or(report = 'renewIntraday') AS has_intra
+  FROM ren GROUP BY zone, issue_time),
+mismatched AS (SELECT zone, issue_time FROM sets WHERE has_da AND has_intra AND da <> intra),
+ren2 AS (
+  SELECT ren.* FROM ren
+  WHERE NOT EXISTS (SELECT 1 FROM mismatched x WHERE x.zone = ren.zone AND x.issue_time = ren.issue_time)),
+iv AS (SELECT zone, issue_time, series, period_start, value AS intra FROM ren2 WHERE report = 'renewIntraday'),
+dv AS (SELECT zone, issue_time, series, period_start, max(value) AS da FROM ren2 WHERE report = 'renewDayAhead'
+       GROUP BY zone, issue_time, series, period_start),
+j AS (
+  SELECT iv.zone, iv.issue_time, iv.series, iv.intra, dv.da,
+         CAST(timezone(coalesce(z.tz, 'UTC'), iv.period_start) AS DATE) AS local_day
+  FROM iv LEFT JOIN dv ON dv.zone = iv.zone AND dv.issue_time = iv.issue_time AND dv.series = iv.series
+                      AND dv.period_start = iv.period_start
+  LEFT JOIN grid_zones z ON z.zone = iv.zone),
+jl AS (SELECT *, max(local_day) OVER (PARTITION BY zone, issue_time) AS last_day FROM j),
+sus AS (
+  SELECT zone, issue_time, series, count(intra) AS n, count(*) FILTER (WHERE intra = 0 AND da > 0) AS zeros
+  FROM jl WHERE local_day = last_day GROUP BY zone, issue_time, series),
+screened AS (SELECT zone, issue_time FROM sus GROUP BY zone, issue_time HAVING bool_or(n > 0 AND zeros > 0.3 * n)),
+ren3 AS (
+  SELECT ren2.* FROM ren2
+  WHERE NOT (report = 'renewIntraday'
+             AND EXISTS (SELECT 1 FROM screened s WHERE s.zone = ren2.zone AND s.issue_time = ren2.issue_time))),
+surviving AS (
+  SELECT zone, issue_time, report, series, series_pos, period_start, value FROM c
+  WHERE report IN ('load', 'genForecast')
+  UNION ALL SELECT zone, issue_time, report, series, series_pos, period_start, value FROM ren3
+  UNION ALL SELECT zone, issue_time, report, series, series_pos, period_start, value FROM gen
+  UNION ALL SELECT zone, issue_time, report, series, series_pos, period_start, value FROM prices),
+vals AS (
+  SELECT zone, issue_time, report, series, period_start, max(value) AS value FROM surviving
+  GROUP BY zone, issue_time, report, series, period_start),
+times AS (SELECT DISTINCT zone, issue_time, period_start FROM surviving),
+ser AS (SELECT DISTINCT zone, issue_time, report, series FROM surviving),
+aligned AS (
+  SELECT ser.zone, ser.issue_time, times.period_start, ser.report, ser.series, vals.value
+  FROM ser JOIN times ON times.zone = ser.zone AND times.issue_time = ser.issue_time
+  LEFT JOIN vals ON vals.zone = ser.zone AND vals.issue_time = ser.issue_time AND vals.report = ser.report
+                AND vals.series = ser.series AND vals.period_start = times.period_start),
+starts AS (
+  SELECT zone, issue_time, max(first_start) AS common_start
+  FROM (SELECT zone, issue_time, report, min(period_start) AS first_start FROM surviving
+        GROUP BY zone, issue_time, report) GROUP BY zone, issue_time),
+trimmed AS (
+  SELECT a.* FROM aligned a JOIN starts s ON s.zone = a.zone AND s.issue_time = a.issue_time
+  WHERE a.period_start >= s.common_start),
+tt AS (SELECT DISTINCT zone, issue_time, period_start FROM trimmed),
+diffs AS (
+  SELECT zone, issue_time,
+         (epoch_us(period_start) - epoch_us(lag(period_start) OVER (PARTITION BY zone, issue_time
+                                                                    ORDER BY period_start))) / 1000000 AS d
+  FROM tt),
+steps AS (SELECT zone, issue_time, CAST(min(d) FILTER (WHERE d > 0) AS BIGINT) AS step_s FROM diffs
+          GROUP BY zone, issue_time),
+labelled AS (
+  SELECT t.zone, t.issue_time, t.period_start + to_seconds(s.step_s) AS period_end, t.report, t.series,
+         s.step_s, t.value
+  FROM trimmed t JOIN steps s ON s.zone = t.zone AND s.issue_time = t.issue_time
+  WHERE s.step_s IS NOT NULL)
+"""
+
+ALIGN_REPORTS_SQL = GRID_CHAIN_CTES + """
+SELECT zone, issue_time, period_start, report, series, value FROM aligned
+"""
+
+TRIM_COMMON_START_SQL = GRID_CHAIN_CTES + """
+SELECT zone, issue_time, period_start, report, series, value FROM trimmed
+"""
+
+TO_PERIOD_END_SQL = GRID_CHAIN_CTES + """
+SELECT zone, issue_time, period_end, report, series, step_s, value FROM labelled
+"""
+
+FILL_PRICES_SQL = GRID_CHAIN_CTES + """,
+pz AS (
+  SELECT zone, issue_time, period_end, value AS price,
+         last_value(value IGNORE NULLS) OVER (PARTITION BY zone, issue_time ORDER BY period_end
+                                              ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS carried,
+         max(CASE WHEN value IS NOT NULL THEN period_end END) OVER (PARTITION BY zone, issue_time) AS last_obs
+  FROM labelled WHERE report = 'prices')
+SELECT zone, issue_time, period_end, CASE WHEN period_end <= last_obs THEN carried END AS price FROM pz
+"""
+
+INTERPOLATE_SERIES_SQL = GRID_CHAIN_CTES + """,
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY zone, issue_time, report, series ORDER BY period_end) AS pos
+  FROM labelled WHERE report <> 'prices'),
+nb AS (
+  SELECT *,
+         last_value(CASE WHEN value IS NOT NULL THEN pos END IGNORE NULLS) OVER (
+           PARTITION BY zone, issue_time, report, series ORDER BY pos
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS prev_pos,
+         last_value(value IGNORE NULLS) OVER (
+           PARTITION BY zone, issue_time, report, series ORDER BY pos
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS prev_v,
+         first_value(CASE WHEN value IS NOT NULL THEN pos END IGNORE NULLS) OVER (
+           PARTITION BY zone, issue_time, report, series ORDER BY pos
+           ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_pos,
+         first_value(value IGNORE NULLS) OVER (
+           PARTITION BY zone, issue_time, report, series ORDER BY pos
+           ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_v,
+         max(CASE WHEN value IS NOT NULL THEN period_end END) OVER (PARTITION BY zone, issue_time, report)
+           AS rep_last
+  FROM o)
+SELECT zone, issue_time, period_end, report, series,
+       CASE WHEN value IS NOT NULL THEN value
+            WHEN prev_pos IS NULL OR pos - prev_pos > 3 THEN NULL
+            WHEN period_end > rep_last THEN NULL
+            WHEN next_pos IS NOT NULL THEN prev_v + (next_v - prev_v) * (pos - prev_pos) / (next_pos - prev_pos)
+            ELSE prev_v END AS value
+FROM nb
+"""

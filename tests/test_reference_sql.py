@@ -45,6 +45,11 @@ CASES = [
     ("owm_weather_ingest", weather.owm_weather_ingest, weather.OWM_WEATHER_INGEST_SQL),
     ("forecast_csv_export", weather.forecast_csv_export, weather.FORECAST_CSV_EXPORT_SQL),
     ("model_selection", weather.model_selection, weather.MODEL_SELECTION_SQL),
+    ("align_reports", grid.align_reports, grid.ALIGN_REPORTS_SQL),
+    ("trim_common_start", grid.trim_common_start, grid.TRIM_COMMON_START_SQL),
+    ("to_period_end", grid.to_period_end, grid.TO_PERIOD_END_SQL),
+    ("fill_prices", grid.fill_prices, grid.FILL_PRICES_SQL),
+    ("interpolate_series", grid.interpolate_series, grid.INTERPOLATE_SERIES_SQL),
     ("schema_conform", weather.schema_conform, weather.SCHEMA_CONFORM_SQL),
     ("forecast_error_by_horizon", estimates.forecast_error_by_horizon, estimates.FORECAST_ERROR_BY_HORIZON_SQL),
     ("quantile_coverage", estimates.quantile_coverage, estimates.QUANTILE_COVERAGE_SQL),
