@@ -618,11 +618,12 @@ SELECT zone, period_start, price, mean_40d, CASE WHEN mean_40d <> 0 THEN price /
 # The cleaning chain of every landed issue as plain SQL: clip, attach
 # prices, clean and fill actual generation, drop mismatched and screened
 # renewable reports, then align, trim, relabel by period end and fill.
-GRID_CHAIN_CTES = """
-WITH r AS (
+GRID_CHAIN_TEMPLATE = """
+WITH RECURSIVE r AS (
   SELECT DISTINCT zone, fetched_at AS issue_time, report, series, series_pos, flow, period_start, value
   FROM grid_reports
   WHERE report IN ('load', 'genForecast', 'renewDayAhead', 'renewIntraday', 'genActual', 'prices')),
+{proc},
 win AS (
   SELECT DISTINCT zone, issue_time,
          round_even((epoch_us(issue_time) - 86400000000) / 900000000.0, 0) * 900000000 AS ws,
@@ -632,7 +633,8 @@ win AS (
 c AS (
   SELECT r.* FROM r JOIN win ON win.zone = r.zone AND win.issue_time = r.issue_time
   WHERE epoch_us(r.period_start) >= win.ws AND epoch_us(r.period_start) < win.we),
-issues AS (SELECT DISTINCT zone, issue_time FROM c),
+cp AS (SELECT c.* FROM c JOIN proc ON proc.zone = c.zone AND proc.issue_time = c.issue_time),
+issues AS (SELECT DISTINCT zone, issue_time FROM cp),
 hp AS (SELECT * FROM c WHERE report = 'prices' AND epoch_us(period_start) % 3600000000 = 0),
 coupled AS (SELECT DISTINCT issue_time FROM hp WHERE zone = 'DE_LU'),
 src AS (
@@ -654,7 +656,7 @@ g AS (
   SELECT zone, issue_time, series, period_start, min(series_pos) AS series_pos,
          max(CASE WHEN coalesce(flow = 'Actual Consumption', false) THEN NULL ELSE value END) AS gen,
          max(CASE WHEN flow = 'Actual Consumption' THEN value END) AS cons
-  FROM c WHERE report = 'genActual' GROUP BY zone, issue_time, series, period_start),
+  FROM cp WHERE report = 'genActual' GROUP BY zone, issue_time, series, period_start),
 gc AS (
   SELECT zone, issue_time, series, series_pos, period_start,
          CASE WHEN gen IS NULL AND cons IS NOT NULL THEN 0.0 ELSE gen END AS value FROM g),
@@ -667,7 +669,7 @@ gen AS (
                     PARTITION BY zone, issue_time, series ORDER BY period_start
                     ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS value
   FROM gc),
-ren AS (SELECT * FROM c WHERE report IN ('renewDayAhead', 'renewIntraday')),
+ren AS (SELECT * FROM cp WHERE report IN ('renewDayAhead', 'renewIntraday')),
 sets AS (
   SELECT zone, issue_time,
          list_sort(list(DISTINCT series) FILTER (WHERE report = 'renewDayAhead')) AS da,
@@ -697,7 +699,7 @@ ren3 AS (
   WHERE NOT (report = 'renewIntraday'
              AND EXISTS (SELECT 1 FROM screened s WHERE s.zone = ren2.zone AND s.issue_time = ren2.issue_time))),
 surviving AS (
-  SELECT zone, issue_time, report, series, series_pos, period_start, value FROM c
+  SELECT zone, issue_time, report, series, series_pos, period_start, value FROM cp
   WHERE report IN ('load', 'genForecast')
   UNION ALL SELECT zone, issue_time, report, series, series_pos, period_start, value FROM ren3
   UNION ALL SELECT zone, issue_time, report, series, series_pos, period_start, value FROM gen
@@ -706,9 +708,10 @@ vals AS (
   SELECT zone, issue_time, report, series, period_start, max(value) AS value FROM surviving
   GROUP BY zone, issue_time, report, series, period_start),
 times AS (SELECT DISTINCT zone, issue_time, period_start FROM surviving),
-ser AS (SELECT DISTINCT zone, issue_time, report, series FROM surviving),
+ser AS (SELECT zone, issue_time, report, series, min(series_pos) AS series_pos FROM surviving
+        GROUP BY zone, issue_time, report, series),
 aligned AS (
-  SELECT ser.zone, ser.issue_time, times.period_start, ser.report, ser.series, vals.value
+  SELECT ser.zone, ser.issue_time, times.period_start, ser.report, ser.series, ser.series_pos, vals.value
   FROM ser JOIN times ON times.zone = ser.zone AND times.issue_time = ser.issue_time
   LEFT JOIN vals ON vals.zone = ser.zone AND vals.issue_time = ser.issue_time AND vals.report = ser.report
                 AND vals.series = ser.series AND vals.period_start = times.period_start),
@@ -729,11 +732,34 @@ steps AS (SELECT zone, issue_time, CAST(min(d) FILTER (WHERE d > 0) AS BIGINT) A
           GROUP BY zone, issue_time),
 labelled AS (
   SELECT t.zone, t.issue_time, t.period_start + to_seconds(s.step_s) AS period_end, t.report, t.series,
-         s.step_s, t.value
+         t.series_pos, s.step_s, t.value
   FROM trimmed t JOIN steps s ON s.zone = t.zone AND s.issue_time = t.issue_time
   WHERE s.step_s IS NOT NULL)
 """
 
+ALL_ISSUES_CTE = "proc AS (SELECT DISTINCT zone, issue_time FROM r)"
+
+# Kept issues (13-minute throttle as a recursive chain) without quarantine.
+KEPT_ISSUES_CTE = """throttle(zone, t) AS (
+  SELECT zone, min(issue_time) FROM r GROUP BY zone
+  UNION ALL
+  SELECT c.zone, (SELECT min(x.issue_time) FROM (SELECT DISTINCT zone, issue_time FROM r) x
+                  WHERE x.zone = c.zone
+                    AND round_even((epoch_us(x.issue_time) - epoch_us(c.t)) / 60000000.0, 0) > 13)
+  FROM throttle c WHERE c.t IS NOT NULL),
+kept AS (SELECT DISTINCT zone, t AS issue_time FROM throttle WHERE t IS NOT NULL),
+gen_issue AS (
+  SELECT zone, issue_time, count(value) AS n_values,
+         bool_or(series NOT IN (SELECT production_type FROM fuel_map WHERE fuel IS NOT NULL)) AS unknown
+  FROM r WHERE report = 'genActual' GROUP BY zone, issue_time),
+proc AS (
+  SELECT k.zone, k.issue_time FROM kept k
+  JOIN gen_issue g ON g.zone = k.zone AND g.issue_time = k.issue_time
+  WHERE g.n_values > 0 AND NOT g.unknown)"""
+
+GRID_CHAIN_CTES = GRID_CHAIN_TEMPLATE.replace("{proc}", ALL_ISSUES_CTE)
+FORECAST_CHAIN_CTES = GRID_CHAIN_TEMPLATE.replace("{proc}", KEPT_ISSUES_CTE)
+
 ALIGN_REPORTS_SQL = GRID_CHAIN_CTES + """
 SELECT zone, issue_time, period_start, report, series, value FROM aligned
 """
@@ -785,3 +811,106 @@ SELECT zone, issue_time, period_end, report, series,
             ELSE prev_v END AS value
 FROM nb
 """
+
+# Per-period metrics of kept, computable issues: filled rows, emission
+# factors per zone and production type, intensity and shares.
+GRID_METRICS_CTES = FORECAST_CHAIN_CTES + """,
+pz AS (
+  SELECT zone, issue_time, period_end, step_s, report, series, series_pos,
+         CASE WHEN period_end <= max(CASE WHEN value IS NOT NULL THEN period_end END)
+                                     OVER (PARTITION BY zone, issue_time)
+              THEN last_value(value IGNORE NULLS) OVER (PARTITION BY zone, issue_time ORDER BY period_end
+                                                        ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) END AS value
+  FROM labelled WHERE report = 'prices'),
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY zone, issue_time, report, series ORDER BY period_end) AS pos
+  FROM labelled WHERE report <> 'prices'),
+nb AS (
+  SELECT *,
+         last_value(CASE WHEN value IS NOT NULL THEN pos END IGNORE NULLS) OVER (
+           PARTITION BY zone, issue_time, report, series ORDER BY pos
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS prev_pos,
+         last_value(value IGNORE NULLS) OVER (
+           PARTITION BY zone, issue_time, report, series ORDER BY pos
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS prev_v,
+         first_value(CASE WHEN value IS NOT NULL THEN pos END IGNORE NULLS) OVER (
+           PARTITION BY zone, issue_time, report, series ORDER BY pos
+           ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_pos,
+         first_value(value IGNORE NULLS) OVER (
+           PARTITION BY zone, issue_time, report, series ORDER BY pos
+           ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_v,
+         max(CASE WHEN value IS NOT NULL THEN period_end END) OVER (PARTITION BY zone, issue_time, report)
+           AS rep_last
+  FROM o),
+filled AS (
+  SELECT zone, issue_time, period_end, step_s, report, series, series_pos,
+         CASE WHEN value IS NOT NULL THEN value
+              WHEN prev_pos IS NULL OR pos - prev_pos > 3 THEN NULL
+              WHEN period_end > rep_last THEN NULL
+              WHEN next_pos IS NOT NULL THEN prev_v + (next_v - prev_v) * (pos - prev_pos) / (next_pos - prev_pos)
+              ELSE prev_v END AS value
+  FROM nb
+  UNION ALL
+  SELECT zone, issue_time, period_end, step_s, report, series, series_pos, value FROM pz),
+docs AS (
+  SELECT doc_key, arg_max(doc, fetched_at) AS doc FROM (SELECT DISTINCT * FROM factor_docs) GROUP BY doc_key),
+fe AS (
+  SELECT doc_key, unnest(json_keys(doc, '$.emissionFactors.lifecycle')) AS fuel,
+         json_extract(doc, '$.emissionFactors.lifecycle') AS lc
+  FROM docs),
+fx AS (SELECT doc_key, fuel, lc -> fuel AS item FROM fe),
+fv AS (
+  SELECT doc_key, fuel,
+         CASE json_type(item)
+           WHEN 'OBJECT' THEN item -> 'value'
+           WHEN 'ARRAY' THEN CASE WHEN json_array_length(item) > 0
+                                  THEN (item -> CAST(json_array_length(item) - 1 AS INTEGER)) -> 'value' END
+         END AS val
+  FROM fx),
+own AS (SELECT doc_key, fuel, CAST(val AS DOUBLE) AS g FROM fv
+        WHERE json_type(val) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')),
+factors AS (
+  SELECT z.zone, m.production_type, coalesce(own.g, m.g_per_kwh) AS g
+  FROM grid_zones z CROSS JOIN (SELECT * FROM fuel_map WHERE fuel IS NOT NULL) m
+  LEFT JOIN own ON own.doc_key = coalesce(z.factor_key, z.zone) AND own.fuel = m.fuel),
+rows AS (
+  SELECT f.*, fa.g AS factor FROM filled f
+  LEFT JOIN factors fa ON f.report = 'genActual' AND fa.zone = f.zone AND fa.production_type = f.series),
+agg AS (
+  SELECT zone, issue_time, period_end, any_value(step_s) AS step_s,
+         arg_min_null(value, series_pos) FILTER (WHERE report = 'load') AS load_first,
+         count(*) FILTER (WHERE report = 'load') AS n_load,
+         arg_min_null(value, series_pos) FILTER (WHERE report = 'genForecast') AS g,
+         max(value) FILTER (WHERE report = 'prices') AS price,
+         sum(value * factor) FILTER (WHERE report = 'genActual') AS gx,
+         sum(value) FILTER (WHERE report = 'genActual') AS gsum,
+         count(*) FILTER (WHERE report = 'genActual' AND (value IS NULL OR factor IS NULL)) AS gnull,
+         count(*) FILTER (WHERE report = 'genActual') AS gn,
+         sum(value) FILTER (WHERE report = 'renewDayAhead') AS rda,
+         count(*) FILTER (WHERE report = 'renewDayAhead' AND value IS NULL) AS rda_null,
+         count(*) FILTER (WHERE report = 'renewDayAhead') AS rda_n,
+         sum(value) FILTER (WHERE report = 'renewIntraday') AS rid,
+         count(*) FILTER (WHERE report = 'renewIntraday' AND value IS NULL) AS rid_null,
+         count(*) FILTER (WHERE report = 'renewIntraday') AS rid_n
+  FROM rows GROUP BY zone, issue_time, period_end),
+metrics AS (
+  SELECT zone, issue_time, period_end, step_s,
+         CASE WHEN n_load > 0 THEN load_first END AS load, price,
+         CASE WHEN gn > 0 AND gnull = 0 AND gsum <> 0 THEN gx / gsum END AS co2,
+         CASE WHEN rda_n > 0 AND rda_null = 0 AND g <> 0 THEN 1 - rda / g END AS pct_generated_day_ahead,
+         CASE WHEN rid_n > 0 AND rid_null = 0 AND g <> 0 THEN 1 - rid / g END AS pct_generated_intraday,
+         CASE WHEN rda_n > 0 AND rda_null = 0 AND load_first <> 0 AND n_load > 0 THEN 1 - rda / load_first END
+           AS pct_load_day_ahead,
+         CASE WHEN rid_n > 0 AND rid_null = 0 AND load_first <> 0 AND n_load > 0 THEN 1 - rid / load_first END
+           AS pct_load_intraday
+  FROM agg)
+"""
+
+CO2_INTENSITY_SQL = GRID_METRICS_CTES + """
+SELECT zone, issue_time, period_end, co2 FROM metrics
+"""
+
+NONRENEWABLE_SHARES_SQL = GRID_METRICS_CTES + """
+SELECT zone, issue_time, period_end, pct_generated_day_ahead, pct_generated_intraday, pct_load_day_ahead,
+       pct_load_intraday FROM metrics
+"""

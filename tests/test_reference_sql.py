@@ -50,6 +50,8 @@ CASES = [
     ("to_period_end", grid.to_period_end, grid.TO_PERIOD_END_SQL),
     ("fill_prices", grid.fill_prices, grid.FILL_PRICES_SQL),
     ("interpolate_series", grid.interpolate_series, grid.INTERPOLATE_SERIES_SQL),
+    ("co2_intensity", grid.co2_intensity, grid.CO2_INTENSITY_SQL),
+    ("nonrenewable_shares", grid.nonrenewable_shares, grid.NONRENEWABLE_SHARES_SQL),
     ("schema_conform", weather.schema_conform, weather.SCHEMA_CONFORM_SQL),
     ("forecast_error_by_horizon", estimates.forecast_error_by_horizon, estimates.FORECAST_ERROR_BY_HORIZON_SQL),
     ("quantile_coverage", estimates.quantile_coverage, estimates.QUANTILE_COVERAGE_SQL),
