@@ -914,3 +914,60 @@ NONRENEWABLE_SHARES_SQL = GRID_METRICS_CTES + """
 SELECT zone, issue_time, period_end, pct_generated_day_ahead, pct_generated_intraday, pct_load_day_ahead,
        pct_load_intraday FROM metrics
 """
+
+# The CO2 forecast: each issue's fit on the view of earlier issues over the
+# seven UTC days before its own day, then the scoring.
+GRID_FORECAST_CTES = GRID_METRICS_CTES + """,
+hist AS (
+  SELECT zone, issue_time AS j, period_end, step_s, co2, pct_generated_day_ahead AS da,
+         pct_generated_intraday AS intra, floor(epoch_us(period_end) / 86400000000) AS pday
+  FROM metrics WHERE epoch_us(period_end) >= epoch_us(issue_time) - 86400000000),
+tgt AS (SELECT DISTINCT zone, issue_time AS i, floor(epoch_us(issue_time) / 86400000000) AS iday FROM metrics),
+cand AS (
+  SELECT t.zone, t.i, h.j, h.period_end, h.step_s, h.co2, h.da, h.intra
+  FROM tgt t JOIN hist h ON h.zone = t.zone AND h.j < t.i AND h.pday >= t.iday - 7 AND h.pday < t.iday),
+view AS (
+  SELECT zone, i, period_end, arg_max(step_s, j) AS step_s,
+         arg_max(co2, j) FILTER (WHERE co2 IS NOT NULL) AS co2,
+         arg_max(da, j) FILTER (WHERE da IS NOT NULL) AS da,
+         arg_max(intra, j) FILTER (WHERE intra IS NOT NULL) AS intra
+  FROM cand GROUP BY zone, i, period_end),
+pairs AS (
+  SELECT zone, i, co2 AS y,
+         CASE WHEN intra IS NOT NULL
+                   AND hour(timezone('Europe/Brussels', period_end - to_seconds(step_s))) >= 8
+              THEN intra ELSE da END AS x, da
+  FROM view),
+fits AS (
+  SELECT zone, i, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept
+  FROM pairs WHERE y IS NOT NULL AND x IS NOT NULL AND da IS NOT NULL
+  GROUP BY zone, i HAVING regr_count(y, x) > 100 AND var_pop(x) > 0),
+scored AS (
+  SELECT m.*, f.slope, f.intercept,
+         CASE WHEN (m.pct_generated_intraday IS NOT NULL
+                    AND hour(timezone('Europe/Brussels', m.period_end - to_seconds(m.step_s))) >= 8)
+                   OR m.pct_generated_day_ahead IS NULL
+              THEN m.pct_generated_intraday ELSE m.pct_generated_day_ahead END AS share_scoring,
+         CASE WHEN m.pct_generated_intraday IS NOT NULL
+                   AND hour(timezone('Europe/Brussels', m.period_end - to_seconds(m.step_s))) >= 8
+              THEN m.pct_generated_intraday ELSE m.pct_generated_day_ahead END AS share_training
+  FROM metrics m LEFT JOIN fits f ON f.zone = m.zone AND f.i = m.issue_time)
+"""
+
+GRID_CO2_FORECAST_SQL = GRID_FORECAST_CTES + """
+SELECT zone, issue_time, period_end, step_s, load, price, co2, pct_generated_day_ahead, pct_generated_intraday,
+       pct_load_day_ahead, pct_load_intraday,
+       coalesce(slope, 1.0) * share_scoring + coalesce(intercept, 0.0) AS co2_forecast,
+       slope IS NOT NULL AS model_fitted
+FROM scored
+"""
+
+BEST_SHARE_SQL = GRID_FORECAST_CTES + """
+SELECT zone, issue_time, period_end, share_training, share_scoring FROM scored
+"""
+
+APPLY_CO2_MODEL_SQL = GRID_FORECAST_CTES + """
+SELECT zone, issue_time, period_end, coalesce(slope, 1.0) * share_scoring + coalesce(intercept, 0.0) AS co2_forecast,
+       slope IS NOT NULL AS model_fitted
+FROM scored
+"""

@@ -52,6 +52,9 @@ CASES = [
     ("interpolate_series", grid.interpolate_series, grid.INTERPOLATE_SERIES_SQL),
     ("co2_intensity", grid.co2_intensity, grid.CO2_INTENSITY_SQL),
     ("nonrenewable_shares", grid.nonrenewable_shares, grid.NONRENEWABLE_SHARES_SQL),
+    ("grid_co2_forecast", grid.grid_co2_forecast, grid.GRID_CO2_FORECAST_SQL),
+    ("best_share", grid.best_share, grid.BEST_SHARE_SQL),
+    ("apply_co2_model", grid.apply_co2_model, grid.APPLY_CO2_MODEL_SQL),
     ("schema_conform", weather.schema_conform, weather.SCHEMA_CONFORM_SQL),
     ("forecast_error_by_horizon", estimates.forecast_error_by_horizon, estimates.FORECAST_ERROR_BY_HORIZON_SQL),
     ("quantile_coverage", estimates.quantile_coverage, estimates.QUANTILE_COVERAGE_SQL),
