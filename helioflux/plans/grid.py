@@ -971,3 +971,49 @@ SELECT zone, issue_time, period_end, coalesce(slope, 1.0) * share_scoring + coal
        slope IS NOT NULL AS model_fitted
 FROM scored
 """
+
+# The latest-value view of the forecast (newest issue allowed to restate a
+# period, non-NULL values only) and fits by UTC date on it.
+GRID_VIEW_CTES = GRID_FORECAST_CTES + """,
+fc AS (
+  SELECT zone, issue_time, period_end, step_s, load, price, co2, pct_generated_day_ahead, pct_generated_intraday,
+         pct_load_day_ahead, pct_load_intraday,
+         coalesce(slope, 1.0) * share_scoring + coalesce(intercept, 0.0) AS co2_forecast
+  FROM scored WHERE epoch_us(period_end) >= epoch_us(issue_time) - 86400000000),
+gview AS (
+  SELECT zone, period_end, arg_max(step_s, issue_time) AS step_s,
+         arg_max(co2, issue_time) FILTER (WHERE co2 IS NOT NULL) AS co2,
+         arg_max(pct_generated_day_ahead, issue_time) FILTER (WHERE pct_generated_day_ahead IS NOT NULL) AS da,
+         arg_max(pct_generated_intraday, issue_time) FILTER (WHERE pct_generated_intraday IS NOT NULL) AS intra
+  FROM fc GROUP BY zone, period_end),
+vshare AS (
+  SELECT *, floor(epoch_us(period_end) / 86400000000) AS pday,
+         CASE WHEN intra IS NOT NULL AND hour(timezone('Europe/Brussels', period_end - to_seconds(step_s))) >= 8
+              THEN intra ELSE da END AS x_train,
+         CASE WHEN (intra IS NOT NULL AND hour(timezone('Europe/Brussels', period_end - to_seconds(step_s))) >= 8)
+                   OR da IS NULL THEN intra ELSE da END AS x_score
+  FROM gview),
+fit_days AS (
+  SELECT DISTINCT zone, pday + k AS fday
+  FROM (SELECT DISTINCT zone, pday FROM vshare WHERE co2 IS NOT NULL AND x_train IS NOT NULL AND da IS NOT NULL),
+       range(1, 8) AS t(k)),
+dfits AS (
+  SELECT d.zone, d.fday, regr_slope(v.co2, v.x_train) AS slope, regr_intercept(v.co2, v.x_train) AS intercept,
+         regr_r2(v.co2, v.x_train) AS r2, regr_count(v.co2, v.x_train) AS n
+  FROM fit_days d JOIN vshare v ON v.zone = d.zone AND v.pday >= d.fday - 7 AND v.pday < d.fday
+  WHERE v.co2 IS NOT NULL AND v.x_train IS NOT NULL AND v.da IS NOT NULL
+  GROUP BY d.zone, d.fday HAVING regr_count(v.co2, v.x_train) > 100 AND var_pop(v.x_train) > 0)
+"""
+
+FIT_CO2_MODEL_SQL = GRID_VIEW_CTES + """
+SELECT zone, CAST(to_timestamp(fday * 86400) AT TIME ZONE 'UTC' AS DATE) AS fit_date, slope, intercept,
+       coalesce(r2, 1.0) AS r2, n
+FROM dfits
+"""
+
+CO2_ROLLING_BACKFILL_SQL = GRID_VIEW_CTES + """
+SELECT v.zone, v.period_end, CAST(to_timestamp(v.pday * 86400) AT TIME ZONE 'UTC' AS DATE) AS fit_date,
+       coalesce(f.slope, 1.0) AS slope, coalesce(f.intercept, 0.0) AS intercept, f.slope IS NOT NULL AS model_fitted,
+       v.co2, coalesce(f.slope, 1.0) * v.x_score + coalesce(f.intercept, 0.0) AS co2_forecast
+FROM vshare v LEFT JOIN dfits f ON f.zone = v.zone AND f.fday = v.pday
+"""

@@ -55,6 +55,8 @@ CASES = [
     ("grid_co2_forecast", grid.grid_co2_forecast, grid.GRID_CO2_FORECAST_SQL),
     ("best_share", grid.best_share, grid.BEST_SHARE_SQL),
     ("apply_co2_model", grid.apply_co2_model, grid.APPLY_CO2_MODEL_SQL),
+    ("fit_co2_model", grid.fit_co2_model, grid.FIT_CO2_MODEL_SQL),
+    ("co2_rolling_backfill", grid.co2_rolling_backfill, grid.CO2_ROLLING_BACKFILL_SQL),
     ("schema_conform", weather.schema_conform, weather.SCHEMA_CONFORM_SQL),
     ("forecast_error_by_horizon", estimates.forecast_error_by_horizon, estimates.FORECAST_ERROR_BY_HORIZON_SQL),
     ("quantile_coverage", estimates.quantile_coverage, estimates.QUANTILE_COVERAGE_SQL),
