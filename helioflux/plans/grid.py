@@ -1017,3 +1017,62 @@ SELECT v.zone, v.period_end, CAST(to_timestamp(v.pday * 86400) AT TIME ZONE 'UTC
        v.co2, coalesce(f.slope, 1.0) * v.x_score + coalesce(f.intercept, 0.0) AS co2_forecast
 FROM vshare v LEFT JOIN dfits f ON f.zone = v.zone AND f.fday = v.pday
 """
+
+HISTORY_SCAN_SQL = GRID_VIEW_CTES + """
+SELECT zone, period_end, co2, da AS pct_generated_day_ahead, intra AS pct_generated_intraday FROM gview
+WHERE co2 IS NOT NULL OR da IS NOT NULL OR intra IS NOT NULL
+"""
+
+GRID_OUTPUT_COLUMNS_SQL = GRID_METRICS_CTES + """
+SELECT zone, issue_time, period_end, report || '_' || replace(series, ' ', '_') AS name, value FROM filled
+"""
+
+COMPUTED_VS_REPORTED_CO2_SQL = GRID_VIEW_CTES + """,
+computed AS (
+  SELECT zone, make_timestamptz(CAST(floor((epoch_us(period_end) - 3600000000) / 3600000000.0) AS BIGINT)
+                                * 3600000000) AS hour, avg(co2) AS computed
+  FROM gview WHERE co2 IS NOT NULL GROUP BY 1, 2),
+snap_raw AS (SELECT DISTINCT payload_id, zone, fetched_at, body FROM carbon_payloads WHERE json_valid(body)),
+cj AS (SELECT payload_id, zone, fetched_at, CAST(body AS JSON) AS b FROM snap_raw),
+snap AS (
+  SELECT payload_id, zone, fetched_at, date_trunc('second', fetched_at) AS issue_time,
+         try_cast(json_extract_string(b, '$.data.datetime') AS TIMESTAMPTZ) AS period_end,
+         CASE WHEN json_type(b, '$.data.carbonIntensity') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+              THEN CAST(json_extract(b, '$.data.carbonIntensity') AS DOUBLE) END AS ci
+  FROM cj
+  WHERE json_type(b, '$.status') = 'VARCHAR' AND json_extract_string(b, '$.status') = 'ok'
+    AND json_type(b, '$.data') = 'OBJECT'),
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY zone, issue_time ORDER BY fetched_at, payload_id) AS rn FROM snap),
+newest AS (
+  SELECT zone, period_end, ci, row_number() OVER (PARTITION BY zone, period_end ORDER BY issue_time DESC) AS rn
+  FROM firsts WHERE rn = 1),
+matched AS (
+  SELECT c.zone, c.computed, n.ci AS reported FROM computed c
+  JOIN newest n ON n.zone = c.zone AND n.period_end = c.hour AND n.rn = 1
+  WHERE n.ci IS NOT NULL)
+SELECT zone, count(*) AS n, avg(computed - reported) AS bias,
+       CASE WHEN count(*) >= 2 AND stddev_pop(computed) > 0 AND stddev_pop(reported) > 0
+            THEN corr(computed, reported) END AS corr
+FROM matched GROUP BY zone
+"""
+
+LOW_CARBON_CHARGING_HOURS_SQL = GRID_FORECAST_CTES + """,
+fut AS (
+  SELECT zone, issue_time, period_end, step_s,
+         coalesce(slope, 1.0) * share_scoring + coalesce(intercept, 0.0) AS co2_forecast
+  FROM scored WHERE period_end > issue_time),
+f AS (
+  SELECT *, row_number() OVER (PARTITION BY zone, issue_time ORDER BY period_end) AS pos,
+         CAST(floor(10800 / max(step_s) OVER (PARTITION BY zone, issue_time)) AS BIGINT) AS k
+  FROM fut),
+w AS (
+  SELECT a.zone, a.issue_time, a.period_end, a.step_s, a.k, count(*) AS n, count(b.co2_forecast) AS nn,
+         sum(b.co2_forecast) AS s
+  FROM f a JOIN f b ON b.zone = a.zone AND b.issue_time = a.issue_time AND b.pos >= a.pos AND b.pos < a.pos + a.k
+  GROUP BY a.zone, a.issue_time, a.period_end, a.step_s, a.k),
+full_w AS (SELECT *, s / k AS mean_co2 FROM w WHERE k > 0 AND n = k AND nn = k),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY zone, issue_time ORDER BY mean_co2, period_end) AS rn FROM full_w)
+SELECT zone, issue_time, period_end - to_seconds(step_s) AS window_start, mean_co2 FROM best WHERE rn = 1
+"""

@@ -57,6 +57,10 @@ CASES = [
     ("apply_co2_model", grid.apply_co2_model, grid.APPLY_CO2_MODEL_SQL),
     ("fit_co2_model", grid.fit_co2_model, grid.FIT_CO2_MODEL_SQL),
     ("co2_rolling_backfill", grid.co2_rolling_backfill, grid.CO2_ROLLING_BACKFILL_SQL),
+    ("history_scan", grid.history_scan, grid.HISTORY_SCAN_SQL),
+    ("grid_output_columns", grid.grid_output_columns, grid.GRID_OUTPUT_COLUMNS_SQL),
+    ("computed_vs_reported_co2", grid.computed_vs_reported_co2, grid.COMPUTED_VS_REPORTED_CO2_SQL),
+    ("low_carbon_charging_hours", grid.low_carbon_charging_hours, grid.LOW_CARBON_CHARGING_HOURS_SQL),
     ("schema_conform", weather.schema_conform, weather.SCHEMA_CONFORM_SQL),
     ("forecast_error_by_horizon", estimates.forecast_error_by_horizon, estimates.FORECAST_ERROR_BY_HORIZON_SQL),
     ("quantile_coverage", estimates.quantile_coverage, estimates.QUANTILE_COVERAGE_SQL),
