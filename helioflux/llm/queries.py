@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..catalog import read_table
 from .leaks import find_leaks
+from .licences import licence_notices
 from .line_quality import score_documents, train_line_model
 from .mixing import mix_shares
 from .page_text import extract_pages
@@ -37,6 +38,11 @@ def rule_verdicts(spark: SparkSession, base: str) -> DataFrame:
     return judge_documents(read_table(spark, base, "documents"))
 
 
+def licence_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Licence notices in all documents, with their family."""
+    return licence_notices(read_table(spark, base, "documents"))
+
+
 def duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return similar_groups(read_table(spark, base, "documents"))
