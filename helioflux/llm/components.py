@@ -1,11 +1,22 @@
-"""Connected components of a link table by alternating star contraction."""
+"""Session settings, stored tables and connected components for the corpus operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import fresh_dir
+from ..session import ensure_utc, fresh_dir
+
+
+#: Rows that Spark hands to Python at a time.  Texts are large, so few rows keep workers small.
+BATCH_ROWS = "1000"
+
+
+def prepare(spark: SparkSession) -> None:
+    """The session settings that the corpus operators rely on."""
+    ensure_utc(spark)
+    if spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") != BATCH_ROWS:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import ensure_utc
+from .components import prepare
 from .words import PLACES, Words, mix, shingle_sets, texts_of, windows, word_slices, words_of
 
 RADIUS = 7
@@ -169,7 +169,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     have fewer than eight words are too short to tell from chance and are
     not searched.  An empty benchmark finds nothing.
     """
-    ensure_utc(docs.sparkSession)
+    prepare(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, item_id long, similarity double, word long"
     out = docs.sparkSession.createDataFrame([], schema)
@@ -177,7 +177,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch], ids=ids, texts=texts) -> Iterator[pa.RecordBatch]:
             known = Items(texts)
             for batch in batches:
-                for start, _, words in word_slices(pc.utf8_lower(batch.column("text")), max_bytes=2 << 20):
+                for start, _, words in word_slices(pc.utf8_lower(batch.column("text"))):
                     best = known.find(words)
                     if best:
                         own = [start + t for t, _ in best]
@@ -197,7 +197,7 @@ def drop_leaking_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch], texts=texts) -> Iterator[pa.RecordBatch]:
             known = Items(texts)
             for batch in batches:
-                for start, stop, words in word_slices(pc.utf8_lower(batch.column("text")), max_bytes=2 << 20):
+                for start, stop, words in word_slices(pc.utf8_lower(batch.column("text"))):
                     leaking = {text for text, _ in known.find(words)}
                     yield batch.slice(start, stop - start).filter(
                         pa.array([i not in leaking for i in range(stop - start)]))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_utc
+from .components import prepare
 from .rules import in_repeated_windows, lines_of
 from .words import Words, word_slices
 
@@ -176,7 +176,7 @@ def score_documents(docs: DataFrame, model: LineModel) -> DataFrame:
     Reads doc_id and text only.  A null or blank text is scored as one empty
     line.  Repeated rows are scored each by itself.
     """
-    ensure_utc(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

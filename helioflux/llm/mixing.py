@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import ensure_utc
-from .components import stored
+from .components import prepare, stored
 from .totals import running_totals
 from .words import mix, word_slices
 
@@ -161,7 +160,7 @@ def mix_shares(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS) -
     its own.  Rows that share a doc_id are taken each by itself.  The same
     input gives the same mix.
     """
-    ensure_utc(docs.sparkSession)
+    prepare(docs.sparkSession)
     sized = stored(_sized(docs), "sized")
     plan = source_plan(sized, block_words)
     times = draw_slots(plan, seed).groupBy("number", "block").agg(F.count(F.lit(1)).alias("times"))
@@ -194,7 +193,7 @@ def mixed_documents(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WOR
     order, and joins the runs by a line break.  ``n_chars``, if there, is
     counted anew.  Texts without words are never taken.
     """
-    ensure_utc(docs.sparkSession)
+    prepare(docs.sparkSession)
     text_key = F.xxhash64(F.col("text").cast("string"))
     sized = stored(_sized(docs, {"text_key": text_key}), "sized")
     plan = source_plan(sized, block_words)

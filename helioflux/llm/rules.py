@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .components import prepare
 from .words import Words, mix, windows, word_slices
 
 #: Rules in the order of their bits; each is true where a text fails.
@@ -107,6 +108,7 @@ def _measured(docs: DataFrame, carried: list[str], with_text: bool) -> DataFrame
                 yield pa.RecordBatch.from_arrays([*own, *(pa.array(found[m].astype(np.int64)) for m in MEASURES)],
                                                  [*(["row", "text"] if with_text else ["row"]), *MEASURES])
 
+    prepare(docs.sparkSession)
     rows = docs.select(F.struct(*carried).alias("row"), F.col("text").cast("string").alias("text"))
     schema = T.StructType([f for f in rows.schema.fields if with_text or f.name == "row"]
                           + [T.StructField(m, T.LongType()) for m in MEASURES])

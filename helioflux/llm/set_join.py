@@ -26,8 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_utc
-from .components import connected_components, stored
+from .components import connected_components, prepare, stored
 from .words import mix, shingle_sets, word_slices
 
 SHINGLE_WORDS = 5
@@ -323,7 +322,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     input must return its rows in the same order when it is read again, as a
     table does.
     """
-    ensure_utc(docs.sparkSession)
+    prepare(docs.sparkSession)
     texts = stored(shingle_classes(docs), "shingle-classes")
     sets = texts.filter("shared is not null").groupBy("set_id").agg(
         F.first("n_shingles").alias("n_shingles"), F.first("shared").alias("shared"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_utc
+from .components import prepare
 from .totals import running_totals
 
 #: Bytes that each document takes in a shard besides its text: its length and its id's share of an index.
@@ -23,7 +23,7 @@ def byte_shards(docs: DataFrame, shards: int) -> DataFrame:
     the middle of its bytes, so a shard differs from the equal share by at
     most one document at each end.  Shards can be empty if documents are few.
     """
-    ensure_utc(docs.sparkSession)
+    prepare(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))

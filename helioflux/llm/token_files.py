@@ -14,8 +14,10 @@ two indexes.  A reader starts with the footer and fetches the blocks it needs.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,16 +27,29 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import ensure_utc, fresh_dir
-from .components import stored
+from ..session import fresh_dir
+from .components import prepare, stored
 
 MAGIC = b"TOKBITS1"
 BLOCK_IDS = 1 << 16
 FOOTER = 6
-#: Pieces of text whose ids a task remembers.
+#: Words whose ids a task remembers.
 MEMORY = 1 << 19
 #: Between two solid characters a space always begins a new token, so texts can be encoded in these pieces.
-_JOINT = re.compile(r"(?<=\S) (?=\S)")
+JOINT = re.compile(r"(?<=\S) (?=\S)")
+RARE_SPACE = re.compile(r"[^\S \n]")
+
+
+def _byte_symbols() -> dict[int, str]:
+    """Byte-level vocabularies write printable Latin-1 bytes as themselves and the others from U+0100 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+BYTE_SYMBOLS = _byte_symbols()
+#: Marks that begin a new token after a letter.
+MARKS = ".,;:!?%&$#*|"
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -57,39 +72,65 @@ def unpack(data: bytes, bits: int, count: int, first: int = 0) -> np.ndarray:
     return ((value >> (at & 7).astype(np.uint64)) & np.uint64(2**bits - 1)).astype("<u4")
 
 
+class Pieces(dict):
+    """The ids of words that follow a space, found when first asked for."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer, self.marks = tokenizer, {"": b""}
+
+    def _merged(self, part: str) -> bytes:
+        symbols = part.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        # letters are one token run, and so are the marks after them, so the merges apply to each directly
+        word = piece.rstrip(MARKS)
+        if word.isalpha():
+            end = piece[len(word):]
+            if end not in self.marks:
+                self.marks[end] = self._merged(end)
+            found = (dict.get(self, word) if end else None) or self._merged(" " + word)
+            if end:
+                self[word] = found
+                found += self.marks[end]
+        else:
+            found = array("I", self.tokenizer.encode(" " + piece, add_special_tokens=False).ids).tobytes()
+        self[piece] = found
+        return found
+
+
 class Encoder:
-    """A tokenizer that remembers the ids of the pieces between spaces."""
+    """A tokenizer that remembers the ids of words."""
 
     def __init__(self, path: str):
+        # Spark runs one task per core, so the tokenizer needs no threads of its own
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, added))) if added else None
-        self.known: dict[str, bytes] = {}
-        # pieces are exact for byte-level vocabularies, which split texts before spaces and change no character
+        self.known = Pieces(self.tokenizer)
+        # words are exact for byte-level vocabularies, which split texts before spaces and change no character
         kind = type(self.tokenizer.pre_tokenizer).__name__
-        self.by_piece = kind == "ByteLevel" and self.tokenizer.normalizer is None \
+        self.by_word = kind == "ByteLevel" and self.tokenizer.normalizer is None \
             and not self.tokenizer.pre_tokenizer.add_prefix_space
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def whole(self, text: str) -> bytes:
+        """The ids that the tokenizer gives for a text in one piece."""
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers."""
-        if not self.by_piece or self.special and self.special.search(text):
-            return self._whole(text)
-        first, *rest = _JOINT.split(text)
-        pieces = [first, *(" " + p for p in rest)]
-        known = self.known
-        new = [p for p in dict.fromkeys(pieces) if p not in known]
-        if new:
-            if len(known) > MEMORY:
-                known.clear()
-                new = list(dict.fromkeys(pieces))
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, pieces))
+        """The same ids, as little-endian unsigned 32-bit integers, word by word where that is exact."""
+        if not self.by_word or self.special and self.special.search(text):
+            return self.whole(text)
+        loose = "  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " " \
+            or RARE_SPACE.search(text)
+        first, *rest = JOINT.split(text) if loose else text.split(" ")
+        if len(self.known) > MEMORY:
+            self.known.clear()
+        return self.whole(first) + b"".join(map(self.known.__getitem__, rest))
 
 
 class Writer:
@@ -97,6 +138,7 @@ class Writer:
 
     def __init__(self, folder: str, name: str, bits: int):
         system, path = fs.FileSystem.from_uri(folder)
+        system.create_dir(path, recursive=True)
         self.out = system.open_output_stream(f"{path}/{name}")
         self.out.write(MAGIC)
         self.bits, self.at, self.count = bits, len(MAGIC), 0
@@ -175,7 +217,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 0) -> tuple
     runs again neither damages nor doubles anything.
     """
     spark = docs.sparkSession
-    ensure_utc(spark)
+    prepare(spark)
     folder = fresh_dir(spark, "tokens")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,9 +226,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 0) -> tuple
         name = f"ids-{task.partitionId():06d}-{task.taskAttemptId()}.bits"
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 writer = writer or Writer(folder, name, encoder.bits)
-                writer.add(doc_id, encoder.encode(text.as_py() or "") + end)
+                writer.add(doc_id, encoder.encode(text or "") + end)
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pydict({"part": [task.partitionId()], "file": [name], "documents":

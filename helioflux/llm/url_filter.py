@@ -13,8 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_utc
-from .components import stored
+from .components import prepare, stored
 
 #: (verdict, host, path): fits the host and its subdomains if the URL's path starts with the path.
 HOST_RULES = (
@@ -92,7 +91,7 @@ def judge_urls(urls: DataFrame, combinations: DataFrame, host_rules: tuple = HOS
     without ``://`` has an empty host and path and is allowed.  Repeated rows
     get equal answers; other columns are ignored.
     """
-    ensure_utc(urls.sparkSession)
+    prepare(urls.sparkSession)
     rows = urls.select("page_id", F.col("url").cast("string").alias("url"))
     index = combinations.select("anchor", F.col("tokens").alias("needed"), "confidence")
     tokens = rows.select("url").distinct().withColumn("tokens", url_tokens(F.col("url")))

@@ -109,7 +109,7 @@ def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Word
     return words
 
 
-def word_slices(column: pa.Array, lower: bool = False, max_bytes: int = 4 << 20) -> Iterator[tuple[int, int, Words]]:
+def word_slices(column: pa.Array, lower: bool = False, max_bytes: int = 1 << 20) -> Iterator[tuple[int, int, Words]]:
     """(first row, row after the last, their words) for runs of whole texts.
 
     Runs hold at most ``max_bytes`` of text, or one longer text, so memory
