@@ -123,7 +123,7 @@ class Items:
         return sum(weight[h] for h in own & other) / sum(weight.get(h, 1.0) for h in own | other)
 
     def find(self, words: Words) -> dict[tuple[int, int], tuple[float, int]]:
-        """(text, item) -> best similarity and the first word of that place."""
+        """(text, item) -> best similarity, and the first word of that place as a negative number."""
         best: dict[tuple[int, int], tuple[float, int]] = {}
         if len(words.hashes) < LEAST_WORDS - STEP + 1:
             return best
@@ -145,8 +145,8 @@ class Items:
                 high = min(low + int(self.length[item]), int(words.first[own + 1])) - SHINGLE_WORDS + 1
                 a, b = np.searchsorted(at, [low, high])
                 score = self.similarity(item, frozenset(shingle[a:b].tolist()))
-                if score >= SIMILARITY:
-                    best[own, item] = max(best.get((own, item), (0.0, 0)), (score, low - int(words.first[own])))
+                if score >= SIMILARITY:  # of equal places the first counts
+                    best[own, item] = max(best.get((own, item), (0.0, 0)), (score, int(words.first[own]) - low))
         return best
 
 
@@ -183,7 +183,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
                         own = [start + t for t, _ in best]
                         yield pa.RecordBatch.from_arrays(
                             [batch.column("doc_id").take(pa.array(own)), pa.array([ids[i] for _, i in best], pa.int64()),
-                             pa.array([s for s, _ in best.values()]), pa.array([w for _, w in best.values()], pa.int64())],
+                             pa.array([s for s, _ in best.values()]), pa.array([-w for _, w in best.values()], pa.int64())],
                             ["doc_id", "item_id", "similarity", "word"])
         out = out.unionByName(rows.mapInArrow(run, schema))
     return out.groupBy("doc_id", "item_id", "similarity", "word").agg(F.count(F.lit(1)).alias("copies")).drop("copies")

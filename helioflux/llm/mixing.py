@@ -164,6 +164,7 @@ def mix_shares(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS) -
     sized = stored(_sized(docs), "sized")
     plan = source_plan(sized, block_words)
     times = draw_slots(plan, seed).groupBy("number", "block").agg(F.count(F.lit(1)).alias("times"))
+    times = times.hint("merge")  # far more rows than Spark expects of the short list of draws
     parts = _parts(sized, plan, block_words).join(times, ["number", "block"], "left")
     words = F.coalesce((F.col("stop") - F.col("start")) * F.col("times"), F.lit(0))
     return parts.groupBy("before_rows", "doc_id", "size", "source_size", "target").agg(
@@ -197,7 +198,7 @@ def mixed_documents(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WOR
     text_key = F.xxhash64(F.col("text").cast("string"))
     sized = stored(_sized(docs, {"text_key": text_key}), "sized")
     plan = source_plan(sized, block_words)
-    parts = _parts(sized, plan, block_words).join(draw_slots(plan, seed), ["number", "block"])
+    parts = _parts(sized, plan, block_words).join(draw_slots(plan, seed).hint("merge"), ["number", "block"])
     taken = parts.groupBy("before_rows", "pass", "doc_id", "text_key", "size").agg(
         F.sum(F.col("stop") - F.col("start")).alias("words"),
         F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
