@@ -200,13 +200,15 @@ def newest_issue(archive: DataFrame, entity: str = "entity") -> DataFrame:
 
 
 def scan_history(view: DataFrame | None, start, fields: list[str], entity_name: str = "entity") -> DataFrame:
-    """Stored latest values at or after ``start``, one double column per field."""
+    """Stored latest values at or after ``start`` (None: all), one double column per field."""
     if view is None:
         spark = SparkSession.getActiveSession()
         schema = T.StructType([T.StructField(entity_name, T.StringType()), T.StructField("period_end", T.TimestampType())]
                               + [T.StructField(f, T.DoubleType()) for f in fields])
         return spark.createDataFrame([], schema)
-    rows = view.filter((F.col("period_end") >= F.lit(start).cast("timestamp")) & F.col("field").isin(fields))
+    rows = view.filter(F.col("field").isin(fields))
+    if start is not None:
+        rows = rows.filter(F.col("period_end") >= F.lit(start).cast("timestamp"))
     wide = rows.groupBy("entity", "period_end").pivot("field", fields).agg(F.first("value"))
     return wide.select(F.col("entity").alias(entity_name), "period_end",
                        *[F.col(f).cast("double").alias(f) for f in fields])

@@ -197,8 +197,11 @@ def match_renewable_series(spark: SparkSession, base: str) -> DataFrame:
 
 
 def screen_intraday(spark: SparkSession, base: str) -> DataFrame:
-    """Issues whose intraday renewables show too many suspicious zeros are flagged."""
-    return g.screen_intraday(report_rows(spark, base), catalog.read_table(spark, base, "grid_zones"))
+    """Every issue, flagged if its intraday renewables show too many suspicious zeros; without any it is not."""
+    rows = report_rows(spark, base)
+    flags = g.screen_intraday(rows, catalog.read_table(spark, base, "grid_zones"))
+    issues = rows.select(*ISSUE).distinct().join(flags, list(ISSUE), "left")
+    return issues.select(*ISSUE, F.coalesce("dropped", F.lit(False)).alias("dropped"))
 
 
 def _surviving_all(spark: SparkSession, base: str) -> DataFrame:
@@ -426,14 +429,13 @@ def low_carbon_charging_hours(spark: SparkSession, base: str, hours: int = 3) ->
 
 def history_scan(spark: SparkSession, base: str, start=None,
                  fields=("co2", "pct_generated_day_ahead", "pct_generated_intraday")) -> DataFrame:
-    """Stored latest grid values of chosen fields from ``start`` on, one column per field."""
+    """Stored latest grid values of chosen fields from ``start`` on (None: all), one column per field."""
     from ..operators import store
     metrics = grid_co2_forecast(spark, base)
     view = metric_view_long(metrics).select(F.lit("grid").alias("source"), F.col("zone").alias("entity"),
                                             "period_end", "field", "value", "issue_time")
     path = f"{store.fresh_dir(spark, 'grid-view')}/view"
     view.write.mode("overwrite").partitionBy("source").parquet(path)
-    start = start if start is not None else "1990-01-01 00:00:00"
     wide = store.scan_history(spark.read.parquet(path), start, list(fields), entity_name="zone")
     return wide.filter(F.greatest(*[F.col(f).isNotNull().cast("int") for f in fields]) == 1)
 
@@ -558,7 +560,7 @@ s AS (
   SELECT zone, fetched_at, series, count(intra) AS n, count(*) FILTER (WHERE intra = 0 AND da > 0) AS zeros
   FROM l WHERE local_day = last_day GROUP BY zone, fetched_at, series),
 f AS (SELECT zone, fetched_at, bool_or(n > 0 AND zeros > 0.3 * n) AS dropped FROM s GROUP BY zone, fetched_at),
-issues AS (SELECT DISTINCT zone, fetched_at FROM intra)
+issues AS (SELECT DISTINCT zone, fetched_at FROM r)
 SELECT i.zone, i.fetched_at AS issue_time, coalesce(f.dropped, false) AS dropped
 FROM issues i LEFT JOIN f ON f.zone = i.zone AND f.fetched_at = i.fetched_at
 """

@@ -221,9 +221,9 @@ def power_cec(spark: SparkSession, base: str) -> DataFrame:
 
 
 def combine_arrays(spark: SparkSession, base: str, storage: str = "both") -> DataFrame:
-    """Per-array power and site sums (``storage`` 'sum', 'individual' or 'both')."""
+    """Per-array PVWatts power and site sums (``storage`` 'sum', 'individual' or 'both')."""
     per_array = per_array_power(spark, base)
-    individual = per_array.select("site_id", "array_id", "issue_time", "period_end", "dc", "ac")
+    individual = per_array.filter(F.lower("arr_system_model") == "pvwatts").select("site_id", "array_id", "issue_time", "period_end", "dc", "ac")
     sums = solar.site_totals(per_array, ROW_KEY, []).select(
         "site_id", F.lit(None).cast("string").alias("array_id"), "issue_time", "period_end", "dc", "ac")
     storage = storage.lower()

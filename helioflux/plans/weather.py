@@ -329,8 +329,8 @@ def schema_conform(spark: SparkSession, base: str) -> DataFrame:
     """Fit element-named bulletin batches to the archive's frozen weather schema.
 
     The batch is the long parse pivoted to one column per element name,
-    renamed to canonical names where a mapping exists.  Dropped column names
-    are reported on the returned DataFrame's ``dropped_columns`` attribute.
+    renamed to canonical names where a mapping exists.  The batch's names
+    of dropped columns are reported on the returned DataFrame's ``dropped_columns`` attribute.
     """
     from pyspark.sql.types import _parse_datatype_string
     parsed = mosmix.parse_mosmix(landed_bulletins(spark, base))
@@ -344,7 +344,8 @@ def schema_conform(spark: SparkSession, base: str) -> DataFrame:
         else:
             cols.append(F.col(c))
     conformed, dropped = store.conform_to_table(wide.select(*cols), _parse_datatype_string(FROZEN_WEATHER_SCHEMA))
-    conformed.dropped_columns = dropped
+    elements = {col: el for el, (col, _) in renames.items()}
+    conformed.dropped_columns = [elements.get(c, c) for c in dropped]
     return conformed
 
 
