@@ -68,17 +68,21 @@ def irradiance_disc(df: DataFrame, use_pressure: bool = True) -> DataFrame:
 
 
 def irradiance_erbs(df: DataFrame) -> DataFrame:
-    """Erbs decomposition: diffuse fraction from kt, DNI from the remainder."""
-    df = df.withColumn("_i0_disc", extraterrestrial(F.col("period_end"), SOLAR_CONSTANT_DISC))
-    df = df.withColumn("kt", F.when(F.col("ghi").isNotNull(),
-                                    irr.clearness_index(F.col("ghi"), F.col("zenith"), F.col("_i0_disc"))))
-    df = df.withColumn("dhi", irr.erbs_fraction(F.col("kt")) * F.col("ghi"))
-    df = df.withColumn("dni", F.when(F.col("zenith") >= _lit(90.0), _lit(0.0))
-                       .otherwise((F.col("ghi") - F.col("dhi")) / cosd(F.col("zenith"))))
-    return df.drop("_i0_disc")
+    """Erbs decomposition: diffuse fraction from kt, DNI from the remainder.
+
+    With the sun at more than 87 degrees from the zenith all of ``ghi`` is
+    diffuse.  Without ``ghi`` every output is NULL.
+    """
+    ghi, low = F.col("ghi"), F.col("zenith") > _lit(87.0)
+    df = df.withColumn("_i0_erbs", extraterrestrial(F.col("period_end")))
+    df = df.withColumn("kt", F.when(ghi.isNotNull(), irr.clearness_index(ghi, F.col("zenith"), F.col("_i0_erbs"))))
+    df = df.withColumn("dhi", F.when(low, ghi).otherwise(irr.erbs_fraction(F.col("kt")) * ghi))
+    df = df.withColumn("dni", F.when(ghi.isNull(), _null_d()).when(low, _lit(0.0))
+                       .otherwise((ghi - F.col("dhi")) / cosd(F.col("zenith"))))
+    return df.drop("_i0_erbs")
 
 
-def clear_sky(df: DataFrame, model: Column | str = "simplified_solis", linke: float = 3.0,
+def clear_sky(df: DataFrame, model: Column | str = "simplified_solis", linke: Column | float = 3.0,
               prefix: str = "cs_") -> DataFrame:
     """Clear-sky GHI, DNI, DHI by Ineichen (Linke turbidity) or simplified Solis.
 
@@ -94,7 +98,7 @@ def clear_sky(df: DataFrame, model: Column | str = "simplified_solis", linke: fl
         "_cs_am": airmass_kasten_young(c("apparent_zenith")),
     })
     ine = irr.ineichen(c("apparent_zenith"), c("_cs_am") * c("_cs_press") / _lit(101325.0), c("altitude"),
-                       c("_cs_i0"), _lit(linke))
+                       c("_cs_i0"), linke if isinstance(linke, Column) else _lit(linke))
     df = df.withColumns({"_cs_ine_ghi": F.coalesce(ine["ghi"], _lit(0.0)),
                          "_cs_ine_dni": F.coalesce(ine["dni"], _lit(0.0))})
     sol = irr.simplified_solis(c("apparent_zenith"), c("_cs_press"), c("_cs_i0"))
@@ -352,7 +356,7 @@ def _dirint_dni(df: DataFrame, coeffs: DataFrame, order_keys: list[str], ghi: st
     binned = dirint_bins(df, order_keys, ghi, use_pressure, prefix)
     table = coeffs.select(F.col("kt_bin").alias(f"{prefix}_kt_bin"), F.col("zenith_bin").alias(f"{prefix}_zenith_bin"),
                           F.col("delta_kt_bin").alias(f"{prefix}_delta_bin"),
-                          F.col("water_bin").alias(f"{prefix}_water_bin"), F.col("coeff").alias(f"{prefix}_coeff"))
+                          F.col("water_bin").alias(f"{prefix}_water_bin"), F.col("coefficient").alias(f"{prefix}_coeff"))
     keys = [f"{prefix}_kt_bin", f"{prefix}_zenith_bin", f"{prefix}_delta_bin", f"{prefix}_water_bin"]
     # The coefficient table has a fixed size (6 x 6 x 7 x 5 entries): a broadcast lookup.
     out = binned.join(F.broadcast(table), keys, "left")
@@ -365,7 +369,7 @@ def irradiance_dirint(df: DataFrame, coeffs: DataFrame, order_keys=("site_id", "
                       use_pressure: bool = False) -> DataFrame:
     """DIRINT: DISC direct irradiance times the coefficient of its kt', zenith, delta-kt' and water bins.
 
-    ``coeffs`` holds (kt_bin, zenith_bin, delta_kt_bin, water_bin, coeff)
+    ``coeffs`` holds (kt_bin, zenith_bin, delta_kt_bin, water_bin, coefficient)
     with 1-based bins.  Standard pressure unless ``use_pressure``.  Adds
     ``dni`` and ``dhi = ghi - dni cos z``.
     """
@@ -374,10 +378,11 @@ def irradiance_dirint(df: DataFrame, coeffs: DataFrame, order_keys=("site_id", "
             .withColumn("dhi", F.col("ghi") - F.col("dni") * cosd(F.col("zenith"))).drop("_di_dni"))
 
 
-def irradiance_dirindex(df: DataFrame, coeffs: DataFrame, order_keys=("site_id", "issue_time")) -> DataFrame:
+def irradiance_dirindex(df: DataFrame, coeffs: DataFrame, order_keys=("site_id", "issue_time"),
+                        linke: Column | float = 3.0) -> DataFrame:
     """DIRINDEX: Ineichen clear-sky DNI scaled by DIRINT(ghi) / DIRINT(clear-sky ghi), at the row's pressure."""
     keys = list(order_keys)
-    cs = clear_sky(df, "ineichen", prefix="_dx_cs_")
+    cs = clear_sky(df, "ineichen", linke, prefix="_dx_cs_")
     measured = _dirint_dni(cs, coeffs, keys, "ghi", True, "_dm")
     both = _dirint_dni(measured, coeffs, keys, "_dx_cs_ghi", True, "_dc")
     ratio = F.try_divide(F.col("_dm_dni"), F.col("_dc_dni"))

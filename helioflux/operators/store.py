@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from ..session import checkpoint_root, fresh_dir
 
 __all__ = ["append_issues", "append_quarantine", "conform_to_table", "export_csv", "fresh_dir", "last_issue_time",
-           "latest_values", "log_ingest", "newest_issue", "read_export", "read_view", "scan_history", "to_long",
+           "latest_values", "load_issues", "log_ingest", "new_issues", "newest_issue", "read_export", "read_view", "scan_history", "to_long",
            "upsert_current"]
 
 ISSUE_KEY = ["source", "entity", "issue_time"]
@@ -44,12 +44,11 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None =
         return None
 
 
-def append_issues(batch: DataFrame, path: str, row_key: list[str] | None = None) -> DataFrame:
-    """Append the issues of ``batch`` not yet in the archive at ``path``.
+def new_issues(batch: DataFrame, path: str, row_key: list[str] | None = None) -> DataFrame:
+    """The rows of ``batch`` whose issues are not yet in the archive at ``path``.
 
     ``batch`` carries source, entity, issue_time and its measures; rows
-    repeating ``row_key`` within the batch count once.  Creates the archive
-    on first use.  Returns the rows that were appended.
+    repeating ``row_key`` within the batch count once.
     """
     spark = batch.sparkSession
     row_key = row_key or [*ISSUE_KEY, "period_end"]
@@ -64,11 +63,36 @@ def append_issues(batch: DataFrame, path: str, row_key: list[str] | None = None)
     else:
         new_rows = batch
     checkpoint_root(spark)
-    new_rows = new_rows.checkpoint(eager=True)
+    return new_rows.checkpoint(eager=True)
+
+
+def append_issues(batch: DataFrame, path: str, row_key: list[str] | None = None) -> DataFrame:
+    """Append the new issues of ``batch`` to the archive at ``path`` and return their rows.
+
+    Creates the archive on first use.
+    """
+    new_rows = new_issues(batch, path, row_key)
     new_rows.write.mode("append").partitionBy("source", "issue_date").parquet(path)
     return new_rows
 
 
+def load_issues(batch: DataFrame, out: str, fields: list[str], export: bool = False) -> DataFrame:
+    """Bring the new issues of ``batch`` into all stores below ``out`` and return their rows.
+
+    ``fields`` go to the latest-value view ``current``, one row per issue to
+    ``ingest_log`` and, with ``export``, one gzip CSV per issue to ``csv``.
+    The archive is written last: it says which issues are done, so a run that
+    fails before is made up for by the next one.
+    """
+    rows = new_issues(batch, f"{out}/archive")
+    upsert_current(to_long(rows, None, "entity", fields), f"{out}/current")
+    log_ingest(rows, f"{out}/ingest_log")
+    if export:
+        export_csv(rows.drop("issue_date"), f"{out}/csv", None, "entity")
+    rows.write.mode("append").partitionBy("source", "issue_date").parquet(f"{out}/archive")
+    return rows
+
+
 def append_quarantine(rejected: DataFrame, path: str, key: list[str]) -> DataFrame:
     """Append rejected inputs (with a ``reason`` column) not yet set aside at ``path``."""
     spark = rejected.sparkSession
@@ -157,15 +181,15 @@ def issue_label(ts) -> F.Column:
     return F.date_format(ts, "yyyy-MM-dd_HH-mm")
 
 
-def export_csv(df: DataFrame, path: str, source: str, entity: str) -> None:
+def export_csv(df: DataFrame, path: str, source: str | None, entity: str) -> None:
     """One gzip CSV with header per (source, entity, issue), labelled to the minute.
 
     Rows of one issue are hash-partitioned into one task, so each partition
     folder holds exactly one file.  Folders of the exported issues are
     replaced (dynamic partition overwrite), so exporting an issue again
-    leaves one file, not two.
+    leaves one file, not two.  Without ``source`` the rows name their own.
     """
-    out = df.withColumns({"source": F.lit(source), "issue_label": issue_label(F.col("issue_time"))})
+    out = df.withColumns({"source": F.col("source") if source is None else F.lit(source), "issue_label": issue_label(F.col("issue_time"))})
     (out.repartition("source", entity, "issue_label")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source", entity, "issue_label")
      .option("header", True).option("compression", "gzip")

@@ -1,121 +1,59 @@
 """Issue throttling: keep an issue only when enough minutes have passed since
 the last *kept* issue of the same entity.
 
-The rule compares with the last kept issue, not the previous one, so it is
-not a plain ``lag``.  Issues of an entity are first cut into *segments*
-wherever the rounded gap to the previous issue exceeds the limit: such an
-issue is always kept (the last kept issue is never later than the previous
-one), so segments are independent and each starts with a kept issue.
-
-* A segment of at most ``max_fold`` issues is decided in one row: its
-  sorted issue times are folded with ``aggregate`` in the JVM.
-* A longer segment (a feed polled faster than the limit for a long time)
-  is never gathered into one value.  Each issue's *successor* is the first
-  later issue of the segment whose rounded elapsed minutes exceed the
-  limit; issues and "probe" rows at issue time + threshold are sorted
-  together and a running ``last(ignorenulls)`` in reverse order hands each
-  probe the next issue after it (a spillable window, no arrays).  The kept
-  issues are the chain segment start -> successor -> successor ..., which
-  is followed by pointer doubling: each round joins the reached issues with
-  the jump table and squares the table, so a chain of length L takes about
-  log2(L) rounds of equi-joins, each checkpointed to the shared folder.
+The rule compares with the last kept issue, not the previous one, so it is a
+walk along each entity's issues and not a ``lag``.  Issues are sorted by
+entity and time, and each task walks its sorted rows batch by batch.  All it
+remembers is the last kept issue, so an entity may have any number of issues.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from ..functions.timefns import elapsed_minutes_half_even, micros
-from ..session import checkpoint_root
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-def _threshold_us(limit_minutes: int) -> int:
-    """Elapsed microseconds at which rounded minutes first may exceed the limit (limit + 0.5 min)."""
-    return int((limit_minutes + 0.5) * 60_000_000)
+from ..functions.timefns import micros
 
 
-def successors(issues: DataFrame, limit_minutes: int, keys: list[str], time_col: str) -> DataFrame:
-    """(keys, t, next_t): the first later issue whose rounded elapsed minutes exceed the limit.
+def least_gap_us(limit_minutes: int) -> int:
+    """The smallest gap in microseconds that, in minutes rounded half to even, exceeds the limit.
 
-    Exactly ``limit + 0.5`` minutes rounds half to even: up when the limit
-    is odd, down when it is even, so the probe sorts before or after an
-    issue at that exact instant accordingly.
+    ``limit + 0.5`` minutes round up if the limit is odd and down if it is even.
     """
-    thr = _threshold_us(limit_minutes)
-    probe_first = limit_minutes % 2 == 1
-    t_us = micros(F.col(time_col))
-    real = issues.select(*keys, t_us.alias("_at"), F.lit(1 if probe_first else 0).alias("_kind"),
-                         F.col(time_col).alias("_issue"), F.lit(None).cast("timestamp").alias("_origin"))
-    probes = issues.select(*keys, (t_us + F.lit(thr)).alias("_at"), F.lit(0 if probe_first else 1).alias("_kind"),
-                           F.lit(None).cast("timestamp").alias("_issue"), F.col(time_col).alias("_origin"))
-    w = (Window.partitionBy(*keys).orderBy(F.col("_at").desc(), F.col("_kind").desc())
-         .rowsBetween(Window.unboundedPreceding, 0))
-    ordered = real.unionByName(probes).withColumn("_next", F.last("_issue", ignorenulls=True).over(w))
-    return ordered.filter(F.col("_origin").isNotNull()).select(
-        *keys, F.col("_origin").alias("t"), F.col("_next").alias("next_t"))
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def _fold_segments(marked: DataFrame, keys: list[str], time_col: str, limit_minutes: int) -> DataFrame:
-    """Kept flags of bounded segments by a fold over each segment's sorted times."""
-    segs = marked.groupBy(*keys).agg(F.sort_array(F.collect_list(time_col)).alias("_times"))
-    init = F.struct(F.lit(None).cast("timestamp").alias("last"), F.array().cast("array<timestamp>").alias("kept"))
-
-    def step(acc, t):
-        keep = acc["last"].isNull() | (elapsed_minutes_half_even(t, acc["last"]) > F.lit(limit_minutes))
-        return F.when(keep, F.struct(t.alias("last"), F.array_append(acc["kept"], t).alias("kept"))).otherwise(acc)
-
-    folded = segs.select(*keys, "_times", F.aggregate("_times", init, step)["kept"].alias("_kept"))
-    return folded.select(*keys, F.explode("_times").alias(time_col), "_kept").select(
-        *keys, time_col, F.array_contains("_kept", F.col(time_col)).alias("kept"))
-
-
-def _chain_segments(marked: DataFrame, keys: list[str], time_col: str, limit_minutes: int) -> DataFrame:
-    """Kept flags of long segments by pointer doubling along the successor chain."""
-    base = _checkpointed(marked.select(*keys, time_col))
-    jump = _checkpointed(successors(base, limit_minutes, keys, time_col))
-    reached = base.groupBy(*keys).agg(F.min(time_col).alias("t"))
-    while True:
-        # every reached issue jumps 2^k steps ahead along its chain; along a
-        # chain times only grow, so a step never lands on a reached issue
-        new = _checkpointed(reached.join(jump, [*keys, "t"], "inner")
-                            .select(*keys, F.col("next_t").alias("t")).filter(F.col("t").isNotNull()))
-        if new.isEmpty():
-            break
-        reached = reached.unionByName(new)
-        # square the jump table: next_t becomes the successor 2^(k+1) steps ahead
-        a, b = jump.alias("a"), jump.alias("b")
-        cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys] + [F.col("a.next_t") == F.col("b.t")]
-        jump = _checkpointed(a.join(b, cond, "left").select(
-            *[F.col(f"a.{k}").alias(k) for k in keys], F.col("a.t").alias("t"), F.col("b.next_t").alias("next_t")))
-    kept = reached.select(*keys, F.col("t").alias(time_col), F.lit(True).alias("kept"))
-    return (base.join(kept, [*keys, time_col], "left")
-            .select(*keys, time_col, F.coalesce(F.col("kept"), F.lit(False)).alias("kept")))
+    return limit_minutes * 60_000_000 + 30_000_000 + (limit_minutes % 2 == 0)
 
 
 def throttle_issues(issues: DataFrame, limit_minutes: int, entity: str = "entity",
-                    time_col: str = "issue_time", force: bool = False, max_fold: int = 4096) -> DataFrame:
-    """(entity, issue_time, kept) for the distinct issues of each entity."""
-    base = issues.select(entity, time_col).filter(F.col(time_col).isNotNull()).dropDuplicates()
+                    time_col: str = "issue_time", force: bool = False) -> DataFrame:
+    """(entity, issue_time, kept) for the distinct issues of each entity; ``force`` keeps all.
+
+    Issues without a time are left out.  Issues without an entity count as
+    those of one entity.
+    """
+    base = issues.select(entity, time_col).filter(F.col(time_col).isNotNull()).distinct()
     if force:
         return base.withColumn("kept", F.lit(True))
-    w = Window.partitionBy(entity).orderBy(time_col)
-    prev = F.lag(time_col).over(w)
-    marked = base.withColumn("_reset", (prev.isNull() | (elapsed_minutes_half_even(F.col(time_col), prev)
-                                                         > F.lit(limit_minutes))).cast("int"))
-    marked = marked.withColumn("_seg", F.sum("_reset").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    marked = _checkpointed(marked.withColumn("_n", F.count("*").over(Window.partitionBy(entity, "_seg"))))
-    keys = [entity, "_seg"]
-    out = _fold_segments(marked.filter(F.col("_n") <= max_fold), keys, time_col, limit_minutes)
-    long_segments = marked.filter(F.col("_n") > max_fold)
-    if not long_segments.isEmpty():
-        out = out.unionByName(_chain_segments(long_segments, keys, time_col, limit_minutes))
-    return out.select(entity, time_col, "kept")
+    gap = least_gap_us(limit_minutes)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        started, owner, last = False, None, 0
+        for batch in batches:
+            kept = []
+            for name, at in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                keep = not started or name != owner or at - last >= gap
+                if keep:
+                    started, owner, last = True, name, at
+                kept.append(keep)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(kept, pa.bool_())], ["entity", "at", "kept"])
+
+    rows = base.select(F.col(entity).alias("entity"), micros(F.col(time_col)).cast("long").alias("at"))
+    schema = T.StructType([*rows.schema.fields, T.StructField("kept", T.BooleanType())])
+    walked = rows.repartition("entity").sortWithinPartitions("entity", "at").mapInArrow(walk, schema)
+    return walked.select(F.col("entity").alias(entity), F.timestamp_micros("at").alias(time_col), "kept")
 
 
 def kept_issues(issues: DataFrame, limit_minutes: int, entity: str, time_col: str = "issue_time") -> DataFrame:

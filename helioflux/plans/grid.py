@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import catalog
-from ..functions.timefns import add_seconds
+from ..functions.timefns import add_seconds, micros
 from ..operators import co2 as co2ops
 from ..operators import grid as g
 from ..operators.throttle import kept_issues
@@ -235,9 +235,9 @@ def fill_prices(spark: SparkSession, base: str) -> DataFrame:
 
 
 def interpolate_series(spark: SparkSession, base: str) -> DataFrame:
-    """Aligned series with short gaps filled linearly by row position."""
-    filled = filled_long(labelled_long(_surviving_all(spark, base)))
-    return filled.filter(F.col("report") != "prices").select(*ISSUE, "period_end", "report", "series", "value")
+    """Every aligned series, prices too, with short gaps filled linearly by row position."""
+    filled = g.interpolate_series(labelled_long(_surviving_all(spark, base)))
+    return filled.select(*ISSUE, "period_end", "report", "series", "value")
 
 
 def latest_emission_factors(spark: SparkSession, base: str) -> DataFrame:
@@ -281,6 +281,27 @@ def apply_co2_model(spark: SparkSession, base: str) -> DataFrame:
     return grid_co2_forecast(spark, base).select(*ISSUE, "period_end", "co2_forecast", "model_fitted")
 
 
+def restatements(metrics: DataFrame) -> DataFrame:
+    """How far the CO2 intensity of earlier issues lies from the newest issue's, by zone and age in hours.
+
+    ``metrics`` has one row per (zone, issue_time, period_end) with ``co2``;
+    rows without it are left out.  A period that one issue covers gives nothing.
+    """
+    rows = metrics.filter(F.col("co2").isNotNull())
+    newest = F.max(F.struct("issue_time", "co2")).over(Window.partitionBy("zone", "period_end"))
+    earlier = rows.withColumn("_newest", newest).filter(F.col("issue_time") < F.col("_newest.issue_time"))
+    age = F.floor((micros(F.col("issue_time")) - micros(F.col("period_end"))) / F.lit(3_600_000_000))
+    change = F.col("_newest.co2") - F.col("co2")
+    return earlier.groupBy("zone", age.cast("long").alias("age_h")).agg(
+        F.count("*").alias("n"), F.avg(change).alias("bias"), F.avg(F.abs(change)).alias("mean_change"),
+        F.max(F.abs(change)).alias("max_change"))
+
+
+def co2_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """How much a period's CO2 intensity still changes as later issues restate it, to tell when it is final."""
+    return restatements(_metrics(spark, base))
+
+
 def grid_view(spark: SparkSession, base: str) -> DataFrame:
     """Latest-value view of grid metrics over the whole table, one wide row per zone and period."""
     return metric_view_wide(grid_co2_forecast(spark, base))
@@ -787,7 +808,7 @@ SELECT zone, issue_time, period_end, CASE WHEN period_end <= last_obs THEN carri
 INTERPOLATE_SERIES_SQL = GRID_CHAIN_CTES + """,
 o AS (
   SELECT *, row_number() OVER (PARTITION BY zone, issue_time, report, series ORDER BY period_end) AS pos
-  FROM labelled WHERE report <> 'prices'),
+  FROM labelled),
 nb AS (
   SELECT *,
          last_value(CASE WHEN value IS NOT NULL THEN pos END IGNORE NULLS) OVER (

@@ -152,6 +152,18 @@ def irradiance_erbs(spark: SparkSession, base: str) -> DataFrame:
     return solar.irradiance_erbs(bulletin_site_weather(spark, base)).select(*ROW_KEY, "ghi", "dni", "dhi", "kt")
 
 
+def irradiance_dirint(spark: SparkSession, base: str) -> DataFrame:
+    """DISC direct irradiance corrected by dew point and neighbouring hours."""
+    return solar.irradiance_dirint(bulletin_site_weather(spark, base), catalog.read_table(
+        spark, base, "dirint_coeffs")).select(*ROW_KEY, "ghi", "dni", "dhi")
+
+
+def irradiance_dirindex(spark: SparkSession, base: str) -> DataFrame:
+    """Clear-sky direct irradiance scaled by DIRINT on forecast and clear-sky global irradiance."""
+    return solar.irradiance_dirindex(bulletin_site_weather(spark, base), catalog.read_table(
+        spark, base, "dirint_coeffs")).select(*ROW_KEY, "ghi", "dni", "dhi")
+
+
 def owm_site_weather(spark: SparkSession, base: str) -> DataFrame:
     from .weather import owm_weather_ingest
     return site_weather(owm_weather_ingest(spark, base), catalog.pv_sites(spark, base), on="site_id")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .. import catalog
 from ..operators import store
 from ..operators.throttle import throttle_issues
-from ..sources import feeds, mosmix
+from ..sources import bulletin_files, feeds, mosmix
 
 WEATHER_FIELDS = ["temp_air", "temp_dew", "pressure", "wind_speed", "clouds", "ghi"]
 MOSMIX_COLUMNS = ["station", "issue_time", "period_end", *WEATHER_FIELDS, "kt"]
@@ -88,6 +88,27 @@ def mosmix_weather_ingest_job(spark: SparkSession, base: str, out: str) -> dict[
     return {"weather": weather, "appended": appended}
 
 
+def bulletin_file_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Read raw bulletin files into canonical weather and load it into the stores below ``out``.
+
+    Files that cannot be read, and stations with a wrong number of values, go
+    to ``quarantine`` with their reason.  Without ``out`` the stores go to a
+    new folder beside the checkpoints.
+    """
+    out = out or store.fresh_dir(spark, "bulletin-files")
+    blocks = bulletin_files.read_bulletin_files(catalog.read_table(spark, base, "bulletin_files"))
+    parsed = mosmix.tokenised_blocks(blocks.filter("reason is null"), keep=("place",))
+    wrong = parsed.filter(~F.col("counts_ok")).withColumn("reason", F.lit("tokens"))
+    rejected = ["file_name", "fetched_at", "station", "reason"]
+    files = blocks.filter("reason is not null").select(*rejected).unionByName(wrong.select(*rejected))
+    store.append_quarantine(files.withColumn("station", F.coalesce("station", F.lit(""))), f"{out}/quarantine", rejected)
+    weather = mosmix.blocks_to_weather(mosmix.first_delivery(
+        parsed.filter("counts_ok"), order=("fetched_at", "file_name", "place"))).select(*MOSMIX_COLUMNS)
+    store.load_issues(weather.select(F.lit("mosmix").alias("source"), F.col("station").alias("entity"),
+                                     *MOSMIX_COLUMNS[1:]), out, [*WEATHER_FIELDS, "kt"])
+    return weather
+
+
 # ------------------------------------------------------------- JSON feeds
 
 

@@ -77,10 +77,10 @@ def token_value(tok: Column) -> Column:
     return F.when(tok == "-", F.lit(None).cast("double")).otherwise(tok.try_cast("double"))
 
 
-def tokenised_blocks(landed: DataFrame) -> DataFrame:
-    """Landed rows with parsed issue time, token arrays and validity flags."""
+def tokenised_blocks(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Landed rows with parsed issue time, token arrays, validity flags and the columns to ``keep``."""
     return landed.select(
-        "file_name", "fetched_at", "archive_members", "station", "time_steps",
+        "file_name", "fetched_at", "archive_members", "station", "time_steps", *keep,
         iso_utc(F.col("issue_time")).alias("issue_time"),
         F.col("issue_time").alias("issue_text"),
         F.transform("forecasts", lambda f: F.struct(f["element"].alias("element"),
@@ -96,15 +96,15 @@ def accepted_blocks(landed: DataFrame) -> DataFrame:
     return tokenised_blocks(landed).filter(F.col("reason").isNull() & F.col("counts_ok"))
 
 
-def first_delivery(blocks: DataFrame, keys=("station", "issue_time")) -> DataFrame:
-    """One block per (station, issue): the earliest delivery wins.
+def first_delivery(blocks: DataFrame, keys=("station", "issue_time"), order=("fetched_at", "file_name")) -> DataFrame:
+    """One block per (station, issue): the first in ``order`` wins.
 
     A grouped ``min_by`` with map-side partial aggregation: repeated
     deliveries collapse before the shuffle.
     """
     payload = [c for c in blocks.columns if c not in keys]
     return (blocks.groupBy(*keys)
-            .agg(F.min_by(F.struct(*payload), F.struct("fetched_at", "file_name")).alias("_b"))
+            .agg(F.min_by(F.struct(*payload), F.struct(*order)).alias("_b"))
             .select(*keys, "_b.*"))
 
 

@@ -275,13 +275,12 @@ def test_throttle_compares_with_last_kept(spark, limit, times, kept):
     assert got == [minutes_after(s) for s in kept]
 
 
-@pytest.mark.parametrize("max_fold", [4096, 3])
-def test_throttle_matches_a_sequential_loop(spark, max_fold):
+def test_throttle_matches_a_sequential_loop(spark):
     import random
     rnd = random.Random(7)
     times = sorted({rnd.randrange(0, 20 * 3600, 60) + rnd.randrange(0, 60) for _ in range(150)})
     df = spark.createDataFrame([("e", minutes_after(s)) for s in times], "entity string, issue_time timestamp")
-    got = sorted(r.issue_time for r in throttle_issues(df, 13, max_fold=max_fold).filter("kept").collect())
+    got = sorted(r.issue_time for r in throttle_issues(df, 13).filter("kept").collect())
     expect, last = [], None
     for s in times:
         if last is None or round((s - last) / 60.0) > 13:
@@ -290,13 +289,12 @@ def test_throttle_matches_a_sequential_loop(spark, max_fold):
     assert got == expect
 
 
-@pytest.mark.parametrize("max_fold", [4096, 10])
-def test_throttle_dense_polling_keeps_hourly_chain(spark, max_fold):
+def test_throttle_dense_polling_keeps_hourly_chain(spark):
     # issues every 15 minutes for two days: all closer than the limit to their predecessor
     times = [s * 900 for s in range(192)]
     df = spark.createDataFrame([("e", minutes_after(s)) for s in times] + [("f", minutes_after(s + 7)) for s in times],
                                "entity string, issue_time timestamp")
-    got = throttle_issues(df, 58, max_fold=max_fold)
+    got = throttle_issues(df, 58)
     kept_e = sorted(r.issue_time for r in got.filter("kept and entity = 'e'").collect())
     assert kept_e == [minutes_after(s) for s in range(0, 192 * 900, 3600)]
     assert got.count() == 2 * len(times)

@@ -127,7 +127,7 @@ def test_iam_is_one_at_normal_and_zero_behind(spark):
 def unit_dirint_table(spark):
     """A DIRINT table with every coefficient 1 (made up for the test), which reduces DIRINT to DISC."""
     rows = [(k, z, d, w, 1.0) for k in range(1, 7) for z in range(1, 7) for d in range(1, 8) for w in range(1, 6)]
-    return spark.createDataFrame(rows, "kt_bin int, zenith_bin int, delta_kt_bin int, water_bin int, coeff double")
+    return spark.createDataFrame(rows, "kt_bin int, zenith_bin int, delta_kt_bin int, water_bin int, coefficient double")
 
 
 def hours_of_weather(spark):
