@@ -33,7 +33,9 @@ SHINGLE_WORDS = 5
 #: A link needs 100 * intersection >= 80 * union.
 NEED, OF = 4, 5
 #: Shingles and texts that a map task gathers before it hands them on.
-PART_SHINGLES, PART_TEXTS = 1 << 20, 1 << 16
+PART_SHINGLES, PART_TEXTS = 1 << 20, (1 << 16) - 1
+#: Stands for the text of a shingle that several texts of a run have.
+SEVERAL = (1 << 16) - 1
 #: Sets that are compared in one task at a time; larger groups are cut.
 BLOCK_SETS = 512
 #: Columns of the overlap matrix held at a time.
@@ -80,7 +82,10 @@ _ROWS_ARROW = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("s
 def _deal(buckets: int):
     """Deal the shingles of each run of texts out over buckets, one row per run and bucket.
 
-    Equal sets of a run are sent once.  A row of its own describes the texts.
+    Equal sets of a run are sent once, and so is each shingle, with the number
+    of texts that have it: a passage that much of a corpus shares takes one
+    entry per run.  A row of its own describes the texts, and which of them have
+    the shingles that occur in several.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
@@ -91,9 +96,16 @@ def _deal(buckets: int):
             kept = {k: i for i, k in reversed(list(enumerate(names)))}
             slots = [i for i in sorted(kept.values()) if sizes[i]]
             h = np.concatenate([sets[i] for i in slots]) if slots else np.zeros(0, np.uint64)
+            h = h >> np.uint64(16) << np.uint64(16)  # as compared later
             text = np.repeat(np.array(slots, np.uint16), [sizes[i] for i in slots])
             order = np.argsort(h)
             h, text = h[order], text[order]
+            heads = np.flatnonzero(np.diff(h, prepend=~h[:1]))
+            times = np.diff(np.r_[heads, len(h)])
+            several = times > 1
+            owners = text[np.repeat(several, times)]
+            h, text = h[heads], np.where(several, SEVERAL, text[heads]).astype(np.uint16)
+            often = np.minimum(times, SEVERAL).astype(np.uint16)
             # the highest bits choose the bucket, so each bucket is one run of the sorted shingles
             edges = np.array([((b << 64) + buckets - 1) // buckets for b in range(1, buckets)], dtype=np.uint64)
             cuts = np.r_[0, np.searchsorted(h, edges), len(h)]
@@ -103,8 +115,10 @@ def _deal(buckets: int):
                           np.array(names, np.int64))
             n = len(full)
             out = _frame(_SHINGLES_ARROW, [*full, part % buckets], [part] * (n + 1), [True] * n + [False],
-                         [text[cuts[b]: cuts[b + 1]].tobytes() for b in full] + [about],
-                         [_short(h[cuts[b]: cuts[b + 1]]) for b in full] + [b""])
+                         [text[cuts[b]: cuts[b + 1]].tobytes() + often[cuts[b]: cuts[b + 1]][several[cuts[b]: cuts[b + 1]]].tobytes()
+                          for b in full] + [about],
+                         [_short(h[cuts[b]: cuts[b + 1]]) for b in full]
+                         + [_pack(times[several].astype(np.uint32)) + owners.tobytes()])
             part, ids, sizes, names, sets, held = part + 1, [], [], [], [], 0
             return out
 
@@ -125,24 +139,34 @@ def _deal(buckets: int):
     return run
 
 
+def _weights(texts: bytes, n: int) -> np.ndarray:
+    """In how many texts of a run each of its ``n`` shingles occurs."""
+    text = np.frombuffer(texts, np.uint16)
+    weight = np.ones(n, np.int64)
+    weight[text[:n] == SEVERAL] = text[n:]
+    return weight
+
+
 def _count(table: pa.Table) -> pa.Table:
     """Per bucket: which shingles occur in several texts, and in how many."""
     rows = table.to_pylist()
     passed = [r for r in rows if not r["counted"]]
     rows = [r for r in rows if r["counted"]]
     out = [[r["bucket"] for r in passed], [r["part"] for r in passed], [False] * len(passed),
-           [r["texts"] for r in passed], [b""] * len(passed)]
+           [r["texts"] for r in passed], [r["shingles"] for r in passed]]
     if rows:
         h = np.concatenate([_long(r["shingles"]) for r in rows])
+        weight = np.concatenate([_weights(r["texts"], len(r["shingles"]) // 6) for r in rows])
         order = np.argsort(h, kind="stable")
         s = h[order]
         heads = np.flatnonzero(np.r_[True, s[1:] != s[:-1]])
-        times = np.diff(np.r_[heads, len(s)])
+        total = np.minimum(np.add.reduceat(weight[order], heads), 2**32 - 1)
         seen = np.empty(len(h), np.uint32)
-        seen[order] = np.repeat(np.minimum(times, 2**32 - 1), times).astype(np.uint32)
+        seen[order] = np.repeat(total, np.diff(np.r_[heads, len(s)]))
         at = 0
         for r in rows:
-            text, own = np.frombuffer(r["texts"], np.uint16), _long(r["shingles"])
+            own = _long(r["shingles"])
+            text = np.frombuffer(r["texts"], np.uint16, len(own))
             c = seen[at: at + len(own)]
             at += len(own)
             if (keep := c > 1).any():
@@ -158,13 +182,19 @@ def _gather(table: pa.Table) -> pa.Table:
     Shared shingles are in order of rising frequency, the order of all index lists.
     """
     rows = table.to_pylist()
-    ids, has_id, sizes, names = _unpack(next(r["texts"] for r in rows if not r["counted"]),
-                                        np.int64, np.int8, np.int64, np.int64)
+    about = next(r for r in rows if not r["counted"])
+    ids, has_id, sizes, names = _unpack(about["texts"], np.int64, np.int8, np.int64, np.int64)
     shared: dict[int, bytes] = {}
     rows = [r for r in rows if r["counted"]]
     if rows:
         text = np.concatenate([np.frombuffer(r["texts"], np.uint16) for r in rows])
         h, seen = (np.concatenate(x) for x in zip(*(_unpack(r["shingles"], np.uint64, np.uint32) for r in rows)))
+        # a shingle of several texts came back once: deal it out to them, in order of the shingles
+        times = _unpack(about["shingles"], np.uint32)[0]
+        owners = np.frombuffer(about["shingles"], np.uint16, offset=8 + times.nbytes)
+        once, several = np.flatnonzero(text != SEVERAL), np.flatnonzero(text == SEVERAL)
+        pick = np.r_[once, np.repeat(several[np.argsort(h[several])], times)]
+        text, h, seen = np.r_[text[once], owners], h[pick], seen[pick]
         order = np.lexsort((h, seen, text))
         text, h = text[order], h[order]
         cuts = np.searchsorted(text, np.arange(len(ids) + 1))
