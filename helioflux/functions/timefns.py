@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ def micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
+def utc_literal(at: datetime) -> Column:
+    """A naive UTC time as a timestamp, whatever the time zone of the Python process."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp")
+
+
 def from_micros(us: Column) -> Column:
     return F.timestamp_micros(us.cast("long"))
 

@@ -1,5 +1,4 @@
-"""PV array settings: inheritance from the lead array, catalogue lookups and
-combining array outputs per site."""
+"""PV array settings: inheritance from the lead array and catalogue lookups."""
 
 from __future__ import annotations
 
@@ -73,33 +72,3 @@ def attach_components(resolved: DataFrame, components: DataFrame) -> DataFrame:
         "found_module": F.col("module_params").isNotNull(),
         "found_inverter": F.col("inverter_params").isNotNull(),
     })
-
-
-def combine_arrays(per_array: DataFrame, resolved: DataFrame, storage: str = "sum",
-                   keys: tuple[str, ...] = ("issue_time", "period_end")) -> DataFrame:
-    """DC and AC per site ('sum'), per array ('individual') or both.
-
-    A site sum is NULL when any of the site's arrays has a NULL value or no
-    row for that period.  The sum is a grouped aggregation with map-side
-    partial sums; the number of arrays per site comes from the (small)
-    resolved array table.
-    """
-    storage = storage.lower()
-    key = ["site_id", *keys]
-    individual = per_array.select(*key, "array_id", "dc", "ac")
-    if storage == "individual":
-        return individual.select("site_id", "array_id", *keys, "dc", "ac")
-    n_arrays = resolved.groupBy("site_id").agg(F.count("*").alias("_n_arrays"))
-    sums = (individual.groupBy(*key)
-            .agg(F.sum("dc").alias("dc"), F.count("dc").alias("_n_dc"),
-                 F.sum("ac").alias("ac"), F.count("ac").alias("_n_ac"))
-            .join(n_arrays, "site_id", "left")
-            .select(*key, F.lit(None).cast("string").alias("array_id"),
-                    F.when(F.col("_n_dc") == F.col("_n_arrays"), F.col("dc")).alias("dc"),
-                    F.when(F.col("_n_ac") == F.col("_n_arrays"), F.col("ac")).alias("ac")))
-    sums = sums.select("site_id", "array_id", *keys, "dc", "ac")
-    if storage == "sum":
-        return sums
-    if storage == "both":
-        return individual.select("site_id", "array_id", *keys, "dc", "ac").unionByName(sums)
-    raise ValueError(f"storage must be sum, individual or both, not {storage!r}")

@@ -10,14 +10,14 @@ Per aligned period of a zone issue:
   line of ``co2`` on the best share over the previous ``model_days`` days
   of the latest-value view (slope 1, intercept 0 without a fit).
 
-Fits never see the day they score.  Fits by date use per-day sufficient
-statistics (n, sums of x, y, x^2, xy, y^2), so the 7-day windows cost one
-small aggregation instead of a re-scan per day.
+Fits never see the day they score.  All fits come from per-day sums over the
+fit pairs (n, x, y, x^2, xy, y^2), so a window of days costs one small
+aggregation instead of a scan per fit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timefns import add_seconds
@@ -33,11 +33,11 @@ def quarantine_grid_issues(rows: DataFrame, fuel_map: DataFrame) -> DataFrame:
     """(zone, issue_time, reason) for issues whose CO2 intensity cannot be computed.
 
     'no_actuals': no genActual row with a value; 'unknown_type': a genActual
-    production type without a fuel.  fuel_map is a fixed lookup (broadcast).
+    production type without a fuel.
     """
     fuels = fuel_map.filter(F.col("fuel").isNotNull()).select(
         F.col("production_type").alias("series"), F.lit(True).alias("_known"))
-    gen = rows.filter(F.col("report") == "genActual").join(F.broadcast(fuels), "series", "left")
+    gen = rows.filter(F.col("report") == "genActual").join(fuels, "series", "left")
     per_issue = gen.groupBy(*ISSUE).agg(
         F.count("value").alias("_n_values"),
         F.bool_or(F.col("_known").isNull()).alias("_unknown"))
@@ -47,11 +47,6 @@ def quarantine_grid_issues(rows: DataFrame, fuel_map: DataFrame) -> DataFrame:
     return issues.select(*ISSUE, reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def _sum_all_or_null(cond: Column, value: Column) -> tuple[Column, Column]:
-    """Sum of ``value`` over rows matching ``cond`` and the number of NULL terms."""
-    return (F.sum(F.when(cond, value)), F.count_if(cond & value.isNull()), F.count_if(cond))
-
-
 def period_metrics(filled: DataFrame, factors: DataFrame) -> DataFrame:
     """One row per (zone, issue_time, period_end): load, price, co2 and shares.
 
@@ -125,85 +120,80 @@ def best_share(df: DataFrame) -> DataFrame:
     })
 
 
-def _fit_columns(n: Column, sx: Column, sy: Column, sxx: Column, sxy: Column, syy: Column) -> dict[str, Column]:
-    """Least-squares slope, intercept and r2 from sufficient statistics."""
-    sxx_c = sxx - sx * sx / n
-    sxy_c = sxy - sx * sy / n
-    syy_c = syy - sy * sy / n
-    slope = F.try_divide(sxy_c, sxx_c)
-    return {
-        "slope": slope,
-        "intercept": (sy - slope * sx) / n,
-        "r2": F.when(syy_c > 0, F.try_divide(sxy_c * sxy_c, sxx_c * syy_c)).otherwise(F.lit(1.0)),
-    }
+SUMS = ["n", "sx", "sy", "sxx", "sxy", "syy"]
 
 
-def daily_pair_stats(view: DataFrame) -> DataFrame:
-    """Per (zone, UTC day of period_end): sufficient statistics of fit pairs.
+def pair_terms(view: DataFrame) -> DataFrame:
+    """``view`` with what each row adds to the sums of a fit, 0 if it is no pair.
 
-    ``view`` rows carry co2, the shares and step_s.  Pairs need co2, the
-    training share and the day-ahead share.
+    A pair has co2, the training share and the day-ahead share.
     """
-    pairs = best_share(view).filter(F.col("co2").isNotNull() & F.col("share_training").isNotNull()
-                                    & F.col("pct_generated_day_ahead").isNotNull())
-    x = F.col("share_training")
-    y = F.col("co2")
-    return pairs.groupBy("zone", F.to_date("period_end").alias("day")).agg(
-        F.count("*").alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * x).alias("sxx"),
-        F.sum(x * y).alias("sxy"), F.sum(y * y).alias("syy"))
+    df = best_share(view)
+    x, y = F.col("share_training"), F.col("co2")
+    pair = x.isNotNull() & y.isNotNull() & F.col("pct_generated_day_ahead").isNotNull()
+    terms = [F.lit(1.0), x, y, x * x, x * y, y * y]
+    return df.withColumns({c: F.when(pair, t).otherwise(F.lit(0.0)) for c, t in zip(SUMS, terms)})
+
+
+def fits_from_sums(sums: DataFrame, key: list[str]) -> DataFrame:
+    """Least-squares slope, intercept, r2 and n per ``key`` from sums by day.
+
+    No row without more than MIN_PAIRS pairs or with a constant share.
+    """
+    n, sx, sy, sxx, sxy, syy = (F.col(c) for c in SUMS)
+    total = sums.groupBy(*key).agg(*[F.sum(c).alias(c) for c in SUMS])
+    vx, vxy, vy = sxx - sx * sx / n, sxy - sx * sy / n, syy - sy * sy / n
+    fitted = total.filter((n > MIN_PAIRS) & (vx > F.lit(1e-12) * sxx))
+    slope = vxy / vx
+    return fitted.select(*key, slope.alias("slope"), ((sy - slope * sx) / n).alias("intercept"),
+                         F.when(vy > 0, F.try_divide(vxy * vxy, vx * vy)).otherwise(F.lit(1.0)).alias("r2"),
+                         n.cast("long").alias("n"))
 
 
 def fits_by_date(view: DataFrame, model_days: int = 7) -> DataFrame:
     """(zone, fit_date, slope, intercept, r2, n) for every date with a valid fit.
 
     The fit for date D uses pairs with period_end in [D - model_days, D).
-    Each day's statistics feed the ``model_days`` following dates.
+    Each day's sums feed the ``model_days`` following dates.
     """
-    daily = daily_pair_stats(view)
-    spread = daily.select("*", F.explode(F.sequence(F.lit(1), F.lit(model_days))).alias("_k")) \
-        .withColumn("fit_date", F.date_add("day", F.col("_k")))
-    tot = spread.groupBy("zone", "fit_date").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "sxy", "syy"]])
-    c = F.col
-    var_x = c("sxx") - c("sx") * c("sx") / c("n")
-    fitted = tot.filter((c("n") > MIN_PAIRS) & (var_x > F.lit(1e-12) * F.greatest(c("sxx"), F.lit(1e-300))))
-    cols = _fit_columns(c("n").cast("double"), c("sx"), c("sy"), c("sxx"), c("sxy"), c("syy"))
-    return fitted.select("zone", "fit_date", cols["slope"].alias("slope"), cols["intercept"].alias("intercept"),
-                         cols["r2"].alias("r2"), c("n").cast("long").alias("n"))
+    daily = pair_terms(view).groupBy("zone", F.to_date("period_end").alias("day")).agg(
+        *[F.sum(c).alias(c) for c in SUMS])
+    spread = daily.withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(model_days)))).withColumn(
+        "fit_date", F.date_add("day", F.col("_k")))
+    return fits_from_sums(spread, ["zone", "fit_date"])
 
 
 def fits_per_issue(metrics: DataFrame, model_days: int = 7, restate_hours: int = 24) -> DataFrame:
     """Per (zone, issue_time): the fit on the latest-value view of *earlier* issues.
 
     The view as of an issue i is, per period and field, the newest non-NULL
-    value among issues j < i allowed to set it (period_end >= j - 24 h).
-    Only periods in [day(i) - model_days, day(i)) matter, so each stored row
-    meets only the issues of the ``model_days`` days after it: the join is
-    an equi-join on (zone, day) whose fan-out is bounded by issues per day
-    times ``model_days``, independent of data volume.
+    value among issues j < i allowed to set it (period_end >= j - 24 h), and
+    the fit takes its periods in [day(i) - model_days, day(i)).
+
+    An issue changes the view only in the periods that it restates.  So each
+    row gives the change it makes to its day's sums, and an issue looks up the
+    running totals of its ``model_days`` days: the work grows with the rows
+    and the issues, not with their product.
     """
-    hist = (metrics.filter(F.col("period_end") >= add_seconds(F.col("issue_time"), -restate_hours * 3600))
-            .select("zone", F.col("issue_time").alias("j"), "period_end", "step_s", "co2",
-                    "pct_generated_day_ahead", "pct_generated_intraday")
-            .withColumn("day", F.to_date("period_end")))
-    targets = metrics.select(*ISSUE).distinct().select(
-        "zone", F.col("issue_time").alias("i"),
-        F.explode(F.sequence(F.date_sub(F.to_date("issue_time"), model_days),
-                             F.date_sub(F.to_date("issue_time"), 1))).alias("day"))
-    cand = targets.join(hist, ["zone", "day"], "inner").filter(F.col("j") < F.col("i"))
-
-    def newest(c: str) -> Column:
-        return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("j"))).alias(c)
-
-    view = cand.groupBy("zone", "i", "period_end").agg(
-        F.max_by("step_s", "j").alias("step_s"), newest("co2"), newest("pct_generated_day_ahead"),
-        newest("pct_generated_intraday"))
-    pairs = best_share(view).filter(F.col("co2").isNotNull() & F.col("share_training").isNotNull()
-                                    & F.col("pct_generated_day_ahead").isNotNull())
-    x, y = F.col("share_training"), F.col("co2")
-    fits = pairs.groupBy("zone", F.col("i").alias("issue_time")).agg(
-        F.regr_count(y, x).alias("n"), F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"),
-        F.regr_r2(y, x).alias("r2"), F.var_pop(x).alias("_vx"))
-    return fits.filter((F.col("n") > MIN_PAIRS) & (F.col("_vx") > 0)).drop("_vx")
+    period = Window.partitionBy("zone", "period_end").orderBy("issue_time")
+    values = ["co2", "pct_generated_day_ahead", "pct_generated_intraday"]
+    view = metrics.filter(F.col("period_end") >= add_seconds(F.col("issue_time"), -restate_hours * 3600)).select(
+        *ISSUE, "period_end", "step_s",
+        *[F.last(c, ignorenulls=True).over(period.rowsBetween(Window.unboundedPreceding, 0)).alias(c) for c in values])
+    changes = pair_terms(view).select(
+        *ISSUE, F.to_date("period_end").alias("day"),
+        *[(F.col(c) - F.coalesce(F.lag(c).over(period), F.lit(0.0))).alias(c) for c in SUMS])
+    changes = changes.groupBy("zone", "day", "issue_time").agg(*[F.sum(c).alias(c) for c in SUMS])
+    today = F.to_date("issue_time")
+    asking = metrics.select(*ISSUE).distinct().select(
+        *ISSUE, F.explode(F.sequence(F.date_sub(today, model_days), F.date_sub(today, 1))).alias("day"),
+        *[F.lit(0.0).alias(c) for c in SUMS], F.lit(True).alias("_asks"))
+    # an issue asks before its own changes count
+    before = Window.partitionBy("zone", "day").orderBy("issue_time", F.col("_asks").desc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    known = changes.withColumn("_asks", F.lit(False)).unionByName(asking).select(
+        *ISSUE, "_asks", *[F.sum(c).over(before).alias(c) for c in SUMS])
+    return fits_from_sums(known.filter("_asks"), ISSUE)
 
 
 def apply_co2_model(metrics: DataFrame, fits: DataFrame, on: list[str]) -> DataFrame:
@@ -217,18 +207,20 @@ def apply_co2_model(metrics: DataFrame, fits: DataFrame, on: list[str]) -> DataF
     })
 
 
-def rolling_backfill(view: DataFrame, start_date=None, end_date=None, model_days: int = 7) -> DataFrame:
+def rolling_backfill(view: DataFrame, start_date=None, end_date=None, model_days: int = 7,
+                     fits: DataFrame | None = None) -> DataFrame:
     """Rescore every history row of [start_date, end_date] with its day's fit.
 
     A day D is scored only by the fit on [D - model_days, D): no loop over
     days, one grouped pass for the statistics and one join for the scores.
+    ``fits`` are those of ``fits_by_date``, if they are at hand.
     """
     rows = view.withColumn("fit_date", F.to_date("period_end"))
     if start_date is not None:
         rows = rows.filter(F.col("fit_date") >= F.to_date(F.lit(str(start_date))))
     if end_date is not None:
         rows = rows.filter(F.col("fit_date") <= F.to_date(F.lit(str(end_date))))
-    fits = fits_by_date(view, model_days)
+    fits = fits_by_date(view, model_days) if fits is None else fits
     scored = apply_co2_model(rows, fits, ["zone", "fit_date"])
     return scored.select("zone", "period_end", "fit_date",
                          F.coalesce("slope", F.lit(1.0)).alias("slope"),

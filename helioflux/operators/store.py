@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.timefns import add_seconds
 from ..session import checkpoint_root, fresh_dir
 
-__all__ = ["append_issues", "append_quarantine", "conform_to_table", "export_csv", "fresh_dir", "last_issue_time",
+__all__ = ["append_issues", "append_missing", "append_quarantine", "conform_to_table", "export_csv", "fresh_dir", "last_issue_time",
            "latest_values", "load_issues", "log_ingest", "new_issues", "newest_issue", "read_export", "read_view", "scan_history", "to_long",
            "upsert_current"]
 
@@ -76,16 +77,20 @@ def append_issues(batch: DataFrame, path: str, row_key: list[str] | None = None)
     return new_rows
 
 
-def load_issues(batch: DataFrame, out: str, fields: list[str], export: bool = False) -> DataFrame:
+def load_issues(batch: DataFrame, out: str, fields: list[str], export: bool = False,
+                restate_hours: int | None = None) -> DataFrame:
     """Bring the new issues of ``batch`` into all stores below ``out`` and return their rows.
 
     ``fields`` go to the latest-value view ``current``, one row per issue to
     ``ingest_log`` and, with ``export``, one gzip CSV per issue to ``csv``.
+    With ``restate_hours`` an issue sets no value of the view that is older.
     The archive is written last: it says which issues are done, so a run that
     fails before is made up for by the next one.
     """
     rows = new_issues(batch, f"{out}/archive")
-    upsert_current(to_long(rows, None, "entity", fields), f"{out}/current")
+    current = rows if restate_hours is None else rows.filter(
+        F.col("period_end") >= add_seconds(F.col("issue_time"), -restate_hours * 3600))
+    upsert_current(to_long(current, None, "entity", fields), f"{out}/current")
     log_ingest(rows, f"{out}/ingest_log")
     if export:
         export_csv(rows.drop("issue_date"), f"{out}/csv", None, "entity")
@@ -93,10 +98,10 @@ def load_issues(batch: DataFrame, out: str, fields: list[str], export: bool = Fa
     return rows
 
 
-def append_quarantine(rejected: DataFrame, path: str, key: list[str]) -> DataFrame:
-    """Append rejected inputs (with a ``reason`` column) not yet set aside at ``path``."""
-    spark = rejected.sparkSession
-    rows = rejected.dropDuplicates(key)
+def append_missing(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Append the rows whose ``key`` the table at ``path`` does not hold yet, one for each key."""
+    spark = rows.sparkSession
+    rows = rows.dropDuplicates(key)
     existing = read_if_exists(spark, path)
     if existing is not None:
         rows = rows.join(existing.select(*key), key, "left_anti")
@@ -106,6 +111,11 @@ def append_quarantine(rejected: DataFrame, path: str, key: list[str]) -> DataFra
     return rows
 
 
+def append_quarantine(rejected: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Append rejected inputs (with a ``reason`` column) not yet set aside at ``path``."""
+    return append_missing(rejected, path, key)
+
+
 def conform_to_table(batch: DataFrame, schema: T.StructType) -> tuple[DataFrame, list[str]]:
     """Fit a batch to a frozen schema: extra columns dropped, missing ones NULL.
 

@@ -25,15 +25,18 @@ issue (no throttle), after the steps that precede it in the order above.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import catalog
-from ..functions.timefns import add_seconds, micros
+from ..functions.timefns import add_seconds, micros, utc_literal
 from ..operators import co2 as co2ops
 from ..operators import grid as g
+from ..operators import store
 from ..operators.throttle import kept_issues
-from ..session import checkpoint_root
+from ..session import checkpointed
 from ..sources import factors as fx
 
 ISSUE = g.ISSUE
@@ -43,12 +46,6 @@ THROTTLE_MINUTES = 13
 LONG_COLUMNS = [*ISSUE, "report", "series", "series_pos", "period_start", "value"]
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def load_grid_inputs(spark: SparkSession, base: str):
     return (catalog.read_table(spark, base, "grid_reports"), catalog.read_table(spark, base, "grid_zones"),
             catalog.read_table(spark, base, "fuel_map"), catalog.read_table(spark, base, "factor_docs"))
@@ -63,19 +60,17 @@ def kept_report_rows(rows: DataFrame, throttle_minutes: int = THROTTLE_MINUTES)
     return rows.join(kept, ISSUE, "left_semi")
 
 
-def cleaned_long(rows: DataFrame, all_rows: DataFrame, zones: DataFrame) -> DataFrame:
+def cleaned_long(clipped: DataFrame, all_clipped: DataFrame, zones: DataFrame) -> DataFrame:
     """Steps 3-5: surviving long rows (zone, issue_time, report, series, series_pos, period_start, value).
 
-    ``rows`` are the issues to process, ``all_rows`` every landed issue (the
-    coupled zone's prices may come from an issue that is not processed).
+    ``clipped`` has the issues to process, ``all_clipped`` every landed issue
+    (the coupled zone's prices may come from an issue that is not processed).
+    Both hold only rows inside their download window.
     """
-    clipped = g.clip_report_window(rows)
     issues = clipped.select(*ISSUE).distinct()
-    start, end = g.report_window(F.col("issue_time"))
-    prices = (g.attach_prices(issues, g.clip_report_window(all_rows))
-              .filter((F.col("period_start") >= start) & (F.col("period_start") < end))
-              .select(*ISSUE, F.lit("prices").alias("report"), F.lit("price").alias("series"),
-                      F.lit(1).alias("series_pos"), "period_start", F.col("price").alias("value")))
+    prices = g.attach_prices(issues, all_clipped).select(
+        *ISSUE, F.lit("prices").alias("report"), F.lit("price").alias("series"), F.lit(1).alias("series_pos"),
+        "period_start", F.col("price").alias("value"))
     gen = g.fill_generation(g.clean_generation(clipped)).select(
         *ISSUE, F.lit("genActual").alias("report"), "series", "series_pos", "period_start", "value")
     mismatched = g.match_renewable_series(clipped).filter("dropped").select(*ISSUE)
@@ -112,11 +107,11 @@ def emission_factors(zones: DataFrame, fuel_map: DataFrame, factor_docs: DataFra
 def processed_long(raw: DataFrame, zones: DataFrame, fuel_map: DataFrame, throttle: bool = True,
                    quarantine: bool = True) -> DataFrame:
     """Filled long rows of the kept, computable issues (checkpointed)."""
-    all_rows = g.read_grid_reports(raw)
+    all_rows = checkpointed(g.read_grid_reports(raw))  # every branch below starts from the distinct rows
     rows = kept_report_rows(all_rows) if throttle else all_rows
     if quarantine:
         rows = rows.join(co2ops.quarantine_grid_issues(rows, fuel_map).select(*ISSUE), ISSUE, "left_anti")
-    surviving = checkpointed(cleaned_long(rows, all_rows, zones))
+    surviving = checkpointed(cleaned_long(g.clip_report_window(rows), g.clip_report_window(all_rows), zones))
     return checkpointed(filled_long(labelled_long(surviving)))
 
 
@@ -138,29 +133,71 @@ def grid_co2_forecast(spark: SparkSession, base: str, model_days: int = 7) -> Da
     return grid_co2_forecast_from(*load_grid_inputs(spark, base), model_days=model_days)
 
 
-def grid_co2_forecast_job(spark: SparkSession, base: str, out: str) -> DataFrame:
-    """Forecast grid CO2 and feed the stores below ``out``.
+def load_grid_co2(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Forecast grid CO2 and load it into the stores below ``out``.
 
-    Quarantined issues go to ``out/quarantine`` with their reason; metrics
-    are appended per issue to the archive, the latest-value view is upserted
-    with the 24-hour restatement rule, the ingest log is appended and one
-    gzip CSV per zone and issue is exported.
+    Issues whose CO2 cannot be computed go to ``quarantine`` with their
+    reason.  The latest-value view takes what each issue restates, its past
+    24 hours and later.  Without ``out`` the stores go to a new folder beside
+    the checkpoints.
     """
-    from ..operators import store
+    out = out or store.fresh_dir(spark, "grid-co2")
     raw, zones, fuel_map, docs = load_grid_inputs(spark, base)
     kept = kept_report_rows(g.read_grid_reports(raw))
     store.append_quarantine(co2ops.quarantine_grid_issues(kept, fuel_map), f"{out}/quarantine", ISSUE)
     metrics = checkpointed(grid_co2_forecast_from(raw, zones, fuel_map, docs))
     batch = metrics.select(F.lit("grid").alias("source"), F.col("zone").alias("entity"), "issue_time", "period_end",
                            *co2ops.METRIC_FIELDS, "step_s")
-    appended = store.append_issues(batch, f"{out}/archive")
-    restating = appended.filter(F.col("period_end") >= add_seconds(F.col("issue_time"), -86400))
-    store.upsert_current(store.to_long(restating, None, "entity", co2ops.METRIC_FIELDS), f"{out}/current")
-    store.log_ingest(appended, f"{out}/ingest_log")
-    store.export_csv(metrics, f"{out}/csv", "grid", "zone")
+    store.load_issues(batch, out, co2ops.METRIC_FIELDS, export=True, restate_hours=24)
     return metrics
 
 
+RANGE_COLUMNS = ["zone", "period_end", "step_s", "load", "price", "co2", *co2ops.SHARE_COLUMNS]
+
+
+def rows_of_range(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Report rows from a day before ``start`` up to ``end`` as one issue per zone, named after ``end``.
+
+    The last issue with a value decides each value, so the order in which
+    issues landed does not matter.
+    """
+    first = g.round_to_step_half_even(add_seconds(utc_literal(start), -86400), 900)
+    last = g.round_to_step_half_even(utc_literal(end), 900)
+    newest = F.max(F.when(F.col("value").isNotNull(), F.struct("issue_time", "value")))
+    return (rows.filter((F.col("period_start") >= first) & (F.col("period_start") < last))
+            .groupBy("zone", "report", "series", "flow", "period_start")
+            .agg(newest["value"].alias("value"), F.min("series_pos").alias("series_pos"))
+            .withColumn("issue_time", utc_literal(end)))
+
+
+def grid_range_backfill(spark: SparkSession, base: str, start: datetime = datetime(2025, 3, 27),
+                        end: datetime = datetime(2025, 4, 3), out: str | None = None) -> DataFrame:
+    """One continuous grid history per zone between two UTC times, to check a zone before its forecasts are trusted.
+
+    An ``end`` after the midnight that follows the newest download becomes
+    that midnight; a ``start`` after ``end`` is an error.  Zones whose CO2
+    cannot be computed go to ``quarantine`` below ``out``, and ``csv`` has one
+    file per zone with the results and every raw series, one value a row.
+    """
+    if start > end:
+        raise ValueError(f"start {start} is after end {end}")
+    out = out or store.fresh_dir(spark, "grid-range")
+    raw, zones, fuel_map, docs = load_grid_inputs(spark, base)
+    newest = raw.agg(F.date_add(F.to_date(F.max("fetched_at")), 1)).first()[0]
+    if newest is not None:
+        end = min(end, datetime(newest.year, newest.month, newest.day))
+    rows = checkpointed(rows_of_range(g.read_grid_reports(raw), start, end))
+    rejected = store.append_quarantine(co2ops.quarantine_grid_issues(rows, fuel_map), f"{out}/quarantine", ISSUE)
+    kept = rows.join(rejected.select("zone"), "zone", "left_anti")
+    filled = checkpointed(filled_long(labelled_long(checkpointed(cleaned_long(kept, rows, zones)))))
+    metrics = checkpointed(co2ops.period_metrics(filled, emission_factors(zones, fuel_map, docs)))
+    values = [*ISSUE, "period_end"]
+    results = metrics.unpivot(values, RANGE_COLUMNS[3:], "name", "value")
+    store.export_csv(results.unionByName(filled.select(*values, series_name().alias("name"), "value")),
+                     f"{out}/csv", "grid_range", "zone")
+    return metrics.select(*RANGE_COLUMNS)
+
+
 # ------------------------------------------------------------ single steps
 
 
@@ -206,7 +243,7 @@ def screen_intraday(spark: SparkSession, base: str) -> DataFrame:
 
 def _surviving_all(spark: SparkSession, base: str) -> DataFrame:
     raw, zones, _, _ = load_grid_inputs(spark, base)
-    rows = g.read_grid_reports(raw)
+    rows = g.clip_report_window(g.read_grid_reports(raw))
     return checkpointed(cleaned_long(rows, rows, zones))
 
 
@@ -307,24 +344,35 @@ def grid_view(spark: SparkSession, base: str) -> DataFrame:
     return metric_view_wide(grid_co2_forecast(spark, base))
 
 
-def fit_co2_model(spark: SparkSession, base: str, as_of=None, model_days: int = 7) -> DataFrame:
+def stored_fits(view: DataFrame, model_days: int, out: str | None) -> DataFrame:
+    """The view's fits by date; new ones are added to ``fits`` below ``out``, one row per zone, date and window.
+
+    Without ``out`` they go to a new folder beside the checkpoints.
+    """
+    fits = checkpointed(co2ops.fits_by_date(view, model_days))
+    store.append_missing(fits.withColumn("model_days", F.lit(model_days)),
+                         f"{out or store.fresh_dir(view.sparkSession, 'co2-fits')}/fits", ["zone", "fit_date", "model_days"])
+    return fits
+
+
+def fit_co2_model(spark: SparkSession, base: str, as_of=None, model_days: int = 7, out: str | None = None) -> DataFrame:
     """Least-squares fit of CO2 on the best share per zone, per fit date.
 
     With ``as_of`` (a UTC date) only that date's fits; without it, the fit
     of every date the view covers (each on the ``model_days`` before it).
     """
     view = checkpointed(grid_view(spark, base))
-    fits = co2ops.fits_by_date(view, model_days)
+    fits = stored_fits(view, model_days, out)
     if as_of is not None:
         fits = fits.filter(F.col("fit_date") == F.to_date(F.lit(str(as_of))))
     return fits.select("zone", "fit_date", "slope", "intercept", "r2", "n")
 
 
 def co2_rolling_backfill(spark: SparkSession, base: str, start_date=None, end_date=None,
-                         model_days: int = 7) -> DataFrame:
+                         model_days: int = 7, out: str | None = None) -> DataFrame:
     """Rescore the stored view day by day, each day by a fit on the days before it."""
     view = checkpointed(grid_view(spark, base))
-    return co2ops.rolling_backfill(view, start_date, end_date, model_days)
+    return co2ops.rolling_backfill(view, start_date, end_date, model_days, stored_fits(view, model_days, out))
 
 
 def co2_fit_window_residuals(spark: SparkSession, base: str, windows=(7, 14, 21)) -> DataFrame:
@@ -347,14 +395,18 @@ def co2_fit_window_residuals(spark: SparkSession, base: str, windows=(7, 14, 21)
         F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
+def series_name() -> Column:
+    """Name of a raw series in the output: its report and its own name, joined by underscores."""
+    return F.concat(F.col("report"), F.lit("_"), F.regexp_replace(F.col("series"), " ", "_"))
+
+
 def grid_output_columns(spark: SparkSession, base: str, keep_raw: bool = True) -> DataFrame:
     """Grid results in stored shape; with ``keep_raw`` every aligned raw series as long rows."""
     if not keep_raw:
         return grid_co2_forecast(spark, base)
     raw, zones, fuel_map, _ = load_grid_inputs(spark, base)
     filled = processed_long(raw, zones, fuel_map)
-    name = F.concat(F.col("report"), F.lit("_"), F.regexp_replace(F.col("series"), " ", "_"))
-    return filled.select(*ISSUE, "period_end", name.alias("name"), "value")
+    return filled.select(*ISSUE, "period_end", series_name().alias("name"), "value")
 
 
 def metric_view_wide(metrics: DataFrame, restate_hours: int = 24) -> DataFrame:
@@ -451,7 +503,6 @@ def low_carbon_charging_hours(spark: SparkSession, base: str, hours: int = 3) ->
 def history_scan(spark: SparkSession, base: str, start=None,
                  fields=("co2", "pct_generated_day_ahead", "pct_generated_intraday")) -> DataFrame:
     """Stored latest grid values of chosen fields from ``start`` on (None: all), one column per field."""
-    from ..operators import store
     metrics = grid_co2_forecast(spark, base)
     view = metric_view_long(metrics).select(F.lit("grid").alias("source"), F.col("zone").alias("entity"),
                                             "period_end", "field", "value", "issue_time")
@@ -673,8 +724,7 @@ pr AS (
   FROM src s JOIN hp ON hp.zone = s.src_zone AND hp.issue_time = s.src_issue),
 prices AS (
   SELECT pr.zone, pr.issue_time, 'prices' AS report, 'price' AS series, 1 AS series_pos, pr.period_start, pr.value
-  FROM pr JOIN win ON win.zone = pr.zone AND win.issue_time = pr.issue_time
-  WHERE pr.rn = 1 AND epoch_us(pr.period_start) >= win.ws AND epoch_us(pr.period_start) < win.we),
+  FROM pr WHERE pr.rn = 1),
 g AS (
   SELECT zone, issue_time, series, period_start, min(series_pos) AS series_pos,
          max(CASE WHEN coalesce(flow = 'Actual Consumption', false) THEN NULL ELSE value END) AS gen,

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import catalog
-from ..operators import solar
-from ..operators.arrays import RESOLVED_COLUMNS, attach_components as attach_catalogue, combine_arrays as combine
+from ..operators import solar, store
+from ..operators.arrays import RESOLVED_COLUMNS, attach_components as attach_catalogue
 from ..operators.arrays import resolve_arrays as resolve
 from ..functions.sunpos import altitude_to_pressure
-from ..session import checkpoint_root
+from ..session import checkpoint_root, checkpointed
 from ..sources import feeds, mosmix
 
 POWER_COLUMNS = ["site_id", "issue_time", "period_end", "model", "ghi", "dni", "dhi", "zenith", "dc", "ac"]
@@ -79,23 +79,18 @@ def fleet_power_forecast(spark: SparkSession, base: str, model: str = "disc") ->
     return forecast_power(mosmix.mosmix_weather(landed), sites, arrays, model)
 
 
-def fleet_power_forecast_job(spark: SparkSession, base: str, out: str) -> DataFrame:
-    """Forecast power and feed the stores below ``out``.
+def load_fleet_power(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Forecast power and load it into the stores below ``out``.
 
-    New issues go to the power archive, DC fields to the latest-value view,
-    and one gzip CSV per site and issue to ``out/csv``.
+    New issues go to the power archive, their DC to the latest-value view, and
+    each site and issue to a gzip CSV.  Without ``out`` the stores go to a new
+    folder beside the checkpoints.
     """
-    from ..operators import store
-    power = fleet_power_forecast(spark, base)
+    power = checkpointed(fleet_power_forecast(spark, base))
     batch = power.select(F.lit("power").alias("source"), F.col("site_id").cast("string").alias("entity"),
-                         "issue_time", "period_end", "ghi", "dni", "dhi", "zenith", "dc", "ac")
-    appended = store.append_issues(batch, f"{out}/archive")
-    dc_field = appended.select("source", "entity", "issue_time", "period_end", F.col("dc").alias("dc_disc"))
-    store.upsert_current(store.to_long(dc_field, None, "entity", ["dc_disc"]), f"{out}/current")
-    store.log_ingest(appended, f"{out}/ingest_log")
-    new_power = power.join(appended.select(F.col("entity").cast("long").alias("site_id"), "issue_time").distinct(),
-                           ["site_id", "issue_time"], "left_semi")
-    store.export_csv(new_power, f"{out}/csv", "power", "site_id")
+                         "issue_time", "period_end", "ghi", "dni", "dhi", "zenith", F.col("dc").alias("dc_disc"),
+                         F.col("ac").alias("ac_disc"))
+    store.load_issues(batch, out or store.fresh_dir(spark, "fleet-power"), ["dc_disc"], export=True)
     return power
 
 
@@ -248,11 +243,6 @@ def combine_arrays(spark: SparkSession, base: str, storage: str = "both") -> Dat
     raise ValueError(f"storage must be sum, individual or both, not {storage!r}")
 
 
-def combine_arrays_grouped(per_array: DataFrame, resolved: DataFrame, storage: str = "sum") -> DataFrame:
-    """Grouped form of :func:`combine_arrays` for per-array rows from elsewhere."""
-    return combine(per_array, resolved, storage)
-
-
 def forecast_wide(spark: SparkSession, base: str, models=("disc", "erbs")) -> DataFrame:
     """One wide row per site and period with per-model power and irradiance.
 

@@ -5,7 +5,7 @@ Each job reads landed rows, turns them into canonical weather
 ``clouds`` %, ``ghi`` W/m2, ``kt``) keyed by entity, issue and period end,
 and can feed the stores (archive, latest-value view, ingest log, CSV
 export).  Query functions take ``(spark, base)``, where ``base`` is the
-folder holding the landed tables, and return DataFrames; ``*_job``
+folder holding the landed tables, and return DataFrames; ``load_*``
 functions also write to the stores below an output folder.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .. import catalog
 from ..operators import store
 from ..operators.throttle import throttle_issues
+from ..session import checkpointed
 from ..sources import bulletin_files, feeds, mosmix
 
 WEATHER_FIELDS = ["temp_air", "temp_dew", "pressure", "wind_speed", "clouds", "ghi"]
@@ -67,25 +68,24 @@ def mosmix_weather_ingest(spark: SparkSession, base: str) -> DataFrame:
     return mosmix.mosmix_weather(landed_bulletins(spark, base)).select(*MOSMIX_COLUMNS)
 
 
-def mosmix_weather_ingest_job(spark: SparkSession, base: str, out: str) -> dict[str, DataFrame]:
-    """Ingest bulletins into the stores below ``out``.
+def load_bulletin_weather(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Ingest station bulletins and load their weather into the stores below ``out``.
 
-    Rejected files go to ``out/quarantine`` with their reason; new issues are
-    appended to ``out/archive`` (stored issues are skipped), the
-    latest-value view ``out/current`` is upserted and one ingest-log row per
-    loaded issue is appended to ``out/ingest_log``.  Rerunning the job adds
-    nothing.
+    Rejected files, and blocks with a wrong number of values, go to
+    ``quarantine`` with their reason.  Running again adds nothing.  Without
+    ``out`` the stores go to a new folder beside the checkpoints.
     """
-    landed = landed_bulletins(spark, base)
-    rejected = mosmix.screen_bulletin_files(landed).filter(~F.col("accepted"))
-    store.append_quarantine(rejected.select("file_name", "fetched_at", "reason"), f"{out}/quarantine",
-                            ["file_name", "fetched_at"])
-    weather = mosmix_weather_ingest(spark, base)
-    batch = weather.select(F.lit("mosmix").alias("source"), F.col("station").alias("entity"), *MOSMIX_COLUMNS[1:])
-    appended = store.append_issues(batch, f"{out}/archive")
-    store.upsert_current(store.to_long(appended, None, "entity", [*WEATHER_FIELDS, "kt"]), f"{out}/current")
-    store.log_ingest(appended, f"{out}/ingest_log")
-    return {"weather": weather, "appended": appended}
+    out = out or store.fresh_dir(spark, "bulletins")
+    blocks = mosmix.tokenised_blocks(landed_bulletins(spark, base))
+    reason = F.coalesce("reason", F.when(~F.col("counts_ok"), "tokens"))
+    key = ["file_name", "fetched_at", "station"]
+    rejected = blocks.select("file_name", "fetched_at", F.when(F.col("reason").isNull(), F.col("station")).otherwise(
+        F.lit("")).alias("station"), reason.alias("reason")).filter("reason is not null")
+    store.append_quarantine(rejected, f"{out}/quarantine", key)
+    weather = checkpointed(mosmix_weather_ingest(spark, base))
+    store.load_issues(weather.select(F.lit("mosmix").alias("source"), F.col("station").alias("entity"),
+                                     *MOSMIX_COLUMNS[1:]), out, [*WEATHER_FIELDS, "kt"])
+    return weather
 
 
 def bulletin_file_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -166,21 +166,28 @@ def numeric_extras(spark: SparkSession, base: str) -> DataFrame:
     return feeds.numeric_extras(landed_weather_payloads(spark, base))
 
 
-def json_weather_ingest_job(spark: SparkSession, base: str, out: str, provider: str) -> DataFrame:
-    """Ingest one JSON weather feed into the stores below ``out``.
+def _load_json_weather(spark: SparkSession, base: str, out: str | None, provider: str, weather: DataFrame) -> DataFrame:
+    out = out or store.fresh_dir(spark, provider)
+    store.append_quarantine(feeds.weather_error_payloads(landed_weather_payloads(spark, base), provider),
+                            f"{out}/quarantine", ["payload_id"])
+    weather = checkpointed(weather)
+    store.load_issues(weather.select(F.lit(provider).alias("source"), F.col("site_id").cast("string").alias("entity"),
+                                     *JSON_WEATHER_COLUMNS[1:]), out, WEATHER_FIELDS)
+    return weather
+
+
+def load_owm_weather(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Ingest the first JSON feed and load it into the stores below ``out``.
 
-    Unparseable and error bodies go to ``out/quarantine``; kept issues are
-    appended to the archive, upserted into the latest-value view and logged.
+    Bodies that hold no forecast go to ``quarantine``.  Without ``out`` the
+    stores go to a new folder beside the checkpoints.
     """
-    payloads = landed_weather_payloads(spark, base)
-    store.append_quarantine(feeds.weather_error_payloads(payloads, provider), f"{out}/quarantine", ["payload_id"])
-    weather = owm_weather_ingest(spark, base) if provider == "owm" else visualcrossing_weather_ingest(spark, base)
-    batch = weather.select(F.lit(provider).alias("source"), F.col("site_id").cast("string").alias("entity"),
-                           "issue_time", "period_end", *WEATHER_FIELDS)
-    appended = store.append_issues(batch, f"{out}/archive")
-    store.upsert_current(store.to_long(appended, None, "entity", WEATHER_FIELDS), f"{out}/current")
-    store.log_ingest(appended, f"{out}/ingest_log")
-    return weather
+    return _load_json_weather(spark, base, out, "owm", owm_weather_ingest(spark, base))
+
+
+def load_visualcrossing_weather(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Ingest the second JSON feed and load it into the stores below ``out``, as for the first feed."""
+    return _load_json_weather(spark, base, out, "visualcrossing", visualcrossing_weather_ingest(spark, base))
 
 
 # ---------------------------------------------------------------- throttle
