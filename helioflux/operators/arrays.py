@@ -66,8 +66,8 @@ def attach_components(resolved: DataFrame, components: DataFrame) -> DataFrame:
         F.col("name").alias("module_key"), F.col("module").alias("module_params")).dropDuplicates(["module_key"])
     inverters = components.filter(F.col("kind") == "inverter").select(
         F.col("name").alias("inverter_key"), F.col("inverter").alias("inverter_params")).dropDuplicates(["inverter_key"])
-    out = (cec.join(F.broadcast(modules), "module_key", "left")
-              .join(F.broadcast(inverters), "inverter_key", "left"))
+    out = (cec.join(modules, "module_key", "left")
+              .join(inverters, "inverter_key", "left"))
     return out.withColumns({
         "found_module": F.col("module_params").isNotNull(),
         "found_inverter": F.col("inverter_params").isNotNull(),

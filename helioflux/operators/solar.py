@@ -359,7 +359,7 @@ def _dirint_dni(df: DataFrame, coeffs: DataFrame, order_keys: list[str], ghi: st
                           F.col("water_bin").alias(f"{prefix}_water_bin"), F.col("coefficient").alias(f"{prefix}_coeff"))
     keys = [f"{prefix}_kt_bin", f"{prefix}_zenith_bin", f"{prefix}_delta_bin", f"{prefix}_water_bin"]
     # The coefficient table has a fixed size (6 x 6 x 7 x 5 entries): a broadcast lookup.
-    out = binned.join(F.broadcast(table), keys, "left")
+    out = binned.join(table, keys, "left")
     out = out.withColumn(f"{prefix}_dni", F.col(f"{prefix}_disc") * F.col(f"{prefix}_coeff"))
     drop = [x for x in out.columns if x.startswith(prefix) and x != f"{prefix}_dni"]
     return out.drop(*drop)

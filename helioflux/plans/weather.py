@@ -340,12 +340,12 @@ def issue_archive_append(spark: SparkSession, base: str) -> DataFrame:
 
 
 def last_issue_time(spark: SparkSession, base: str) -> DataFrame:
-    """Newest archived bulletin issue per wanted station, or the early default."""
-    path = f"{store.fresh_dir(spark, 'archive')}/archive"
-    _archive_by_day(spark, base, path)
+    """Newest bulletin issue per wanted station that an archive of all readable blocks holds, or the early default."""
+    archived = mosmix.accepted_blocks(landed_bulletins(spark, base)).filter(F.size("time_steps") > 0).select(
+        F.col("station").alias("entity"), "issue_time")
     wanted = (catalog.pv_sites(spark, base).select(F.col("station_id").alias("entity"))
               .filter(F.col("entity").isNotNull()))
-    last = store.last_issue_time(spark.read.parquet(path), wanted, "mosmix")
+    last = store.last_issue_time(archived, wanted)
     return last.select(F.col("entity").alias("station"), "last_issue")
 
 

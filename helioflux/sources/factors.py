@@ -42,7 +42,7 @@ def resolve_emission_factors(zones: DataFrame, fuel_map: DataFrame, factors: Dat
     # fuel_map is a fixed lookup (it does not grow with the data): it is
     # gathered into one array value, attached to every zone and exploded.
     type_list = types.agg(F.collect_list(F.struct("production_type", "fuel", "default_g")).alias("_types"))
-    pairs = (z.join(F.broadcast(type_list), how="inner")
+    pairs = (z.join(type_list, how="inner")
              .select("zone", "doc_key", F.inline("_types")))
     return (pairs.join(own, ["doc_key", "fuel"], "left")
             .select("zone", "production_type", "fuel",

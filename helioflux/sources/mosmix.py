@@ -184,7 +184,7 @@ def extract_stations(landed: DataFrame, sites: DataFrame) -> DataFrame:
     calendar = landed.agg(F.array_sort(F.collect_set(iso_utc(F.col("issue_time")))).alias("_issues"))
     carried = (landed.select("station", iso_utc(F.col("issue_time")).alias("issue_time"))
                .join(wanted, "station", "left_semi").distinct().withColumn("found", F.lit(True)))
-    grid = (wanted.join(F.broadcast(calendar), how="inner")
+    grid = (wanted.join(calendar, how="inner")
             .select("station", F.explode("_issues").alias("issue_time")))
     return (grid.join(carried, ["station", "issue_time"], "left")
             .select("station", "issue_time", F.coalesce(F.col("found"), F.lit(False)).alias("found")))
