@@ -370,9 +370,24 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of similar texts, its smallest doc_id.
 
-    A repeated doc_id keeps one row.  Rows without a doc_id stay only where
-    no row of their group has one, one row per text.
+    Different texts with the same doc_id are different documents; rows that
+    repeat doc_id and text keep one.  Blank texts are in no group and stay.
+    Rows without a doc_id stay only where no row of their group has one, one
+    row per text.
     """
-    groups = similar_groups(docs).select("doc_id", "component_id")
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(docs.columns)
+    text = F.col("text").cast("string")
+    # a row is told by its text and its id, since either may occur again
+    rows = docs.withColumns({"_text": F.xxhash64(text), "_named": F.col("doc_id").isNotNull(),
+                             "_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0))})
+    row = ["_text", "_named", "_id"]
+    blank = ~F.coalesce(text, F.lit("")).rlike(r"[^\t-\r ]")
+    groups = similar_groups(rows.filter(~blank).select(F.col("_text").alias("doc_id"), "text")).groupBy(
+        F.col("doc_id").alias("_text")).agg(F.min("component_id").alias("_group"))
+    least = rows.filter(~blank).groupBy("_text").agg(F.min(F.when(F.col("_named"), F.col("_id"))).alias("_id"))
+    texts = stored(least.join(groups, "_text"), "grouped-texts")
+    first = texts.filter("_id is not null").groupBy("_group").agg(F.min(F.struct("_id", "_text")).alias("first"))
+    nameless = texts.filter("_id is null").join(first, "_group", "left_anti")
+    kept = first.select("first._text", F.lit(True).alias("_named"), "first._id").unionByName(
+        nameless.select("_text", F.lit(False).alias("_named"), F.lit(0).cast("long").alias("_id")))
+    return rows.filter(~blank).dropDuplicates(row).join(kept, row, "left_semi").unionByName(
+        rows.filter(blank).dropDuplicates(row)).select(docs.columns)
