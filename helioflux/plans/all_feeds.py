@@ -106,12 +106,12 @@ def forecast_all_feeds(spark: SparkSession, base: str, models: str = "all") -> D
 
 
 def all_feeds_power_forecast(spark: SparkSession, base: str, models: str = "all", out: str | None = None,
-                             export: bool = False) -> DataFrame:
+                             export: bool = True) -> DataFrame:
     """Forecast power by every feed and model, and load it into the stores below ``out``.
 
     Stores are the power archive, the latest-value view with one DC field per
-    model, the ingest log and, with ``export``, one gzip CSV per source, site
-    and issue.  Without ``out`` they go to a new folder beside the checkpoints.
+    model, the ingest log and, unless ``export`` is off, one gzip CSV per
+    source, site and issue.  Without ``out`` they go to a new folder beside the checkpoints.
     """
     checkpoint_root(spark)
     power = forecast_all_feeds(spark, base, models).checkpoint(eager=True)

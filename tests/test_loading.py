@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 
 from helioflux.operators import store
-from helioflux.plans import carbon, estimates, grid, power, weather
+from helioflux.plans import all_feeds, carbon, estimates, grid, power, weather
 
 JOBS = {
     "bulletins": (weather.load_bulletin_weather, ["quarantine"]),
@@ -16,6 +16,8 @@ JOBS = {
     "estimates": (estimates.load_pv_estimates, ["quarantine"]),
     "snapshots": (carbon.load_carbon_snapshots, ["quarantine"]),
     "power": (power.load_fleet_power, ["csv"]),
+    # with one model the archive has a row for each row of the result
+    "all feeds": (lambda spark, base, out: all_feeds.all_feeds_power_forecast(spark, base, "clearsky", out), ["csv"]),
     "grid": (grid.load_grid_co2, ["quarantine", "csv"]),
 }
 
