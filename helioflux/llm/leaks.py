@@ -3,8 +3,10 @@
 Each window of a document, as long as an item, has a 64-bit SimHash of its
 word pairs.  The eight bytes of the items' fingerprints are indexed each by
 itself: two fingerprints that differ in at most seven bits agree in a byte,
-so the index finds every such pair.  Pairs that it finds are settled by the
-exact weighted similarity of their five-word shingles.
+so the index finds every such pair.  A few changed words can turn more bits
+than that.  So the rarest five-word shingles of each item are looked up as
+well, as many as a similar passage cannot lack all of.  What either finds is
+settled by the exact weighted similarity of the shingles.
 """
 
 from __future__ import annotations
@@ -103,6 +105,8 @@ class Items:
             for h in s:
                 seen[h] += 1
         self.weight = {h: 1 / n for h, n in seen.items()}
+        self.places = self._places(words)
+        self._index_rare()
         sums = PairSums(words) if len(words.hashes) > 1 else None
         classes: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for i, n in enumerate(self.length.tolist()):
@@ -117,6 +121,59 @@ class Items:
             item, offset = np.array(entries).T
             self.classes.append((size, item, offset, BlockIndex(sums.simhash(words.first[item] + offset, size))))
 
+    def _places(self, words: Words) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each item its shingles in order, with their weights and first places."""
+        shingle, at = windows(words, SHINGLE_WORDS)
+        cuts, out = np.searchsorted(at, words.first), []
+        for i in range(len(self.length)):
+            own, place = np.unique(shingle[cuts[i]: cuts[i + 1]], return_index=True)
+            out.append((own, np.array([self.weight[h] for h in own.tolist()]), place))
+        return out
+
+    def _index_rare(self) -> None:
+        """Index each item under its heaviest shingles, which together outweigh what a similar passage may lack."""
+        rare, item = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for i, (own, weight, _) in enumerate(self.places):
+            if self.length[i] >= LEAST_WORDS:
+                order = np.argsort(-weight, kind="stable")
+                spare = (1 - SIMILARITY) * weight.sum() + 1e-9
+                rare.append(own[order[: int(np.searchsorted(np.cumsum(weight[order]), spare, side="right")) + 1]])
+                item.append(np.full(len(rare[-1]), i))
+        shingle, item = np.concatenate(rare), np.concatenate(item)
+        order = np.argsort(shingle, kind="stable")
+        self.rare, self.rare_item = shingle[order], item[order]
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[self.rare >> np.uint64(44)] = True
+
+    def _near_rare(self, words: Words, shingle: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(text, item, places, most similarity there) wherever a text has a rare shingle of an item."""
+        some = np.flatnonzero(self.maybe[shingle >> np.uint64(44)])
+        low = np.searchsorted(self.rare, shingle[some])
+        n = np.searchsorted(self.rare, shingle[some], side="right") - low
+        hit = np.repeat(some, n)
+        item = self.rare_item[np.repeat(low - np.cumsum(n) + n, n) + np.arange(len(hit))]
+        text = np.searchsorted(words.first, at[hit], side="right") - 1
+        order = np.lexsort((hit, item, text))
+        hit, item, text = hit[order], item[order], text[order]
+        heads = np.flatnonzero(np.r_[True, (item[1:] != item[:-1]) | (text[1:] != text[:-1])]) if len(hit) else []
+        for a, b in zip(heads, [*heads[1:], len(hit)]):
+            i, t = int(item[a]), int(text[a])
+            own, weight, place = self.places[i]
+            size, begin = int(self.length[i]), int(words.first[t])
+            # all shingles of the item around the rare ones
+            first, last = np.searchsorted(at, [max(begin, at[hit[a]] - size), min(int(words.first[t + 1]), at[hit[b - 1]] + size)])
+            slot = np.minimum(np.searchsorted(own, shingle[first:last]), len(own) - 1)
+            found = np.flatnonzero(own[slot] == shingle[first:last])
+            where, slot = at[first:last][found], slot[found]
+            # the best place begins at a shared shingle, or where one puts the item's first word
+            starts = np.unique(np.maximum(np.r_[where, where - place[slot]], begin))
+            sums = np.r_[0.0, np.cumsum(weight[slot])]
+            most = sums[np.searchsorted(where, starts + size - SHINGLE_WORDS + 1)] - sums[np.searchsorted(where, starts)]
+            most = np.minimum(most / weight.sum(), 1.0)
+            keep = np.flatnonzero(most >= SIMILARITY - 1e-9)
+            keep = keep[np.argsort(-most[keep], kind="stable")]
+            yield t, i, starts[keep], most[keep]
+
     def similarity(self, item: int, other: frozenset[int]) -> float:
         """Weighted Jaccard similarity; shingles outside the benchmark weigh 1."""
         own, weight = self.shingles[item], self.weight
@@ -132,21 +189,29 @@ class Items:
         begins = np.arange(len(text)) - words.first[text]
         begins = np.flatnonzero(begins % STEP == 0)
         tried: set[tuple[int, int]] = set()
+
+        def settle(own: int, item: int, low: int) -> None:
+            if (low, item) in tried:
+                return
+            tried.add((low, item))
+            high = min(low + int(self.length[item]), int(words.first[own + 1])) - SHINGLE_WORDS + 1
+            a, b = np.searchsorted(at, [low, high])
+            score = self.similarity(item, frozenset(shingle[a:b].tolist()))
+            if score >= SIMILARITY:  # of equal places the first counts
+                best[own, item] = max(best.get((own, item), (0.0, 0)), (score, int(words.first[own]) - low))
+
+        for own, item, places, most in self._near_rare(words, shingle, at):
+            for low, bound in zip(places.tolist(), most.tolist()):
+                if bound < best.get((own, item), (0.0, 0))[0] - 1e-9:
+                    break
+                settle(own, item, low)
         for size, items, offsets, index in self.classes:
             start = begins[begins + size <= len(text)]
             start = start[text[start] == text[start + size - 1]]
             left, right = index.near(sums.simhash(start, size))
             for i, item, offset in zip(start[left].tolist(), items[right].tolist(), offsets[right].tolist()):
                 own = int(text[i])
-                low = max(i - offset, int(words.first[own]))
-                if (low, item) in tried:
-                    continue
-                tried.add((low, item))
-                high = min(low + int(self.length[item]), int(words.first[own + 1])) - SHINGLE_WORDS + 1
-                a, b = np.searchsorted(at, [low, high])
-                score = self.similarity(item, frozenset(shingle[a:b].tolist()))
-                if score >= SIMILARITY:  # of equal places the first counts
-                    best[own, item] = max(best.get((own, item), (0.0, 0)), (score, int(words.first[own]) - low))
+                settle(own, item, max(i - offset, int(words.first[own])))
         return best
 
 
