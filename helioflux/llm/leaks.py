@@ -11,7 +11,7 @@ settled by the exact weighted similarity of the shingles.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .components import prepare
+from .components import prepare, stored
 from .words import PLACES, Words, mix, shingle_sets, texts_of, windows, word_slices, words_of
 
 RADIUS = 7
@@ -95,16 +95,17 @@ class BlockIndex:
 class Items:
     """The fingerprints and shingles of some benchmark items."""
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], shared: dict[int, int] | None = None):
+        """``shared`` has the shingles of several texts of the whole benchmark, with their number; else ``texts`` are all."""
         words = words_of(*texts_of(pc.utf8_lower(pa.array(texts, pa.string()))))
         self.length = np.diff(words.first)
         self.shingles = [frozenset(s.tolist()) for s in shingle_sets(words, SHINGLE_WORDS)]
         # a shingle of many items says little about each of them
-        seen: dict[int, int] = defaultdict(int)
-        for s in self.shingles:
-            for h in s:
-                seen[h] += 1
-        self.weight = {h: 1 / n for h, n in seen.items()}
+        if shared is None:
+            shared = Counter(h for s in set(self.shingles) for h in s)
+        self.weight = {h: 1 / shared.get(h, 1) for s in self.shingles for h in s}
+        self.total = [sum(self.weight[h] for h in s) for s in self.shingles]
+        self.least = [min((self.weight[h] for h in s), default=1.0) for s in self.shingles]
         self.places = self._places(words)
         self._index_rare()
         sums = PairSums(words) if len(words.hashes) > 1 else None
@@ -175,9 +176,12 @@ class Items:
             yield t, i, starts[keep], most[keep]
 
     def similarity(self, item: int, other: frozenset[int]) -> float:
-        """Weighted Jaccard similarity; shingles outside the benchmark weigh 1."""
+        """Weighted Jaccard similarity; shingles that the item lacks weigh as much as its lightest."""
         own, weight = self.shingles[item], self.weight
-        return sum(weight[h] for h in own & other) / sum(weight.get(h, 1.0) for h in own | other)
+        both = own & other
+        if len(both) == len(own) == len(other):
+            return 1.0
+        return sum(weight[h] for h in both) / (self.total[item] + self.least[item] * (len(other) - len(both)))
 
     def find(self, words: Words) -> dict[tuple[int, int], tuple[float, int]]:
         """(text, item) -> best similarity, and the first word of that place as a negative number."""
@@ -215,14 +219,35 @@ class Items:
         return best
 
 
-def _item_blocks(items: DataFrame) -> Iterator[tuple[list[int], list[str]]]:
-    """The benchmark in parts of a bounded number of items."""
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct shingles of each item, with its part and a name that equal texts share."""
+    for batch in batches:
+        for start, _, words in word_slices(pc.utf8_lower(batch.column("text"))):
+            sets = shingle_sets(words, SHINGLE_WORDS)
+            sizes = [len(s) for s in sets]
+            names = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)
+            part = batch.column("part").to_numpy()[start: start + len(sets)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(part, sizes)), pa.array(np.repeat(names, sizes).view(np.int64)),
+                 pa.array(np.concatenate(sets).view(np.int64))], ["part", "name", "shingle"])
+
+
+def _item_blocks(items: DataFrame) -> Iterator[tuple[list[int], list[str], dict[int, int]]]:
+    """The benchmark in parts of a bounded number of items: ids, texts, and shingles of several texts of all parts."""
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     items = items.filter("text is not null and item_id is not null").distinct()
     parts = -(-items.count() // ITEMS_AT_ONCE)
+    if not parts:
+        return
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)).cast("long"))
+    shingles = stored(items.mapInArrow(_item_shingles, "part long, name long, shingle long"), "item-shingles")
+    counts = shingles.select("name", "shingle").distinct().groupBy("shingle").count().filter("count > 1")
+    counts = stored(counts, "shared-shingles")
     for part in range(parts):
-        rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        yield [r["item_id"] for r in rows], [r["text"] for r in rows]
+        rows = items.filter(F.col("part") == part).collect()
+        own = counts.join(shingles.filter(F.col("part") == part), "shingle", "left_semi").collect()
+        yield ([r["item_id"] for r in rows], [r["text"] for r in rows],
+               {r["shingle"] % 2**64: r["count"] for r in own})
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -238,9 +263,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, item_id long, similarity double, word long"
     out = docs.sparkSession.createDataFrame([], schema)
-    for ids, texts in _item_blocks(items):
-        def run(batches: Iterator[pa.RecordBatch], ids=ids, texts=texts) -> Iterator[pa.RecordBatch]:
-            known = Items(texts)
+    for ids, texts, shared in _item_blocks(items):
+        def run(batches: Iterator[pa.RecordBatch], ids=ids, texts=texts, shared=shared) -> Iterator[pa.RecordBatch]:
+            known = Items(texts, shared)
             for batch in batches:
                 for start, _, words in word_slices(pc.utf8_lower(batch.column("text"))):
                     best = known.find(words)
@@ -258,9 +283,9 @@ def drop_leaking_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text contains a benchmark item, with the columns of ``docs``."""
     others = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*others).alias("row"), F.col("text").cast("string").alias("text"))
-    for _, texts in _item_blocks(items):
-        def run(batches: Iterator[pa.RecordBatch], texts=texts) -> Iterator[pa.RecordBatch]:
-            known = Items(texts)
+    for _, texts, shared in _item_blocks(items):
+        def run(batches: Iterator[pa.RecordBatch], texts=texts, shared=shared) -> Iterator[pa.RecordBatch]:
+            known = Items(texts, shared)
             for batch in batches:
                 for start, stop, words in word_slices(pc.utf8_lower(batch.column("text"))):
                     leaking = {text for text, _ in known.find(words)}
