@@ -108,6 +108,14 @@ class Items:
         self.least = [min((self.weight[h] for h in s), default=1.0) for s in self.shingles]
         self.places = self._places(words)
         self._index_rare()
+        # shorter items are known by their whole word sequence
+        self.short = []
+        for n in sorted(set(self.length[(self.length > 0) & (self.length < LEAST_WORDS)].tolist())):
+            item = np.flatnonzero(self.length == n)
+            run, at = windows(words, n)
+            run = run[np.searchsorted(at, words.first[item])]
+            order = np.argsort(run, kind="stable")
+            self.short.append((n, run[order], item[order]))
         sums = PairSums(words) if len(words.hashes) > 1 else None
         classes: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for i, n in enumerate(self.length.tolist()):
@@ -175,6 +183,17 @@ class Items:
             keep = keep[np.argsort(-most[keep], kind="stable")]
             yield t, i, starts[keep], most[keep]
 
+    def _find_short(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """(text, item, first word) of the first exact copy of each short item."""
+        for n, known, items in self.short:
+            run, at = windows(words, n)
+            some = np.flatnonzero(np.isin(run, known))
+            text = np.searchsorted(words.first, at[some], side="right") - 1
+            _, first = np.unique(np.stack([text, np.searchsorted(known, run[some])]), axis=1, return_index=True)
+            for t, h, place in zip(text[first].tolist(), run[some[first]], at[some[first]].tolist()):
+                for item in items[np.searchsorted(known, h): np.searchsorted(known, h, side="right")].tolist():
+                    yield t, item, place
+
     def similarity(self, item: int, other: frozenset[int]) -> float:
         """Weighted Jaccard similarity; shingles that the item lacks weigh as much as its lightest."""
         own, weight = self.shingles[item], self.weight
@@ -185,7 +204,8 @@ class Items:
 
     def find(self, words: Words) -> dict[tuple[int, int], tuple[float, int]]:
         """(text, item) -> best similarity, and the first word of that place as a negative number."""
-        best: dict[tuple[int, int], tuple[float, int]] = {}
+        best: dict[tuple[int, int], tuple[float, int]] = {
+            (own, item): (1.0, int(words.first[own]) - place) for own, item, place in self._find_short(words)}
         if len(words.hashes) < LEAST_WORDS - STEP + 1:
             return best
         sums, text = PairSums(words), words.text
@@ -256,8 +276,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     Reads doc_id and text of ``docs``, item_id and text of ``items``.  One
     row per document row and item, at its best place.  Case and white space
     do not count.  Null texts contain nothing; items that are null or
-    have fewer than eight words are too short to tell from chance and are
-    not searched.  An empty benchmark finds nothing.
+    blank are not searched.  Items of fewer than eight words are found where
+    their exact words stand.  An empty benchmark finds nothing.
     """
     prepare(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
