@@ -2,8 +2,10 @@
 
 Each paragraph earns points for its length and commas and passes them to its
 ancestors, less with each step.  An element's points are cut by its share of
-link text.  The element with the most points holds the article; siblings that
-score well, or read like its paragraphs, belong to it.
+link text.  The element with the most points holds the article.  Inside an
+article or main element all that stands beside it belongs to it, except asides
+and lists of links; elsewhere siblings that score well, or read like its
+paragraphs, do.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -123,7 +126,7 @@ def _kept(root: Element) -> list[Element]:
     return out
 
 
-def text_of(nodes: list[Element]) -> str:
+def text_of(nodes: list[str | Element]) -> str:
     """The text of elements in page order: blocks, and runs of white space in them, part by one space."""
     out: list[str] = []
     waiting: list[str | Element] = list(reversed(nodes))
@@ -165,6 +168,33 @@ def _score(nodes: list[Element]) -> None:
             step, share, above = step + 1, 1 / (2 * step), above.parent
 
 
+def _link_heavy(parts: list[str | Element]) -> bool:
+    """Whether most of the text of these neighbours is links."""
+    length = sum(len(p.strip()) if isinstance(p, str) else p.length for p in parts if isinstance(p, str) or not p.dropped)
+    return 2 * sum(p.links for p in parts if isinstance(p, Element) and not p.dropped) > length
+
+
+def _within(home: Element, best: Element) -> list[str | Element]:
+    """``best`` and what stands beside it and its ancestors inside ``home``, in page order."""
+    before: list[str | Element] = []
+    after: list[str | Element] = []
+    node = best
+    while node is not home:
+        sides: tuple[list[str | Element], list[str | Element]] = [], []
+        side = 0
+        # loose text and the inline elements in it are one paragraph
+        for loose, run in groupby(node.parent.parts, lambda p: isinstance(p, str) or p.tag in INLINE and p is not node):
+            parts = list(run)
+            for group in [parts] if loose else [[p] for p in parts]:
+                if group[0] is node:
+                    side = 1
+                elif not loose and group[0].tag in HEADINGS or not _link_heavy(group):
+                    sides[side].extend(group)
+        before, after = [*sides[0], " ", *before], [*after, " ", *sides[1]]
+        node = node.parent
+    return [*before, best, *after]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page as plain text; empty if there is none."""
     if not page or not page.strip():
@@ -182,6 +212,11 @@ def main_text(page: str | None) -> str:
         return text_of([best]) if best.length > best.links else ""
     if best is root or best.tag == "body":
         return text_of([best])
+    home = best.parent
+    while home and home.tag not in ("article", "main"):
+        home = home.parent
+    if home:
+        return text_of(_within(home, best))
     enough, chosen = max(1.0, merit(best) / 5), []
     before_best = True
     for part in best.parent.parts:
