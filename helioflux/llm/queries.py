@@ -1,4 +1,4 @@
-"""Corpus jobs over the tables documents, labels, pages and benchmark of a folder."""
+"""Corpus jobs over the tables documents, labels, pages, benchmark and embeddings of a folder."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import read_table
+from .alignment import token_alignment
 from .leaks import find_leaks
 from .licences import licence_notices
 from .line_quality import score_documents, train_line_model
 from .mixing import mix_shares
+from .neighbours import nearest_vectors
 from .page_text import extract_pages
 from .rules import judge_documents
 from .set_join import similar_groups
@@ -83,3 +85,14 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def token_index(spark: SparkSession, base: str) -> DataFrame:
     """Where each document's token ids lie in the written files, and their checksum."""
     return token_documents(read_table(spark, base, "documents"), tokenizer_path())
+
+
+def tokenizer_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and a SentencePiece model overlap in every document."""
+    return token_alignment(read_table(spark, base, "documents"), tokenizer_path(),
+                           os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def vector_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector by id, among all vectors."""
+    return nearest_vectors(read_table(spark, base, "embeddings"), F.col("vec_id") % 100 == 0)
