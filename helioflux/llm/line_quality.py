@@ -20,7 +20,7 @@ from .components import prepare
 from .rules import in_repeated_windows, lines_of
 from .words import Words, word_slices
 
-#: The model learns from at most so many labelled texts, and from the first lines of each.
+#: The model learns from at most so many labelled texts; a longer text is learnt as several runs of so many lines.
 TRAINING_TEXTS, TRAINING_LINES = 8000, 64
 STEPS, RATE, DECAY = 300, 0.1, 1e-3
 
@@ -67,9 +67,11 @@ def line_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         before[1:], after[:-1] = own[:-1] * joined, own[1:] * joined
     alone = np.stack([np.ones(len(own)), np.minimum(np.log1p(n) / 5, 2), n < 3, np.minimum(length / 20, 3),
                       np.r_[True, text[1:] != text[:-1]] if len(text) else np.zeros(0)], axis=1).astype(np.float32)
-    features = np.concatenate([alone, own, before, after], axis=1)
+    features = np.concatenate([alone, own, before, after, np.zeros((len(own), 1), np.float32)], axis=1)
     missing = np.setdiff1d(np.arange(len(words.offsets) - 1), text)
-    features = np.concatenate([features, np.zeros((len(missing), features.shape[1]), np.float32)])
+    blank = np.zeros((len(missing), features.shape[1]), np.float32)
+    blank[:, -1] = 1  # the one feature of texts without words
+    features = np.concatenate([features, blank])
     text, size = np.r_[text, missing], np.r_[size, np.ones(len(missing), np.int64)]
     order = np.argsort(text, kind="stable")
     return features[order], size[order], text[order]
@@ -153,7 +155,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_T
             for start, stop, words in word_slices(batch.column("text")):
                 features, _, text = line_features(words)
                 cuts = np.searchsorted(text, np.arange(stop - start + 1))
-                rows = [features[a: min(b, a + TRAINING_LINES)].tobytes() for a, b in zip(cuts, cuts[1:])]
+                rows = [features[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column("good").slice(start, stop - start), pa.array(rows)],
                                                  ["good", "lines"])
 
@@ -165,9 +167,11 @@ def train_line_model(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_T
         return LineModel(np.zeros(width), np.zeros((2, 2)))
     rows.sort(key=lambda r: (r["good"], bytes(r["lines"])))  # the same model whatever the order of arrival
     lines = [np.frombuffer(r["lines"], np.float32).reshape(-1, width) for r in rows]
-    count = [len(x) for x in lines]
-    return fit_lines(np.concatenate(lines).astype(np.float64), np.repeat(np.arange(len(rows)), count),
-                     np.repeat([float(r["good"]) for r in rows], count))
+    count = np.array([len(x) for x in lines])
+    text = np.repeat(np.arange(len(rows)), count)
+    place = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+    run = np.cumsum(place % TRAINING_LINES == 0) - 1
+    return fit_lines(np.concatenate(lines).astype(np.float64), run, np.array([float(r["good"]) for r in rows])[text])
 
 
 def score_documents(docs: DataFrame, model: LineModel) -> DataFrame:

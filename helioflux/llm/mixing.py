@@ -195,7 +195,7 @@ def mixed_documents(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WOR
     counted anew.  Texts without words are never taken.
     """
     prepare(docs.sparkSession)
-    text_key = F.xxhash64(F.col("text").cast("string"))
+    text_key = F.xxhash64(F.col("text").cast("string"), F.lit(0), F.col("source").cast("string"))
     sized = stored(_sized(docs, {"text_key": text_key}), "sized")
     plan = source_plan(sized, block_words)
     parts = _parts(sized, plan, block_words).join(draw_slots(plan, seed).hint("merge"), ["number", "block"])
@@ -213,7 +213,7 @@ def mixed_documents(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WOR
     others = [c for c in docs.columns if c != "text"]
     texts = docs.select(F.struct(*others).alias("row"), F.col("text").cast("string").alias("text"),
                         F.col("doc_id").cast("long").alias("_id"), text_key.alias("_key"))
-    # equal rows have equal texts, so any of them serves
+    # rows of one id, text and source serve alike
     texts = texts.dropDuplicates(["_id", "_key"]) if _has_repeats(sized) else texts
     rows = texts.join(taken, texts["_id"].eqNullSafe(taken["_id"]) & (texts["_key"] == taken["_key"]))
     rows = rows.select("row", "text", "spans")

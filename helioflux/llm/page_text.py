@@ -13,7 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby, islice, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,10 +22,15 @@ from pyspark.sql import functions as F
 from .components import prepare
 
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
+#: Where a quote is never closed, tags end at the next ``>``.
+_PLAIN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>", re.S)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
 
+#: Characters of text from which a neighbour of the best element belongs to it if it has few links.
+SENTENCE = 60
+#: How far up the tree a tag closes elements, and a paragraph passes points.
+REACH = 100
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Their content is no markup.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
@@ -45,6 +50,10 @@ ASIDE = frozenset("ad ads adv advert advertisement adverts advertising banner br
                   "related reply replies respond share sharing shoutbox sidebar signup skyscraper social sponsor "
                   "sponsored subscribe taboola toolbar widget complementary contentinfo search alert".split())
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: Elements that hold text of the article itself; only names made of such words alone tell that they don't.
+TEXTS = HEADINGS | {"p", "pre", "blockquote", "li", "td", "th", "dd", "dt"}
+#: What follows these in a name is not what the element is.
+BESIDE = frozenset("has with no without".split())
 
 
 class Element:
@@ -64,19 +73,54 @@ def _aside(tag: str, attributes: str) -> bool:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    for names in _NAMES.findall(attributes):
-        for name in "".join(names).split():
+    for key, *values in _ATTRIBUTE.findall(attributes):
+        key, value = key.lower(), "".join(values)
+        if key == "hidden" or key == "aria-hidden" and value.lower() == "true" \
+                or key == "style" and re.search(r"display\s*:\s*none", value, re.I):
+            return True
+        for name in value.split() if key in ("class", "id", "role") else ():
             words = re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower().replace("_", "-").split("-")
-            if words[0] not in ("has", "with", "no", "without") and not ASIDE.isdisjoint(words):
+            words = [*takewhile(lambda w: w not in BESIDE, words)]
+            if words and (ASIDE.issuperset(words) if tag in TEXTS else not ASIDE.isdisjoint(words)):
                 return True
-    return bool(_HIDDEN.search(attributes))
+    return False
+
+
+def _up(node: Element) -> Iterator[Element]:
+    """The node and those around it, without the root, as far as tags reach."""
+    return takewhile(lambda n: n.parent is not None, islice(_line(node), REACH))
+
+
+def _line(node: Element | None) -> Iterator[Element]:
+    while node:
+        yield node
+        node = node.parent
+
+
+def _next(markup: Iterator[re.Match], skip: int | None) -> re.Match | None:
+    try:
+        return markup.send(skip)
+    except StopIteration:
+        return None
+
+
+def _markup(page: str) -> Iterator[re.Match]:
+    """Tags and comments, in time that grows with the page whatever is in it; goes on from a place that is sent."""
+    pattern, at, last = _MARKUP, 0, page.rfind(">")
+    while (at := page.find("<", at)) >= 0 and (at < last or page.startswith("<!--", at)):
+        found = pattern.match(page, at)
+        if not found and pattern is _MARKUP and page[at + 1: at + 3].lstrip("/")[:1].isalpha():
+            pattern = _PLAIN
+            continue
+        at = (yield found) or found.end() if found else at + 1
 
 
 def parse(page: str) -> Element:
     """The element tree of a page; missing end tags are made up as browsers do, roughly."""
     root = node = Element("html", None)
-    at = 0
-    while m := _TAG.search(page, at):
+    at, found_markup, skip = 0, _markup(page), None
+    while m := _next(found_markup, skip):
+        skip = None
         if m.start() > at:
             node.parts.append(page[at: m.start()])
         at = m.end()
@@ -84,11 +128,11 @@ def parse(page: str) -> Element:
             continue
         tag = m[2].lower()
         if m[1]:
-            found = node
-            while found is not root and found.tag != tag and not (tag in INLINE and found.tag not in INLINE):
-                found = found.parent
-            if found is not root and found.tag == tag:
-                node = found.parent
+            for found in _up(node):
+                if found.tag == tag:
+                    node = found.parent
+                if found.tag == tag or tag in INLINE and found.tag not in INLINE:
+                    break
             continue
         if tag in VOID:
             if tag in ("br", "hr"):
@@ -98,17 +142,18 @@ def parse(page: str) -> Element:
         if tag in ENDS:
             ends |= {"p"}
         if ends:
-            found, last = node, None
-            while found is not root and (found.tag in ends or found.tag not in SCOPES) and found.tag != "div":
+            last = None
+            for found in _up(node):
                 if found.tag in ends:
                     last = found
-                found = found.parent
+                elif found.tag in SCOPES or found.tag == "div":
+                    break
             node = last.parent if last else node
         child = Element(tag, node, _aside(tag, m[3]))
         node.parts.append(child)
         if tag in RAW:
             end = re.compile(rf"</{tag}[\s/>]", re.I).search(page, at)
-            at = page.find(">", end.start()) + 1 or len(page) if end else len(page)
+            at = skip = page.find(">", end.start()) + 1 or len(page) if end else len(page)
         elif not m[3].endswith("/") or tag not in ("svg", "path"):
             node = child
     if at < len(page):
@@ -161,11 +206,16 @@ def _score(nodes: list[Element]) -> None:
             continue
         commas = sum(p.count(",") for p in runs if isinstance(p, str))
         points = min(1.0, length / 25) + commas + min(length / 100, 3.0)
-        above, share = (node.parent if node.tag in ("p", "pre", "blockquote", "td", "li") else node), 1.0
-        step = 1
-        while above:
+        first, share = (node.parent if node.tag in ("p", "pre", "blockquote", "td", "li") else node), 1.0
+        for step, above in enumerate(islice(_line(first), REACH), 1):
             above.points += points * share
-            step, share, above = step + 1, 1 / (2 * step), above.parent
+            share = 1 / (2 * step)
+
+
+def _one_link(part: str | Element) -> bool:
+    """Whether a part is a paragraph with a single link."""
+    return isinstance(part, Element) and part.tag == "p" and sum(
+        isinstance(p, Element) and p.links > 0 for p in part.parts) == 1
 
 
 def _link_heavy(parts: list[str | Element]) -> bool:
@@ -176,7 +226,7 @@ def _link_heavy(parts: list[str | Element]) -> bool:
 
 def _within(home: Element, best: Element) -> list[str | Element]:
     """``best`` and what stands beside it and its ancestors inside ``home``, in page order."""
-    before: list[str | Element] = []
+    before: list[list[str | Element]] = []
     after: list[str | Element] = []
     node = best
     while node is not home:
@@ -188,11 +238,12 @@ def _within(home: Element, best: Element) -> list[str | Element]:
             for group in [parts] if loose else [[p] for p in parts]:
                 if group[0] is node:
                     side = 1
-                elif not loose and group[0].tag in HEADINGS or not _link_heavy(group):
+                elif not loose and group[0].tag in HEADINGS or _one_link(group[0]) or not _link_heavy(group):
                     sides[side].extend(group)
-        before, after = [*sides[0], " ", *before], [*after, " ", *sides[1]]
+        before.append([*sides[0], " "])
+        after += [" ", *sides[1]]
         node = node.parent
-    return [*before, best, *after]
+    return [*chain.from_iterable(reversed(before)), best, *after]
 
 
 def main_text(page: str | None) -> str:
@@ -217,16 +268,21 @@ def main_text(page: str | None) -> str:
         home = home.parent
     if home:
         return text_of(_within(home, best))
-    enough, chosen = max(1.0, merit(best) / 5), []
+    enough, chosen, headings = max(1.0, merit(best) / 5), [], []
     before_best = True
     for part in best.parent.parts:
         if part is best:
-            chosen.append(part)
-            before_best = False
+            chosen += [*headings, part]
+            before_best, headings = False, []
         elif isinstance(part, Element) and not part.dropped and part.length:
             density = part.links / part.length
-            if merit(part) >= enough or before_best and part.tag in HEADINGS or part.tag == "p" and density < 0.25:
-                chosen.append(part)
+            if part.tag in HEADINGS:
+                headings.append(part)
+            elif merit(part) >= enough or density < 0.25 and (part.tag == "p" or part.length >= SENTENCE):
+                chosen += [*headings, part]
+                headings = []
+            elif not before_best:
+                headings = []
     return text_of(chosen)
 
 

@@ -375,13 +375,14 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     Rows without a doc_id stay only where no row of their group has one, one
     row per text.
     """
-    text = F.col("text").cast("string")
+    text = F.col("row.text").cast("string")
     # a row is told by its text and its id, since either may occur again
-    rows = docs.withColumns({"_text": F.xxhash64(text), "_named": F.col("doc_id").isNotNull(),
-                             "_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0))})
+    rows = docs.select(F.struct("*").alias("row")).select(
+        "row", F.xxhash64(text).alias("_text"), F.col("row.doc_id").isNotNull().alias("_named"),
+        F.coalesce(F.col("row.doc_id").cast("long"), F.lit(0)).alias("_id"))
     row = ["_text", "_named", "_id"]
     blank = ~F.coalesce(text, F.lit("")).rlike(r"[^\t-\r ]")
-    groups = similar_groups(rows.filter(~blank).select(F.col("_text").alias("doc_id"), "text")).groupBy(
+    groups = similar_groups(rows.filter(~blank).select(F.col("_text").alias("doc_id"), text.alias("text"))).groupBy(
         F.col("doc_id").alias("_text")).agg(F.min("component_id").alias("_group"))
     least = rows.filter(~blank).groupBy("_text").agg(F.min(F.when(F.col("_named"), F.col("_id"))).alias("_id"))
     texts = stored(least.join(groups, "_text"), "grouped-texts")
@@ -390,4 +391,4 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     kept = first.select("first._text", F.lit(True).alias("_named"), "first._id").unionByName(
         nameless.select("_text", F.lit(False).alias("_named"), F.lit(0).cast("long").alias("_id")))
     return rows.filter(~blank).dropDuplicates(row).join(kept, row, "left_semi").unionByName(
-        rows.filter(blank).dropDuplicates(row)).select(docs.columns)
+        rows.filter(blank).dropDuplicates(row)).select("row.*")

@@ -23,7 +23,7 @@ HOST_RULES = (
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 )
-MIN_SUPPORT, MIN_CONFIDENCE, MIN_URLS = 0.002, 0.8, 10
+MIN_CONFIDENCE, MIN_URLS = 0.8, 10
 BLOCKED = "=blocked"
 
 
@@ -45,18 +45,19 @@ def url_tokens(url: Column) -> Column:
                            lambda t: F.concat(F.lit(mark), t))
 
     query = F.regexp_extract(F.coalesce(url, F.lit("")), r"\?([^#]*)", 1)
-    return F.array_distinct(F.concat(parts(host_of(url), r"\.", "host:"), parts(host_of(url), r"[.-]", "word:"),
+    hyphened = F.array_join(F.filter(F.split(host_of(url), r"\."), lambda t: t.contains("-")), "-")
+    return F.array_distinct(F.concat(parts(host_of(url), r"\.", "host:"), parts(hyphened, "-", "word:"),
                                      parts(path_of(url), "/", "path:"),
                                      parts(F.regexp_replace(query, "=[^&]*", ""), "&", "query:")))
 
 
-def learn_combinations(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE,
+def learn_combinations(labelled: DataFrame, min_confidence: float = MIN_CONFIDENCE,
                        min_urls: int = MIN_URLS) -> DataFrame:
     """Token combinations that mark blocked URLs: tokens, anchor (the rarest token), confidence, urls.
 
     ``labelled`` has ``url`` and boolean ``blocked``; rows with a null in
-    either are left out.  A combination needs ``min_urls`` URLs and the share
-    ``min_support`` of all of them.  No labels give no combinations.
+    either are left out.  A combination needs ``min_urls`` blocked URLs, however
+    many others there are.  No labels give no combinations.
     """
     urls = labelled.filter("url is not null and blocked is not null")
     items = urls.select(url_tokens(F.col("url")).alias("tokens"), "blocked").select(F.when(
@@ -66,7 +67,7 @@ def learn_combinations(labelled: DataFrame, min_support: float = MIN_SUPPORT, mi
     total = items.count()
     if not total:
         return none
-    model = FPGrowth(itemsCol="items", minSupport=max(min_support, min_urls / total),
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_urls - 0.5) / total),
                      minConfidence=min_confidence).fit(items)
     found = model.associationRules.filter(F.array_contains("consequent", BLOCKED)).select(
         F.array_sort("antecedent").alias("tokens"), "confidence", (F.col("support") * total).alias("urls"))
