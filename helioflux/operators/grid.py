@@ -69,11 +69,15 @@ def price_source_issue(issues: DataFrame, price_issues: DataFrame) -> DataFrame:
     return own.unionByName(resolved)
 
 
+def on_the_hour() -> Column:
+    return (F.minute("period_start") == 0) & (F.second("period_start") == 0)
+
+
 def attach_prices(issues: DataFrame, reports: DataFrame, resolution_min: int = 60) -> DataFrame:
     """Price rows (zone, issue_time, period_start, price) each issue uses."""
     prices = reports.filter(F.col("report") == "prices")
     if resolution_min == 60:
-        prices = prices.filter((F.minute("period_start") == 0) & (F.second("period_start") == 0))
+        prices = prices.filter(on_the_hour())
     src = price_source_issue(issues, prices.select("zone", "issue_time"))
     p = prices.select(F.col("zone").alias("src_zone"), F.col("issue_time").alias("src_issue"),
                       "series", "series_pos", "period_start", "value")

@@ -25,8 +25,8 @@ from ..functions.timefns import add_seconds
 from ..session import checkpoint_root, fresh_dir
 
 __all__ = ["append_issues", "append_missing", "append_quarantine", "conform_to_table", "export_csv", "fresh_dir", "last_issue_time",
-           "latest_values", "load_issues", "log_ingest", "new_issues", "newest_issue", "read_export", "read_view", "scan_history", "to_long",
-           "upsert_current"]
+           "latest_values", "load_issues", "log_ingest", "new_issues", "newest_issue", "read_archive", "read_export", "read_view", "scan_history", "to_long",
+           "unstored", "upsert_current"]
 
 ISSUE_KEY = ["source", "entity", "issue_time"]
 VIEW_KEY = ["source", "entity", "period_end", "field"]
@@ -98,6 +98,17 @@ def load_issues(batch: DataFrame, out: str, fields: list[str], export: bool = Fa
     return rows
 
 
+def unstored(keys: DataFrame, path: str, on: list[str]) -> DataFrame:
+    """The rows of ``keys`` whose ``on`` the table at ``path`` does not hold; all of them if there is no table yet."""
+    existing = read_if_exists(keys.sparkSession, path)
+    return keys if existing is None else keys.join(existing.select(*on).distinct(), on, "left_anti")
+
+
+def read_archive(out: str, like: DataFrame, source: str) -> DataFrame:
+    """All stored rows of a source, in the shape of ``like``, rows as they were loaded."""
+    return like.sparkSession.read.schema(like.schema).parquet(f"{out}/archive").filter(F.col("source") == source)
+
+
 def append_missing(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
     """Append the rows whose ``key`` the table at ``path`` does not hold yet, one for each key."""
     spark = rows.sparkSession

@@ -133,8 +133,89 @@ def grid_co2_forecast(spark: SparkSession, base: str, model_days: int = 7) -> Da
     return grid_co2_forecast_from(*load_grid_inputs(spark, base), model_days=model_days)
 
 
+def unseen_issues(issues: DataFrame, out: str) -> DataFrame:
+    """The issues (zone, issue_time) that the throttle keeps and that the stores below ``out`` lack.
+
+    The throttle goes on from each zone's last kept issue before the first of ``issues``.
+    """
+    stored = store.read_if_exists(issues.sparkSession, f"{out}/kept_issues")
+    if stored is None:
+        return kept_issues(issues, THROTTLE_MINUTES, entity="zone")
+    first = issues.groupBy("zone").agg(F.min("issue_time").alias("first"))
+    last = stored.join(first, "zone").filter(F.col("issue_time") < F.col("first")).groupBy("zone").agg(
+        F.max("issue_time").alias("issue_time"))
+    kept = kept_issues(issues.unionByName(last), THROTTLE_MINUTES, entity="zone")
+    return kept.join(stored, ISSUE, "left_anti")
+
+
+def with_stored_prices(rows: DataFrame, out: str) -> DataFrame:
+    """Clipped report rows and, from the stores, the last earlier prices that coupled zones may borrow.
+
+    The prices among ``rows`` are stored for later runs.
+    """
+    prices = rows.filter((F.col("report") == "prices") & (F.col("zone") == g.COUPLED_PRICE_ZONE) & g.on_the_hour())
+    path = f"{out}/coupled_prices"
+    stored = store.read_if_exists(rows.sparkSession, path, prices.schema)
+    if stored is not None:
+        first = rows.agg(F.min("issue_time").alias("first"))
+        last = stored.join(first, F.col("issue_time") < F.col("first")).agg(F.max("issue_time").alias("issue_time"))
+        earlier = checkpointed(stored.join(last, "issue_time", "left_semi").select(*rows.columns))
+        rows = rows.unionByName(earlier)
+    store.append_missing(prices, path, [*ISSUE, "series", "period_start"])
+    return rows
+
+
+def fits_with_stored(metrics: DataFrame, out: str, model_days: int) -> DataFrame:
+    """The CO2 fit of each new issue, on the view of earlier issues, stored ones included.
+
+    A fit reaches ``model_days`` back, and an issue sets values of its last
+    day and the next two, so only these days of the archive are read.
+    """
+    path = f"{out}/archive"
+    if store.read_if_exists(metrics.sparkSession, path) is None:
+        return co2ops.fits_per_issue(metrics, model_days)
+    first = metrics.agg(F.min(F.to_date("issue_time"))).first()[0]
+    if first is None:
+        return co2ops.fits_per_issue(metrics, model_days)
+    stored = metrics.sparkSession.read.parquet(path).filter(
+        (F.col("source") == "grid") & (F.col("issue_date") >= F.date_sub(F.lit(first), model_days + 3)))
+    stored = stored.withColumnRenamed("entity", "zone").select(*metrics.columns).join(
+        metrics.select(*ISSUE).distinct(), ISSUE, "left_anti")
+    fits = co2ops.fits_per_issue(metrics.unionByName(stored), model_days)
+    return fits.join(metrics.select(*ISSUE).distinct(), ISSUE, "left_semi")
+
+
+def load_new_grid(raw: DataFrame, zones: DataFrame, fuel_map: DataFrame, factor_docs: DataFrame, out: str,
+                  model_days: int = 7) -> DataFrame:
+    """Score the landed issues that the stores below ``out`` lack, load them and return their rows.
+
+    Throttling, borrowed prices and CO2 fits reach back to what is stored, so
+    landed rows can come in any number of batches, in order of their issues.
+    ``kept_issues`` is written last: it says which issues are done.
+    """
+    landed = g.read_grid_reports(raw)
+    new = checkpointed(unseen_issues(landed.select(*ISSUE).distinct(), out))
+    coupled = (F.col("report") == "prices") & (F.col("zone") == g.COUPLED_PRICE_ZONE)
+    rows = checkpointed(landed.join(new, ISSUE, "left_semi").unionByName(
+        landed.filter(coupled).join(new, ISSUE, "left_anti")))
+    kept = rows.join(new, ISSUE, "left_semi")
+    rejected = checkpointed(co2ops.quarantine_grid_issues(kept, fuel_map))
+    store.append_quarantine(rejected, f"{out}/quarantine", ISSUE)
+    kept = kept.join(rejected.select(*ISSUE), ISSUE, "left_anti")
+    surviving = checkpointed(cleaned_long(g.clip_report_window(kept), with_stored_prices(
+        g.clip_report_window(rows), out), zones))
+    filled = checkpointed(filled_long(labelled_long(surviving)))
+    metrics = checkpointed(co2ops.period_metrics(filled, emission_factors(zones, fuel_map, factor_docs)))
+    scored = co2ops.apply_co2_model(metrics, fits_with_stored(metrics, out, model_days), ISSUE)
+    batch = scored.select(F.lit("grid").alias("source"), F.col("zone").alias("entity"), "issue_time", "period_end",
+                          *co2ops.METRIC_FIELDS, "step_s", "model_fitted")
+    loaded = store.load_issues(batch, out, co2ops.METRIC_FIELDS, export=True, restate_hours=24)
+    store.append_missing(new, f"{out}/kept_issues", ISSUE)
+    return loaded
+
+
 def load_grid_co2(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Forecast grid CO2 and load it into the stores below ``out``.
+    """Forecast grid CO2 of every issue that isn't stored below ``out`` yet, load it, and return all stored forecasts.
 
     Issues whose CO2 cannot be computed go to ``quarantine`` with their
     reason.  The latest-value view takes what each issue restates, its past
@@ -142,14 +223,8 @@ def load_grid_co2(spark: SparkSession, base: str, out: str | None = None) -> Dat
     the checkpoints.
     """
     out = out or store.fresh_dir(spark, "grid-co2")
-    raw, zones, fuel_map, docs = load_grid_inputs(spark, base)
-    kept = kept_report_rows(g.read_grid_reports(raw))
-    store.append_quarantine(co2ops.quarantine_grid_issues(kept, fuel_map), f"{out}/quarantine", ISSUE)
-    metrics = checkpointed(grid_co2_forecast_from(raw, zones, fuel_map, docs))
-    batch = metrics.select(F.lit("grid").alias("source"), F.col("zone").alias("entity"), "issue_time", "period_end",
-                           *co2ops.METRIC_FIELDS, "step_s")
-    store.load_issues(batch, out, co2ops.METRIC_FIELDS, export=True, restate_hours=24)
-    return metrics
+    stored = store.read_archive(out, load_new_grid(*load_grid_inputs(spark, base), out), "grid")
+    return stored.withColumnRenamed("entity", "zone").select(*OUTPUT_COLUMNS)
 
 
 RANGE_COLUMNS = ["zone", "period_end", "step_s", "load", "price", "co2", *co2ops.SHARE_COLUMNS]
@@ -187,7 +262,8 @@ def grid_range_backfill(spark: SparkSession, base: str, start: datetime = dateti
     if newest is not None:
         end = min(end, datetime(newest.year, newest.month, newest.day))
     rows = checkpointed(rows_of_range(g.read_grid_reports(raw), start, end))
-    rejected = store.append_quarantine(co2ops.quarantine_grid_issues(rows, fuel_map), f"{out}/quarantine", ISSUE)
+    rejected = checkpointed(co2ops.quarantine_grid_issues(rows, fuel_map))
+    store.append_quarantine(rejected, f"{out}/quarantine", ISSUE)
     kept = rows.join(rejected.select("zone"), "zone", "left_anti")
     filled = checkpointed(filled_long(labelled_long(checkpointed(cleaned_long(kept, rows, zones)))))
     metrics = checkpointed(co2ops.period_metrics(filled, emission_factors(zones, fuel_map, docs)))

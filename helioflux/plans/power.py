@@ -79,19 +79,41 @@ def fleet_power_forecast(spark: SparkSession, base: str, model: str = "disc") ->
     return forecast_power(mosmix.mosmix_weather(landed), sites, arrays, model)
 
 
+def unseen_bulletins(landed: DataFrame, sites: DataFrame, out: str) -> DataFrame:
+    """The landed blocks with an issue that some site's power archive below ``out`` lacks.
+
+    Only keys are compared, so stored issues are dropped before a block is read.
+    """
+    entities = sites.select(F.col("station_id").alias("station"), F.col("site_id").cast("string").alias("entity"))
+    blocks = landed.withColumn("_issue", mosmix.iso_utc(F.col("issue_time")))
+    wanted = blocks.select("station", F.col("_issue").alias("issue_time"), F.lit("power").alias("source")).distinct().join(
+        entities, "station")
+    new = store.unstored(wanted, f"{out}/archive", store.ISSUE_KEY)
+    new = new.select("station", F.col("issue_time").alias("_issue")).distinct()
+    return blocks.join(new, ["station", "_issue"], "left_semi").drop("_issue")
+
+
+def load_new_power(landed: DataFrame, sites: DataFrame, arrays: DataFrame, out: str) -> DataFrame:
+    """Model the landed issues that the stores below ``out`` lack, load them and return their rows."""
+    power = forecast_power(mosmix.mosmix_weather(unseen_bulletins(landed, sites, out)), sites, arrays)
+    batch = power.select(F.lit("power").alias("source"), F.col("site_id").cast("string").alias("entity"),
+                         "issue_time", "period_end", "ghi", "dni", "dhi", "zenith", F.col("dc").alias("dc_disc"),
+                         F.col("ac").alias("ac_disc"))
+    return store.load_issues(batch, out, ["dc_disc"], export=True)
+
+
 def load_fleet_power(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Forecast power and load it into the stores below ``out``.
+    """Forecast power of every issue that isn't stored below ``out`` yet, load it, and return all stored forecasts.
 
     New issues go to the power archive, their DC to the latest-value view, and
     each site and issue to a gzip CSV.  Without ``out`` the stores go to a new
     folder beside the checkpoints.
     """
-    power = checkpointed(fleet_power_forecast(spark, base))
-    batch = power.select(F.lit("power").alias("source"), F.col("site_id").cast("string").alias("entity"),
-                         "issue_time", "period_end", "ghi", "dni", "dhi", "zenith", F.col("dc").alias("dc_disc"),
-                         F.col("ac").alias("ac_disc"))
-    store.load_issues(batch, out or store.fresh_dir(spark, "fleet-power"), ["dc_disc"], export=True)
-    return power
+    out = out or store.fresh_dir(spark, "fleet-power")
+    stored = store.read_archive(out, load_new_power(*load_inputs(spark, base), out), "power")
+    return stored.select(F.col("entity").cast("long").alias("site_id"), "issue_time", "period_end",
+                         F.lit("disc").alias("model"), "ghi", "dni", "dhi", "zenith", F.col("dc_disc").alias("dc"),
+                         F.col("ac_disc").alias("ac"))
 
 
 def bulletin_site_weather(spark: SparkSession, base: str) -> DataFrame:
