@@ -15,7 +15,7 @@ from ..functions.sunpos import STANDARD_PRESSURE
 from ..functions.timefns import micros
 from ..operators import cec, solar, store
 from ..operators.arrays import attach_components, resolve_arrays
-from ..session import checkpoint_root
+from ..session import checkpoint_root, checkpointed
 from ..sources import feeds, mosmix
 from . import estimates
 from .power import lead_clearsky_models, site_bulletins
@@ -26,23 +26,22 @@ KEY = [*ISSUE, "period_end", "model"]
 LINKE_TURBIDITY = 3.0
 
 
+def placed(weather: DataFrame, sites: DataFrame, source: str, on: str) -> DataFrame:
+    """Weather of one source at its sites."""
+    return solar.attach_sites(weather, sites, on=on).withColumn("source", F.lit(source)).select(
+        "source", "site_id", "issue_time", "period_end", *WEATHER_FIELDS, "latitude", "longitude", "altitude")
+
+
 def all_site_weather(spark: SparkSession, base: str) -> DataFrame:
-    """Weather of all feeds per source, site, issue and period end, with the site's place and turbidity."""
+    """Weather of all feeds per source, site, issue and period end, with the site's place."""
     sites = catalog.pv_sites(spark, base)
     payloads = catalog.read_table(spark, base, "weather_payloads").unionByName(
         catalog.read_table(spark, base, "more_weather_payloads"))
     bulletins = mosmix.mosmix_weather(site_bulletins(catalog.read_table(spark, base, "mosmix_forecasts"), sites))
-    cols = ["source", "site_id", "issue_time", "period_end", *WEATHER_FIELDS, "latitude", "longitude", "altitude"]
-    parts = [solar.attach_sites(bulletins, sites).withColumn("source", F.lit("mosmix"))]
-    for source, rows in (("owm", feeds.normalize_owm(feeds.parse_owm(payloads))),
-                         ("visualcrossing", feeds.normalize_visualcrossing(feeds.parse_visualcrossing(payloads)))):
-        parts.append(solar.attach_sites(throttled_weather(rows), sites, on="site_id").withColumn("source", F.lit(source)))
-    weather = parts[0].select(*cols).unionByName(parts[1].select(*cols)).unionByName(parts[2].select(*cols))
-    turbidity = catalog.clean_doubles(catalog.read_table(spark, base, "turbidity")).groupBy("site_id", "month").agg(
-        F.max("linke_turbidity").alias("linke"))
-    weather = weather.withColumn("month", F.month("period_end").cast("long")).join(turbidity, ["site_id", "month"], "left")
-    return weather.withColumns({"pressure": F.coalesce("pressure", F.lit(STANDARD_PRESSURE)),
-                                "linke": F.coalesce("linke", F.lit(LINKE_TURBIDITY))}).drop("month")
+    return (placed(bulletins, sites, "mosmix", "station")
+            .unionByName(placed(throttled_weather(feeds.normalize_owm(feeds.parse_owm(payloads))), sites, "owm", "site_id"))
+            .unionByName(placed(throttled_weather(feeds.normalize_visualcrossing(feeds.parse_visualcrossing(payloads))),
+                                sites, "visualcrossing", "site_id")))
 
 
 def irradiance_by_model(weather: DataFrame, model: str, coefficients: DataFrame) -> DataFrame:
@@ -93,11 +92,19 @@ def power_by_models(weather: DataFrame, models: list[str], resolved: DataFrame,
     return arrays.groupBy(*KEY).agg(*(F.when(F.count(c) == F.count(F.lit(1)), F.sum(c)).alias(c) for c in ("dc", "ac")))
 
 
-def forecast_all_feeds(spark: SparkSession, base: str, models: str = "all") -> DataFrame:
-    """Power of every site by every feed and each of the ``models`` ('all' or a comma list)."""
+def forecast_weather(spark: SparkSession, base: str, weather: DataFrame, models: str) -> DataFrame:
+    """Power of the weather of ``placed`` by each of the ``models`` ('all' or a comma list).
+
+    Sites, arrays, parts and coefficients come from the tables below ``base``.
+    """
     sites, arrays = catalog.pv_sites(spark, base), catalog.pv_arrays(spark, base)
     resolved = resolve_arrays(arrays, sites)
-    weather = solar.solar_position(all_site_weather(spark, base)).join(
+    turbidity = catalog.clean_doubles(catalog.read_table(spark, base, "turbidity")).groupBy("site_id", "month").agg(
+        F.max("linke_turbidity").alias("linke"))
+    weather = weather.withColumn("month", F.month("period_end").cast("long")).join(turbidity, ["site_id", "month"], "left")
+    weather = weather.withColumns({"pressure": F.coalesce("pressure", F.lit(STANDARD_PRESSURE)),
+                                   "linke": F.coalesce("linke", F.lit(LINKE_TURBIDITY))}).drop("month")
+    weather = solar.solar_position(weather).join(
         lead_clearsky_models(arrays, sites).withColumnRenamed("model", "clearsky_model"), "site_id", "left")
     weather = weather.withColumn("clearsky_model", F.coalesce(F.lower("clearsky_model"), F.lit("simplified_solis")))
     return power_by_models(weather, requested_models(models), resolved,
@@ -105,6 +112,24 @@ def forecast_all_feeds(spark: SparkSession, base: str, models: str = "all") -> D
                            catalog.read_table(spark, base, "dirint_coeffs"))
 
 
+def forecast_all_feeds(spark: SparkSession, base: str, models: str = "all") -> DataFrame:
+    """Power of every site by every feed and each of the ``models`` ('all' or a comma list)."""
+    return forecast_weather(spark, base, all_site_weather(spark, base), models)
+
+
+def load_power(power: DataFrame, models: str, out: str, export: bool = True, beside: DataFrame | None = None) -> DataFrame:
+    """Load power by model into the stores below ``out``: one row per period, one DC and AC column per model.
+
+    ``beside`` has further columns per source, site, issue and period end for the archive and the CSV files.
+    """
+    wide = power.groupBy(*ISSUE, "period_end").agg(
+        *(F.max(F.when(F.col("model") == m, F.col(c))).alias(f"{c}_{m}") for m in requested_models(models)
+          for c in ("dc", "ac")))
+    wide = wide if beside is None else beside.join(wide, [*ISSUE, "period_end"], "left")
+    wide = wide.withColumn("entity", F.col("site_id").cast("string")).drop("site_id")
+    return store.load_issues(wide, out, [c for c in wide.columns if c.startswith("dc_")], export=export)
+
+
 def all_feeds_power_forecast(spark: SparkSession, base: str, models: str = "all", out: str | None = None,
                              export: bool = True) -> DataFrame:
     """Forecast power by every feed and model, and load it into the stores below ``out``.
@@ -113,13 +138,8 @@ def all_feeds_power_forecast(spark: SparkSession, base: str, models: str = "all"
     model, the ingest log and, unless ``export`` is off, one gzip CSV per
     source, site and issue.  Without ``out`` they go to a new folder beside the checkpoints.
     """
-    checkpoint_root(spark)
-    power = forecast_all_feeds(spark, base, models).checkpoint(eager=True)
-    wide = power.groupBy("source", F.col("site_id").cast("string").alias("entity"), "issue_time", "period_end").agg(
-        *(F.max(F.when(F.col("model") == m, F.col(c))).alias(f"{c}_{m}") for m in requested_models(models)
-          for c in ("dc", "ac")))
-    store.load_issues(wide, out or store.fresh_dir(spark, "all-feeds"), [c for c in wide.columns if c.startswith("dc_")],
-                      export=export)
+    power = checkpointed(forecast_all_feeds(spark, base, models))
+    load_power(power, models, out or store.fresh_dir(spark, "all-feeds"), export)
     return power.select(*KEY, "dc", "ac")
 
 

@@ -88,22 +88,30 @@ def load_bulletin_weather(spark: SparkSession, base: str, out: str | None = None
     return weather
 
 
-def bulletin_file_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Read raw bulletin files into canonical weather and load it into the stores below ``out``.
+def file_weather(files: DataFrame, out: str) -> DataFrame:
+    """Canonical weather of raw bulletin files (file_name, fetched_at, content), each station issue once.
 
     Files that cannot be read, and stations with a wrong number of values, go
-    to ``quarantine`` with their reason.  Without ``out`` the stores go to a
-    new folder beside the checkpoints.
+    to ``quarantine`` below ``out`` with their reason.
     """
-    out = out or store.fresh_dir(spark, "bulletin-files")
-    blocks = bulletin_files.read_bulletin_files(catalog.read_table(spark, base, "bulletin_files"))
+    blocks = checkpointed(bulletin_files.read_bulletin_files(files))  # every file is parsed for this only
     parsed = mosmix.tokenised_blocks(blocks.filter("reason is null"), keep=("place",))
     wrong = parsed.filter(~F.col("counts_ok")).withColumn("reason", F.lit("tokens"))
     rejected = ["file_name", "fetched_at", "station", "reason"]
-    files = blocks.filter("reason is not null").select(*rejected).unionByName(wrong.select(*rejected))
-    store.append_quarantine(files.withColumn("station", F.coalesce("station", F.lit(""))), f"{out}/quarantine", rejected)
-    weather = mosmix.blocks_to_weather(mosmix.first_delivery(
+    bad = blocks.filter("reason is not null").select(*rejected).unionByName(wrong.select(*rejected))
+    store.append_quarantine(bad.withColumn("station", F.coalesce("station", F.lit(""))), f"{out}/quarantine", rejected)
+    return mosmix.blocks_to_weather(mosmix.first_delivery(
         parsed.filter("counts_ok"), order=("fetched_at", "file_name", "place"))).select(*MOSMIX_COLUMNS)
+
+
+def bulletin_file_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Read raw bulletin files into canonical weather and load it into the stores below ``out``.
+
+    Rejected files and stations are set aside as ``file_weather`` does.
+    Without ``out`` the stores go to a new folder beside the checkpoints.
+    """
+    out = out or store.fresh_dir(spark, "bulletin-files")
+    weather = file_weather(catalog.read_table(spark, base, "bulletin_files"), out)
     store.load_issues(weather.select(F.lit("mosmix").alias("source"), F.col("station").alias("entity"),
                                      *MOSMIX_COLUMNS[1:]), out, [*WEATHER_FIELDS, "kt"])
     return weather
