@@ -290,7 +290,8 @@ def report_window_clip(spark: SparkSession, base: str) -> DataFrame:
 def attach_prices(spark: SparkSession, base: str) -> DataFrame:
     """Day-ahead price series of every zone issue (coupled zones share DE_LU's)."""
     rows = report_rows(spark, base)
-    return g.attach_prices(rows.select(*ISSUE).distinct(), rows).select(*ISSUE, "period_start", "price")
+    return g.attach_prices(rows.select(*ISSUE).distinct(), rows).select(*ISSUE, "period_start", "price").filter(
+        "price is not null")
 
 
 def clean_generation(spark: SparkSession, base: str) -> DataFrame:
@@ -731,7 +732,7 @@ ranked AS (
   SELECT m.zone, m.fetched_at AS issue_time, p.period_start, p.value,
          row_number() OVER (PARTITION BY m.zone, m.fetched_at, p.period_start ORDER BY p.series_pos, p.series) AS rn
   FROM m JOIN p ON p.zone = m.src_zone AND p.fetched_at = m.src_issue)
-SELECT zone, issue_time, period_start, value AS price FROM ranked WHERE rn = 1
+SELECT zone, issue_time, period_start, value AS price FROM ranked WHERE rn = 1 AND value IS NOT NULL
 """
 
 PRICE_VS_TRAILING_MEAN_SQL = """

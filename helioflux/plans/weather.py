@@ -76,12 +76,8 @@ def load_bulletin_weather(spark: SparkSession, base: str, out: str | None = None
     ``out`` the stores go to a new folder beside the checkpoints.
     """
     out = out or store.fresh_dir(spark, "bulletins")
-    blocks = mosmix.tokenised_blocks(landed_bulletins(spark, base))
-    reason = F.coalesce("reason", F.when(~F.col("counts_ok"), "tokens"))
-    key = ["file_name", "fetched_at", "station"]
-    rejected = blocks.select("file_name", "fetched_at", F.when(F.col("reason").isNull(), F.col("station")).otherwise(
-        F.lit("")).alias("station"), reason.alias("reason")).filter("reason is not null")
-    store.append_quarantine(rejected, f"{out}/quarantine", key)
+    store.append_quarantine(mosmix.rejected_blocks(landed_bulletins(spark, base)), f"{out}/quarantine",
+                            ["file_name", "fetched_at", "station"])
     weather = checkpointed(mosmix_weather_ingest(spark, base))
     store.load_issues(weather.select(F.lit("mosmix").alias("source"), F.col("station").alias("entity"),
                                      *MOSMIX_COLUMNS[1:]), out, [*WEATHER_FIELDS, "kt"])

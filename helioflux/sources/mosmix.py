@@ -91,6 +91,17 @@ def tokenised_blocks(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         F.forall("elements", lambda e: F.size(e["tokens"]) == F.size(F.col("time_steps"))))
 
 
+def rejected_blocks(landed: DataFrame) -> DataFrame:
+    """(file_name, fetched_at, station, reason) of files that may not be read, and of stations with a wrong number of values.
+
+    A file's rows have an empty station and repeat.
+    """
+    reason = F.coalesce("reason", F.when(~F.col("counts_ok"), "tokens"))
+    station = F.when(F.col("reason").isNull(), F.col("station")).otherwise(F.lit(""))
+    return tokenised_blocks(landed).select("file_name", "fetched_at", station.alias("station"), reason.alias(
+        "reason")).filter("reason is not null")
+
+
 def accepted_blocks(landed: DataFrame) -> DataFrame:
     """Blocks from readable files whose every element has one token per step."""
     return tokenised_blocks(landed).filter(F.col("reason").isNull() & F.col("counts_ok"))
