@@ -3,10 +3,11 @@
 ``fleet_power_forecast`` is the default chain: bulletin weather -> sites by
 station -> sun position -> DISC -> each resolved array on its tilted plane
 (Perez sky) -> Sandia cell temperature -> PVWatts DC/AC -> site totals.
-It is one lazy plan: the only shuffles are the issue de-duplication of
-bulletin blocks and the joins to the site and array dimensions.  Arrays
+It is one lazy plan: it shuffles for the issue de-duplication of bulletin
+blocks, the joins to the site and array dimensions, and the site sums.  Arrays
 travel with each weather row as a short list (bounded by the arrays of one
-site), so the per-array chain and the site sums need no shuffle at all.
+site); their power is added up by a grouped sum whose partial step folds a
+row's arrays before the shuffle.
 
 The other functions expose each step as a query of its own, over the same
 inputs.
