@@ -5,10 +5,9 @@ carry the site's latitude, longitude and altitude.  Every operator adds
 columns with built-in expressions, staged through ``withColumns`` so that
 intermediate results are named once and the generated code stays compact.
 
-Per-array work does not explode and regroup: each row carries its site's
-resolved arrays as a list of structs (a small dimension joined once), the
-per-array chain runs inside ``transform`` and site totals come from
-``aggregate``.  No step in the chain shuffles.
+Each row carries its site's resolved arrays as a list of structs (a small
+dimension joined once).  Exploding the list gives a row per array, and
+``site_totals`` adds them up again, folding a row's arrays before it shuffles.
 """
 
 from __future__ import annotations
