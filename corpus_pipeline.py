@@ -23,22 +23,27 @@ from helioflux.llm.token_files import token_documents
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Documents that the quality rules keep."""
     return keep_good_documents(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """One document of each group of similar texts."""
     return keep_one_per_group(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Documents without passages of the folder's benchmark."""
     return drop_leaking_documents(docs, read_table(spark, base, "benchmark"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Documents, or parts of them, as often as the mix of sources takes them."""
     return mixed_documents(docs)
 
 
 def token_output(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Write the documents as token files; returns where each document's ids lie."""
     return token_documents(docs, tokenizer_path())
 
 
