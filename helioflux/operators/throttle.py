@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.timefns import micros
 
@@ -59,3 +61,35 @@ def throttle_issues(issues: DataFrame, limit_minutes: int, entity: str = "entity
 def kept_issues(issues: DataFrame, limit_minutes: int, entity: str, time_col: str = "issue_time") -> DataFrame:
     """Only the kept (entity, issue_time) pairs."""
     return throttle_issues(issues, limit_minutes, entity, time_col).filter("kept").drop("kept")
+
+
+def throttle_arrivals(arrivals: DataFrame, limit_minutes: int, entity: list[str], order: list[str],
+                      time_col: str = "issue_time") -> DataFrame:
+    """A stream of issues with ``kept``, each compared with the last kept one of its entity as they arrive.
+
+    Issues of one micro-batch are taken in ``order``.  An issue older than the
+    last kept one is dropped.  Spark keeps each entity's last kept issue in
+    the checkpoint, so neither the split into micro-batches nor a restart
+    changes what is kept.  Rows without a time get ``kept`` NULL and do not count.
+    """
+    gap = least_gap_us(limit_minutes)
+
+    def walk(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(chunks).sort_values(order)
+        last = state.get[0] if state.exists else None
+        kept = []
+        for at in rows["_at"].tolist():
+            if at < 0:
+                kept.append(None)
+                continue
+            keep = last is None or at - last >= gap
+            last = at if keep else last
+            kept.append(keep)
+        if last is not None:
+            state.update((last,))
+        yield rows.drop(columns="_at").assign(kept=pd.array(kept, dtype="boolean"))
+
+    schema = T.StructType([*arrivals.schema.fields, T.StructField("kept", T.BooleanType())])
+    at = F.coalesce(micros(F.col(time_col)).cast("long"), F.lit(-1).cast("long"))
+    return arrivals.withColumn("_at", at).groupBy(*entity).applyInPandasWithState(
+        walk, schema, "last long", "append", GroupStateTimeout.NoTimeout)

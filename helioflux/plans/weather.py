@@ -142,6 +142,18 @@ def throttled_weather(normalized: DataFrame, limit_minutes: int = WEATHER_THROTT
     return rows.select("site_id", "issue_time", "period_end", *WEATHER_FIELDS)
 
 
+def first_payloads(read: DataFrame, limit_minutes: int = WEATHER_THROTTLE_MINUTES) -> DataFrame:
+    """(provider, site_id, issue_time, payload_id) of the issues that the throttle lets through, each by its first payload.
+
+    ``read`` comes from ``feeds.read_payloads``.  Only keys are moved.
+    """
+    first = read.filter("reason is null").groupBy("provider", "site_id", "issue_time").agg(
+        F.min_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id"))
+    first = first.withColumn("_entity", F.struct("provider", "site_id"))
+    kept = throttle_issues(first, limit_minutes, entity="_entity").filter("kept").drop("kept")
+    return first.join(kept, ["_entity", "issue_time"], "left_semi").drop("_entity")
+
+
 def owm_weather_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Canonical weather per site from the first JSON feed, one issue per hour at most."""
     normalized = feeds.normalize_owm(feeds.parse_owm(landed_weather_payloads(spark, base)))

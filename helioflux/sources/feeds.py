@@ -27,6 +27,86 @@ def _last_by_position(df: DataFrame, keys: list[str], cols: list[str]) -> DataFr
             .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols]))
 
 
+# ------------------------------------------------- payloads of both weather feeds
+
+
+def read_payloads(payloads: DataFrame) -> DataFrame:
+    """Each weather payload with its issue time and forecast hours, parsed once.
+
+    ``hours`` has the JSON items with a time, in document order.  First feed:
+    issue_time is ``current.dt``, the hours are ``hourly``.  Second feed: the
+    hours are the items of ``days[].hours[]`` whose ``source`` is exactly
+    'fcst', and issue_time is 1800 s before the first of them.  ``reason`` says
+    why a payload has no forecast, else it is NULL.
+    """
+    none = F.array().cast("array<variant>")
+    v = F.col("_v")
+    p = payloads.filter(F.col("provider").isin("owm", "visualcrossing")).select(
+        "provider", "payload_id", "site_id", "fetched_at", J.parse(F.col("body")).alias("_v"))
+    listed = F.flatten(F.transform(F.coalesce(J.items(v, "$.days"), none), lambda d: F.coalesce(J.items(d, "$.hours"), none)))
+    forecast = F.filter(listed, lambda h: F.coalesce(J.text(h, "$.source") == F.lit("fcst"), F.lit(False)))
+    owm = F.col("provider") == "owm"
+    p = p.withColumn("hours", F.when(owm, J.items(v, "$.hourly")).otherwise(forecast))
+    first = F.when(owm, J.number(v, "$.current.dt")).otherwise(
+        J.number(F.get("hours", F.lit(0)), "$.datetimeEpoch") - 1800)
+    p = p.select("provider", "payload_id", "site_id", "fetched_at", v.isNull().alias("_bad"), _epoch(first).alias("issue_time"),
+                 F.filter("hours", lambda h: J.number(h, "$.dt").isNotNull() | J.number(h, "$.datetimeEpoch").isNotNull()).alias("hours"))
+    usable = F.col("issue_time").isNotNull() & F.coalesce(F.size("hours") > 0, F.lit(False))
+    return p.withColumn("reason", F.when(F.col("_bad"), "unparseable").when(~usable, "no forecast")).drop("_bad")
+
+
+def payload_hours(read: DataFrame) -> DataFrame:
+    """One row per payload of ``read_payloads`` and period end, with the JSON item ``_h``; the later of two items wins."""
+    h = read.filter("reason is null").select("provider", "payload_id", "site_id", "fetched_at", "issue_time",
+                                             F.posexplode("hours").alias("_pos", "_h"))
+    end = F.when(F.col("provider") == "owm", _epoch(J.number(F.col("_h"), "$.dt"))).otherwise(
+        add_seconds(_epoch(J.number(F.col("_h"), "$.datetimeEpoch")), 1800))
+    h = h.withColumn("period_end", end).filter("period_end is not null")
+    return _last_by_position(h, ["payload_id", "period_end"], ["provider", "site_id", "fetched_at", "issue_time", "_h"])
+
+
+#: Delivered field -> canonical column, factor and offset.
+CANONICAL = {
+    "owm": {"temp": ("temp_air", 1.0, 0.0), "dew_point": ("temp_dew", 1.0, 0.0), "pressure": ("pressure", 100.0, 0.0),
+            "wind_speed": ("wind_speed", 1.0, 0.0), "clouds": ("clouds", 1.0, 0.0)},
+    "visualcrossing": {"temp": ("temp_air", 1.0, 273.15), "dew": ("temp_dew", 1.0, 273.15),
+                       "pressure": ("pressure", 100.0, 0.0), "windspeed": ("wind_speed", 1.0 / 3.6, 0.0),
+                       "cloudcover": ("clouds", 1.0, 0.0), "solarradiation": ("ghi", 1.0, 0.0)},
+}
+
+
+def canonical_hours(hours: DataFrame) -> DataFrame:
+    """The hours of ``payload_hours`` as canonical weather columns."""
+    def column(name: str) -> Column:
+        out = F.lit(None).cast("double")
+        for provider, fields in CANONICAL.items():
+            for field, (canonical, factor, offset) in fields.items():
+                if canonical == name:
+                    value = J.number(F.col("_h"), f"$.{field}") * F.lit(factor) + F.lit(offset)
+                    out = F.when(F.col("provider") == provider, value).otherwise(out)
+        return out
+    return hours.select("provider", "payload_id", "site_id", "issue_time", "period_end",
+                        *(column(c).alias(c) for c in WEATHER_COLUMNS), "fetched_at")
+
+
+def all_fields(hours: DataFrame) -> DataFrame:
+    """Every number of the hours of ``payload_hours``, one row each: ``field`` and ``value``.
+
+    Canonical columns have their own names and units, others those delivered.
+    The items' times are left out.
+    """
+    rules = F.create_map(*(x for provider, fields in CANONICAL.items() for field, (name, factor, offset) in fields.items()
+                           for x in (F.lit(f"{provider}.{field}"),
+                                     F.struct(F.lit(name).alias("name"), F.lit(factor).alias("factor"), F.lit(offset).alias("offset")))))
+    rows = hours.select("provider", "site_id", "issue_time", "period_end", F.explode(J.fields(F.col("_h"))).alias("_field", "_x"))
+    rows = rows.filter(~F.col("_field").isin("dt", "datetimeEpoch") & J.is_number(F.col("_x"))).withColumn(
+        "_rule", F.try_element_at(rules, F.concat_ws(".", "provider", "_field")))
+    rows = rows.filter(F.col("_rule").isNotNull() | ~F.col("_field").isin(WEATHER_COLUMNS))
+    value = J.number(F.col("_x"))
+    return rows.select("provider", "site_id", "issue_time", "period_end", F.coalesce("_rule.name", "_field").alias("field"),
+                       F.coalesce(value * F.col("_rule.factor") + F.col("_rule.offset"), value).alias("value"))
+
+
 # ---------------------------------------------------------------- first feed
 
 

@@ -153,7 +153,12 @@ def parse_mosmix(landed: DataFrame) -> DataFrame:
     The only shuffle is the per-issue de-duplication of whole blocks; steps
     and elements listed twice inside one block keep their first listing.
     """
-    blocks = first_delivery(accepted_blocks(landed)).withColumn(
+    return block_values(first_delivery(accepted_blocks(landed)))
+
+
+def block_values(blocks: DataFrame) -> DataFrame:
+    """Long rows (station, issue_time, period_end, element, value) of accepted blocks."""
+    blocks = blocks.withColumn(
         "elements", F.filter("elements", lambda e, i: F.array_position(
             F.transform("elements", lambda x: x["element"]), e["element"]) == i + F.lit(1)))
     steps = blocks.select("station", "issue_time", "elements", "time_steps",
