@@ -88,3 +88,26 @@ def test_csv_export_round_trip(spark):
     back = store.read_export(spark, path, df.schema, "site_id")
     assert sorted(back.select("site_id", "issue_time", "period_end", "v").collect()) == sorted(df.collect())
     assert {r.issue_label for r in back.select("issue_label").collect()} == {"2025-03-24_09-00"}
+
+
+def test_csv_export_writes_each_issue_in_place(spark):
+    path = fresh("csv-")
+    hours = [ts(f"2025-03-24T{h:02}:00:00") for h in range(24)]
+    rows = [(e, hours[i], hours[h], t) for e in ("a/b=%1", "ü {x}", "", None) for i in range(3)
+            for h, t in ((23, 'say "x", y'), (22, None), (21, "line\nbreak"))]
+    df = spark.createDataFrame(rows, "zone string, issue_time timestamp, period_end timestamp, note string")
+    store.export_csv(df, path, "grid", "zone")
+    files = [os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs]
+    assert len(files) == 9 and {os.path.basename(f) for f in files} == {"issue.csv.gz"}
+    back = spark.read.schema("issue_time timestamp, period_end timestamp, note string, source string, zone string, issue_label string") \
+        .option("header", True).option("multiLine", True).option("escape", "\\").csv(path)
+    key = lambda r: tuple(map(str, r))
+    assert sorted(map(tuple, back.select(*df.columns).collect()), key=key) == sorted(
+        ((e or None, *rest) for e, *rest in rows), key=key)
+
+
+def test_csv_export_of_no_rows_can_be_read(spark):
+    path = fresh("csv-")
+    df = spark.createDataFrame([], "site_id long, issue_time timestamp, period_end timestamp, v double")
+    store.export_csv(df, path, "owm", "site_id")
+    assert store.read_export(spark, path, df.schema, "site_id").count() == 0
