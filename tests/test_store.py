@@ -49,6 +49,19 @@ def test_view_newest_issue_wins_in_any_order(spark):
         assert got == {t1: (1.0, ts("2025-03-24T00:00:00")), t2: (2.0, ts("2025-03-24T01:00:00"))}
 
 
+def test_latest_fields_equal_latest_values_and_need_no_sort(spark, capsys):
+    i1, i2, t = ts("2025-03-24T00:00:00"), ts("2025-03-24T01:00:00"), ts("2025-03-24T02:00:00")
+    rows = spark.createDataFrame([("s", "e", i1, t, 1.0, 5.0), ("s", "e", i2, t, 2.0, None), ("s", "f", i1, t, None, None),
+                                  (None, "e", i1, t, 3.0, None)], f"{BATCH}, w double")
+    latest = store.latest_values(store.to_long(rows, None, "entity", ["v", "w"]))
+    got = {(r.source, r.entity, r.field): (r.value, r.issue_time) for r in store.latest_fields(rows, ["v", "w"]).collect()}
+    assert got == {(r.source, r.entity, r.field): (r.value, r.issue_time) for r in latest.collect()}
+    assert got == {("s", "e", "v"): (2.0, i2), ("s", "e", "w"): (5.0, i1), (None, "e", "v"): (3.0, i1)}
+    capsys.readouterr()
+    latest.explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
 def test_ingest_log_once_per_issue(spark):
     path = fresh("log-")
     b = spark.createDataFrame([("s", "e", ts("2025-03-24T01:00:00"), ts("2025-03-24T02:00:00"), 1.0),
