@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from helioflux.operators import co2 as co2ops
 from helioflux.operators import grid as g
 from helioflux.operators.throttle import throttle_issues
+from helioflux.plans import grid
 from helioflux.sources import factors as fx
 from tests.conftest import ts
 
@@ -298,3 +299,16 @@ def test_throttle_dense_polling_keeps_hourly_chain(spark):
     kept_e = sorted(r.issue_time for r in got.filter("kept and entity = 'e'").collect())
     assert kept_e == [minutes_after(s) for s in range(0, 192 * 900, 3600)]
     assert got.count() == 2 * len(times)
+
+
+def test_rows_of_a_task_are_bounded(spark, monkeypatch):
+    """More issues give more tasks, not larger ones."""
+    monkeypatch.setattr(g, "ROWS_PER_TASK", 10)
+    reports = spark.range(80).select(
+        F.concat(F.lit("Z"), F.floor(F.col("id") / 4)).alias("zone"), F.lit("2025-03-24 10:00:00").cast("timestamp").alias("issue_time"),
+        F.lit("load").alias("report"), F.lit("Load").alias("series"), F.lit(1).alias("series_pos"),
+        F.timestamp_seconds(1742810400 + F.col("id") % 4 * 900).alias("period_start"), F.col("id").cast("double").alias("value"))
+    filled = grid.filled_long(grid.labelled_long(reports))
+    sizes = [len(part) for part in filled.rdd.glom().collect()]
+    assert sum(sizes) == 80
+    assert len(sizes) == 9 and max(sizes) < 40
