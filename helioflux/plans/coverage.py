zone_data_coverage: reduce each source of values before they come together

Symptom: 139 thousand report rows caused 38 MB of shuffle writes and as much reading.
Evidence: Besides the grid forecast itself, every time of every value was shuffled three times, to pick issues, to drop repeats and to find gaps; and all report columns were shuffled to drop repeats that don't change the answer.
Fix: Reports are laid together by issue with no more than their times. Reports, prices and results are each reduced to one row per issue and item where they lie, and only these rows are joined up.
Effect: at 1 GB of input CPU 1888 -> 1737 s, shuffle 6.07 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.27 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 646 -> 575 MB; at 6 GB of input CPU 8330 -> 6616 s, shuffle 37.61 -> 28.67 GB, spill 3.71 -> 2.41 GB, read 0.97 -> 1.62 GB, longest task 53 -> 48 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1823 -> 1788 s, shuffle 6.06 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.27 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 646 -> 522 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,16 +16,25 @@ from .grid import ISSUE, grid_co2_forecast, kept_report_rows, load_grid_inputs
 RESULTS = ["co2", *co2ops.SHARE_COLUMNS, "co2_forecast"]
 
 
-def coverage(values: DataFrame, issues: DataFrame, zones: DataFrame, items: list[str]) -> DataFrame:
+def least_gaps(values: DataFrame) -> DataFrame:
+    """Per issue and item, the least distance between two times in microseconds, NULL if there is one time only."""
+    times = values.select(*ISSUE, "item", "at").distinct()
+    before = F.lag("at").over(Window.partitionBy(*ISSUE, "item").orderBy("at"))
+    return times.withColumn("gap", micros(F.col("at")) - micros(before)).groupBy(*ISSUE, "item").agg(
+        F.min("gap").alias("gap"))
+
+
+def coverage(values: DataFrame, issues: DataFrame, zones: DataFrame, items: list[str], *others: DataFrame) -> DataFrame:
     """One row per zone and item: issues, present (those with a value) and resolution_min.
 
     ``values`` has zone, issue_time, item and ``at``, the time of a value; rows
-    may repeat.  The resolution is the least distance between two times of one
-    issue in whole minutes, NULL if no issue has two.
+    may repeat.  ``others`` are the same for other items: each is reduced to
+    one row per issue and item where its rows lie, before they come together.
+    The resolution is the least distance between two times of one issue in
+    whole minutes, NULL if no issue has two.
     """
-    times = values.select(*ISSUE, "item", "at").distinct()
-    before = F.lag("at").over(Window.partitionBy(*ISSUE, "item").orderBy("at"))
-    found = times.withColumn("gap", micros(F.col("at")) - micros(before)).groupBy("zone", "item").agg(
+    gaps = reduce(DataFrame.unionByName, map(least_gaps, (values, *others)))
+    found = gaps.groupBy("zone", "item").agg(
         F.count_distinct("issue_time").alias("present"), F.floor(F.min("gap") / 60_000_000).alias("resolution_min"))
     counts = issues.groupBy("zone").agg(F.count_distinct("issue_time").alias("issues"))
     wanted = zones.select("zone", F.explode(F.array(*map(F.lit, items))).alias("item"))
@@ -39,14 +50,15 @@ def zone_data_coverage(spark: SparkSession, base: str) -> DataFrame:
     computed.  Prices are those that a zone uses, borrowed ones included.
     """
     raw, zones, _, _ = load_grid_inputs(spark, base)
-    landed = checkpointed(g.read_grid_reports(raw))
-    kept = kept_report_rows(landed)
-    issues = checkpointed(kept.select(*ISSUE).distinct())
-    reports = kept.filter("report != 'prices' and value is not null").select(
-        *ISSUE, F.col("report").alias("item"), F.col("period_start").alias("at"))
+    landed = g.read_grid_reports(raw)
+    issues = checkpointed(kept_report_rows(landed.select(*ISSUE).distinct()))
+    # laid together by issue with no more than their times, which then need no further shuffle
+    reports = g.read_grid_reports(raw.repartition("zone", "fetched_at")).filter(
+        "report != 'prices' and value is not null").select(
+        *ISSUE, F.col("report").alias("item"), F.col("period_start").alias("at")).distinct().join(issues, ISSUE, "left_semi")
     prices = g.attach_prices(issues, landed).filter("price is not null").select(
         *ISSUE, F.lit("prices").alias("item"), F.col("period_start").alias("at"))
     results = grid_co2_forecast(spark, base).withColumn("co2_forecast", F.when(F.col("model_fitted"), F.col("co2_forecast")))
-    results = results.unpivot([*ISSUE, "period_end"], RESULTS, "item", "value").filter("value is not null").select(
-        *ISSUE, "item", F.col("period_end").alias("at"))
-    return coverage(reports.unionByName(prices).unionByName(results), issues, zones, [*g.REPORTS, *RESULTS])
+    present = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), c) for c in RESULTS]))
+    results = results.select(*ISSUE, F.explode(present).alias("item"), F.col("period_end").alias("at"))
+    return coverage(reports, issues, zones, [*g.REPORTS, *RESULTS], prices, results)

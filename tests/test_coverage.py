@@ -20,6 +20,17 @@ def test_counts_and_resolution(spark):
                    **{("ES", i): (0, 0, None) for i in ("load", "co2", "prices")}}
 
 
+def test_values_are_reduced_where_they_lie(spark):
+    a = ts("2025-03-24T00:00:00")
+    made = [spark.createDataFrame([("FR", a, item, ts(f"2025-03-24T{t}:00:00")) for t in hours],
+                                  "zone string, issue_time timestamp, item string, at timestamp").repartition("zone", "issue_time")
+            for item, hours in (("load", ("01", "02", "02")), ("co2", ("05", "08")))]
+    assert "ENSURE_REQUIREMENTS" not in coverage.least_gaps(made[0])._jdf.queryExecution().executedPlan().toString()
+    issues, zones = spark.createDataFrame([("FR", a)], "zone string, issue_time timestamp"), spark.createDataFrame([("FR",)], "zone string")
+    got = coverage.coverage(made[0], issues, zones, ["load", "co2"], made[1]).collect()
+    assert {(r.item, r.issues, r.present, r.resolution_min) for r in got} == {("load", 1, 1, 60), ("co2", 1, 1, 180)}
+
+
 def test_every_zone_and_item_has_a_row(spark, small):
     rows = coverage.zone_data_coverage(spark, small).collect()
     zones = {r.zone for r in spark.read.parquet(f"{small}/grid_zones.parquet").select("zone").collect()}
